@@ -123,7 +123,7 @@ def clean_flag(c: ColumnOrName) -> Column:
 def parse_date(c: ColumnOrName) -> Column:
     """US ``MM/dd/yyyy`` date text (single-digit month and day accepted);
     unparsable text gives null."""
-    return F.try_to_date(_col(c), F.lit("M/d/yyyy"))
+    return F.try_to_date(_col(c), "M/d/yyyy")
 
 
 def years_between(end: ColumnOrName, start: ColumnOrName) -> Column:
