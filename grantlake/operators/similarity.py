@@ -11,14 +11,15 @@ by most names (a hot key) never fans out. Candidates are verified with
 the exact Jaccard value and scored with an edit-distance ratio.
 
 ``hashed_ngram_vectors`` is the offline text encoder: character 3-grams
-hashed into a fixed number of buckets and L2-normalised, computed with
-built-in expressions only. ``encode_with`` runs a caller-supplied sentence
+hashed into a fixed number of buckets and L2-normalised, built per Arrow
+batch with numpy. ``encode_with`` runs a caller-supplied sentence
 model instead, inside an Arrow-batched iterator UDF that loads the model
 once per task.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -131,16 +132,32 @@ def best_match(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _hashed_counts(keys: pd.Series, dim: int) -> pd.Series:
+    """L2-normalised hashed 3-gram counts of each folded name (null for an
+    empty or null name). crc32 keeps buckets stable across processes."""
+    out = []
+    for key in keys:
+        if key is None or key == "":
+            out.append(None)
+            continue
+        padded = f" {key} "
+        grams_ = {padded[i:i + GRAM] for i in range(max(len(padded) - GRAM + 1, 1))}
+        idx = np.fromiter((zlib.crc32(g.encode("utf-8")) % dim for g in grams_), dtype=np.int64, count=len(grams_))
+        vec = np.bincount(idx, minlength=dim).astype(float)
+        out.append(vec / np.linalg.norm(vec))
+    return pd.Series(out, dtype=object)
+
+
 def hashed_ngram_vectors(names: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
-    """``(id, vector)``: L2-normalised counts of the folded name's 3-grams
-    hashed into ``dim`` buckets, built from built-in expressions only."""
-    keyed = names.select("id", grams(match_key(F.col("name"))).alias("g"))
-    buckets = F.transform("g", lambda x: F.pmod(F.xxhash64(x), F.lit(dim)).cast("int"))
-    counts = F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("double")
-    )
-    norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda acc, x: acc + x * x))
-    return keyed.select("id", F.when(norm > 0, F.transform(counts, lambda x: x / norm)).alias("vector"))
+    """``(id, vector)``: L2-normalised counts of the folded name's distinct
+    3-grams hashed into ``dim`` buckets. Names are folded by built-in
+    expressions; the vectors are built per Arrow batch with numpy."""
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for keys in batches:
+            yield _hashed_counts(keys, dim)
+
+    return names.select("id", encode(match_key(F.col("name"))).alias("vector"))
 
 
 def encode_with(names: DataFrame, load_model: Callable[[], object], dim: int) -> DataFrame:

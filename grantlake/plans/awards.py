@@ -105,12 +105,12 @@ def _phase(program: str, phase: str) -> str:
     return rf"{program}\s+Phase\s+{phase}(?!\p{{L}})"
 
 
-def title_flags(title: Column) -> list[Column]:
+def title_flags(title: Column, prefix: str = "") -> list[Column]:
     """sbir, sbir_1, sbir_2, sttr, sttr_1, sttr_2 as 0/1 from an award title:
     the programme as a whole word, and 'Phase I' / 'Phase II' after it, all
-    ignoring case. A null title gives zeros."""
+    ignoring case. A null title gives zeros. Names carry ``prefix``."""
     def flag(pattern: str, name: str) -> Column:
-        return F.coalesce(title.rlike("(?iU)" + pattern).cast("int"), F.lit(0)).alias(name)
+        return F.coalesce(title.rlike("(?iU)" + pattern).cast("int"), F.lit(0)).alias(prefix + name)
 
     return [
         flag(_word("SBIR"), "sbir"),

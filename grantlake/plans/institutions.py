@@ -173,7 +173,7 @@ ADDRESS_FIELDS = [
 ]
 
 
-def _fill_from_group(df: DataFrame, group: str, fields: list[str]) -> DataFrame:
+def fill_from_group(df: DataFrame, group: str, fields: list[str]) -> DataFrame:
     """Fill nulls of ``fields`` with the group's most frequent non-null
     value. Modes are computed per field with a two-stage aggregation and
     joined back on the group key (broadcast when the key table is small)."""
@@ -197,8 +197,8 @@ def impute_addresses(awards: DataFrame) -> DataFrame:
         F.when(~is_blank("Institution_OrgUEINum"), strip("Institution_OrgUEINum")).alias("_uei"),
         *fields,
     )
-    by_uei = _fill_from_group(base, "_uei", fields)
-    by_name = _fill_from_group(by_uei, "Institution_Name", fields)
+    by_uei = fill_from_group(base, "_uei", fields)
+    by_name = fill_from_group(by_uei, "Institution_Name", fields)
     return by_name.select("AwardID", *[F.col(f).alias(c) for f, c in ADDRESS_FIELDS])
 
 
