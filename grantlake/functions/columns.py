@@ -113,7 +113,7 @@ def clean_flag(c: ColumnOrName) -> Column:
     ``'1.0'`` gives 1, everything else (null, empty, ``-1``, ``x``) gives 0."""
     s = _col(c)
     return (
-        F.when(s.rlike(r"^[0-9]+$"), F.coalesce(s.try_cast("int"), F.lit(0)))
+        F.when(s.rlike(r"\A[0-9]+\z"), F.coalesce(s.try_cast("int"), F.lit(0)))
         .when(s == "1.0", F.lit(1))
         .otherwise(F.lit(0))
         .cast("int")

@@ -14,6 +14,34 @@ from pyspark.sql import functions as F
 from grantlake.operators.aggregate import value_counts
 from grantlake.sources.tables import read_table
 
+# DuckDB statement of the weekly release coverage for 2009-2024, over the
+# patent_assignees table; tests compare the Spark job with it.
+PATENT_RELEASE_GAPS_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS release_date
+  FROM generate_series(TIMESTAMP '2009-01-01', TIMESTAMP '2024-12-31', INTERVAL 1 DAY) AS t(d)
+  WHERE dayofweek(d) = 2
+), named AS (
+  SELECT release_date,
+         strftime(release_date, '%Y') || '/ipg' || strftime(release_date, '%y%m%d') || '.zip' AS file_name
+  FROM days
+), counts AS (
+  SELECT source_file, count(*) AS n FROM patent_assignees GROUP BY source_file
+)
+SELECT named.release_date, named.file_name, counts.n IS NOT NULL AS landed, coalesce(counts.n, 0) AS rows
+FROM named LEFT JOIN counts ON counts.source_file = named.file_name
+ORDER BY named.release_date
+"""
+
+# DuckDB statement of the assignee frequency report.
+PATENT_ASSIGNEE_COUNTS_SQL = """
+SELECT ee_name, count(*) AS patents
+FROM patent_assignees
+WHERE ee_name IS NOT NULL
+GROUP BY ee_name
+ORDER BY patents DESC, ee_name
+"""
+
 
 def release_calendar(spark: SparkSession, start_year: int, end_year: int) -> DataFrame:
     """Every Tuesday from the first of ``start_year`` to the last of

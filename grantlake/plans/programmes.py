@@ -29,6 +29,20 @@ PROGRAMME_TYPES = ["sbir", "sttr", "i-corps", "research"]
 DEFAULT_CATEGORY = "research"
 
 
+def _flag_sql(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]+') THEN coalesce(TRY_CAST({c} AS INTEGER), 0) "
+        f"WHEN {c} = '1.0' THEN 1 ELSE 0 END"
+    )
+
+
+# DuckDB statement of the cleaned I-Corps flags per coded row and their sum.
+ICORPS_FEATURE_TOTALS_SQL = (
+    "SELECT AwardID, " + ", ".join(f"{_flag_sql(c)} AS {c}" for c in ICORPS_FLAGS) + ", "
+    + " + ".join(_flag_sql(c) for c in ICORPS_FLAGS) + " AS total_icorps FROM icorps_coded"
+)
+
+
 def icorps_totals(sheet: DataFrame) -> DataFrame:
     """Each sheet row with its four cleaned I-Corps flags and their sum."""
     flags = [clean_flag(f).alias(f) for f in ICORPS_FLAGS]

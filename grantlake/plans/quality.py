@@ -19,7 +19,28 @@ from grantlake.operators.lookup import bounded_broadcast
 from grantlake.plans.awards import SLOT_FIELDS, investigator_slot
 from grantlake.plans.ingest import AWARD_TABLE_COLUMNS, investigator_table
 from grantlake.sources.landing import award_documents, keep_first, landed_members, read_awards
-from grantlake.sources.tables import read_table
+from grantlake.sources.tables import API_FIELDS, SCHEMAS, read_table
+
+# DuckDB statement of the candidate-key report over the award feed: per
+# column, distinct values with null counted as one value, and row count.
+CANDIDATE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(DISTINCT \"{c}\") + max(CASE WHEN \"{c}\" IS NULL THEN 1 ELSE 0 END) AS \"distinct\", "
+    f"count(*) AS \"rows\", count(DISTINCT \"{c}\") + max(CASE WHEN \"{c}\" IS NULL THEN 1 ELSE 0 END) = count(*) AS is_key "
+    f"FROM api_awards"
+    for c in API_FIELDS + ["pulled_at"]
+)
+
+# DuckDB statement of the any-column duplicate listing over patent_assignees.
+_PATENT_COLUMNS = [f.name for f in SCHEMAS["patent_assignees"].fields]
+ANY_COLUMN_DUPLICATES_SQL = (
+    "WITH d AS (SELECT DISTINCT " + ", ".join(_PATENT_COLUMNS) + " FROM patent_assignees)\n"
+    "SELECT * FROM d WHERE "
+    + "\n  OR ".join(
+        f"EXISTS (SELECT 1 FROM (SELECT {c} AS v FROM d GROUP BY {c} HAVING count(*) > 1) AS s "
+        f"WHERE s.v IS NOT DISTINCT FROM d.{c})"
+        for c in _PATENT_COLUMNS
+    )
+)
 
 
 def profile_nulls(df: DataFrame, cols: list[str]) -> DataFrame:

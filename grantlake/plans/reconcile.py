@@ -73,6 +73,10 @@ FEED_TO_ARCHIVE = [
 ]
 
 
+# DuckDB statement of the stacked feed: whole-row distinct.
+STACK_API_FEEDS_SQL = "SELECT DISTINCT " + ", ".join(API_FIELDS + ["pulled_at"]) + " FROM api_awards"
+
+
 def stack_feeds(api: DataFrame) -> DataFrame:
     """All feed rows without exact repeats (null equal to null)."""
     return api.distinct()
