@@ -9,17 +9,19 @@ quarantine log the same way. The current award table is the landing log
 with the latest landing per member path (``stream_award_table``), which is
 exactly the batch ingest's award table.
 
-``run_institution_totals`` keeps, per award id, the winning version in
-Spark's state store (``applyInPandasWithState``): when a later archive year
-or a later landing of the same year replaces it, the task emits a
-retraction of the old version and the new version, so summing the emitted
-deltas per institution gives running totals in which nothing is counted
-twice. State and offsets live in the checkpoint folder, so a restarted
+``run_institution_totals`` keeps two levels of state in Spark's state
+store (``applyInPandasWithState``): the latest landing of each member
+path, and the live versions of each award id. When a later archive year or
+a later landing replaces an award's winning version, or a broken
+re-landing withdraws it, a retraction of the old version and the new
+version are emitted, so summing the emitted deltas per institution gives
+running totals in which nothing is counted twice. State and offsets live in the checkpoint folder, so a restarted
 query resumes where it stopped.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from decimal import Decimal
@@ -110,42 +112,91 @@ def award_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_award_table(spark, out)
 
 
-VERSION_SCHEMA = "Year int, landed_at timestamp, source_path string, key string, cents long, has_amount int"
+MEMBER_STATE_SCHEMA = "landed long, status string, version string"
+VERSION_SCHEMA = "AwardID string, member_path string, landed long, version string, sign int"
+AWARD_STATE_SCHEMA = "members string"
 DELTA_SCHEMA = "institution_key string, cents long, amounts int, awards int"
 
+# Status order of two landings of one member at the same instant: a
+# well-formed document wins, as in the batch selection.
+_STATUS_RANK = {"ok": 2, "no_award": 1, "malformed": 0}
 
-def _better(a: tuple, b: tuple) -> bool:
-    """True when version ``a`` wins over ``b``: greater (Year, landed_at, path)."""
-    return (a[0], a[1], a[2]) > (b[0], b[1], b[2])
+
+def _member_versions(path: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Stage one, per member path: keep its latest landing; when it changes,
+    retract the previous well-formed version and add the new one."""
+    if state.exists:
+        landed, status, version = state.get
+        cur = (landed, status, version)
+    else:
+        cur = None
+    old = cur
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            landed = int(pd.Timestamp(row.landed_at).value // 1000)
+            rank = (landed, _STATUS_RANK.get(row.status, 0))
+            if cur is not None and rank <= (cur[0], _STATUS_RANK.get(cur[1], 0)):
+                continue
+            version = None
+            if row.status == "ok":
+                version = json.dumps({
+                    "award": row.AwardID,
+                    "year": int(row.Year),
+                    "key": None if pd.isna(row.key) else row.key,
+                    "cents": None if pd.isna(row.cents) else int(row.cents),
+                    "has_amount": int(row.has_amount),
+                })
+            cur = (landed, row.status, version)
+    if cur == old:
+        return
+    state.update(cur)
+    out = {"AwardID": [], "member_path": [], "landed": [], "version": [], "sign": []}
+    for entry, sign in ((old, -1), (cur, 1)):
+        if entry is not None and entry[2] is not None:
+            out["AwardID"].append(json.loads(entry[2])["award"])
+            out["member_path"].append(path[0])
+            out["landed"].append(entry[0])
+            out["version"].append(entry[2])
+            out["sign"].append(sign)
+    if out["AwardID"]:
+        yield pd.DataFrame(out)
 
 
-def _version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = state.get if state.exists else None
-    old = best
+def _winner(members: dict):
+    best = None
+    for path, (landed, version) in members.items():
+        rank = (version["year"], landed, path)
+        if best is None or rank > best[0]:
+            best = (rank, version)
+    return None if best is None else best[1]
+
+
+def _award_deltas(award: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Stage two, per AwardID: keep the live versions (one per member path);
+    when the winner (greatest year, landing, path) changes, retract the old
+    winner's contribution to its institution and add the new one's."""
+    members = {k: (v[0], v[1]) for k, v in json.loads(state.get[0]).items()} if state.exists else {}
+    before = _winner(members)
     for pdf in batches:
         for row in pdf.itertuples(index=False):
-            cand = (
-                int(row.Year), pd.Timestamp(row.landed_at).to_pydatetime(), row.source_path,
-                None if pd.isna(row.key) else row.key,
-                None if pd.isna(row.cents) else int(row.cents),
-                int(row.has_amount),
-            )
-            if best is None or _better(cand, best):
-                best = cand
-    if best is None or best == old:
+            present = members.get(row.member_path)
+            if row.sign > 0:
+                if present is None or row.landed >= present[0]:
+                    members[row.member_path] = (int(row.landed), json.loads(row.version))
+            elif present is not None and present[0] == row.landed:
+                del members[row.member_path]
+    state.update((json.dumps(members, sort_keys=True),))
+    after = _winner(members)
+    if before == after:
         return
-    state.update(best)
     out = {"institution_key": [], "cents": [], "amounts": [], "awards": []}
-    if old is not None and old[3] is not None:
-        out["institution_key"].append(old[3])
-        out["cents"].append(-(old[4] or 0))
-        out["amounts"].append(-old[5])
-        out["awards"].append(-1)
-    if best[3] is not None:
-        out["institution_key"].append(best[3])
-        out["cents"].append(best[4] or 0)
-        out["amounts"].append(best[5])
-        out["awards"].append(1)
+    for version, sign in ((before, -1), (after, 1)):
+        if version is None or version["key"] is None:
+            continue
+        out["institution_key"].append(version["key"])
+        out["cents"].append(sign * (version["cents"] or 0))
+        out["amounts"].append(sign * version["has_amount"])
+        out["awards"].append(sign)
     if out["institution_key"]:
         yield pd.DataFrame(out)
 
@@ -154,28 +205,50 @@ def run_institution_totals(
     spark: SparkSession, folder: str, out_dir: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> None:
     """Stream member files in ``folder`` into institution total deltas below
-    ``out_dir``; state and offsets are checkpointed in ``out_dir``."""
+    ``out_dir``, in two restartable stages with their own checkpoints.
+
+    Stage one groups landings by member path and writes version changes to
+    a file sink (exactly once through its commit log); stage two streams
+    those changes grouped by AwardID, so a document whose id differs from
+    its file name, or a broken re-landing that withdraws a member, still
+    meets every other version of its award.
+    """
     members = parsed_members(member_stream(spark, folder, pattern, max_files_per_trigger))
-    versions = members.where((F.col("status") == "ok") & F.col("Year").isNotNull()).select(
-        "AwardID",
-        "Year",
+    landings = members.where(F.col("Year").isNotNull()).select(
+        "member_path",
         "landed_at",
-        F.col("member_path").alias("source_path"),
+        "status",
+        "Year",
+        "AwardID",
         institution_key().alias("key"),
         (to_money("AwardAmount") * 100).cast("long").alias("cents"),
         to_money("AwardAmount").isNotNull().cast("int").alias("has_amount"),
     )
-    deltas = versions.groupBy("AwardID").applyInPandasWithState(
-        _version_deltas, DELTA_SCHEMA, VERSION_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    versions = landings.groupBy("member_path").applyInPandasWithState(
+        _member_versions, VERSION_SCHEMA, MEMBER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    query = (
+    version_dir = os.path.join(out_dir, "versions")
+    (
+        versions.writeStream.format("parquet")
+        .option("path", version_dir)
+        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint_versions"))
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    changes = spark.readStream.schema(VERSION_SCHEMA).parquet(version_dir)
+    deltas = changes.groupBy("AwardID").applyInPandasWithState(
+        _award_deltas, DELTA_SCHEMA, AWARD_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    (
         deltas.writeStream.foreachBatch(_write_batch(os.path.join(out_dir, "deltas")))
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
         .outputMode("append")
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    query.awaitTermination()
 
 
 def institution_totals(spark: SparkSession, out_dir: str) -> DataFrame:
