@@ -91,8 +91,9 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float = 0.5) ->
         rgt.select("id", "grams").withColumn("_side", F.lit(1))
     )
     freq = both.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("_n"))
+    # The gram vocabulary grows with the names, so adaptive execution picks
+    # the join strategy from its size at run time.
     order = freq.select("gram", F.struct("_n", "gram").alias("rank"))
-    order = bounded_broadcast(order)
     lp = _prefixed(lft, order, threshold).withColumnRenamed("id", "lid")
     rp = _prefixed(rgt, order, threshold).withColumnRenamed("id", "rid")
     pairs = lp.join(rp, "gram").select("lid", "rid").distinct()
@@ -189,10 +190,9 @@ def nearest_vectors(queries: DataFrame, catalogue: DataFrame, max_catalogue_rows
     entry only, so no pair is ever materialised as a row.
     """
     cat = catalogue.where(F.col("vector").isNotNull())
-    n = cat.limit(max_catalogue_rows + 1).count()
-    if n > max_catalogue_rows:
+    rows = cat.orderBy("id").limit(max_catalogue_rows + 1).collect()
+    if len(rows) > max_catalogue_rows:
         raise ValueError(f"catalogue has more than {max_catalogue_rows} rows; block it before matching")
-    rows = cat.orderBy("id").collect()
     ids = np.array([r["id"] for r in rows], dtype=object)
     mat = np.array([r["vector"] for r in rows], dtype=float) if rows else np.zeros((0, 1))
     shared = queries.sparkSession.sparkContext.broadcast((ids, mat))

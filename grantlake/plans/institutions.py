@@ -23,7 +23,6 @@ from grantlake.functions.columns import (
     zip_pad,
     zip_prefix,
 )
-from grantlake.operators.aggregate import group_mode
 from grantlake.operators.graph import bipartite_components
 from grantlake.operators.lookup import bounded_broadcast, is_member, one_per_key
 from grantlake.sources.landing import read_awards
@@ -174,15 +173,32 @@ ADDRESS_FIELDS = [
 
 
 def fill_from_group(df: DataFrame, group: str, fields: list[str]) -> DataFrame:
-    """Fill nulls of ``fields`` with the group's most frequent non-null
-    value. Modes are computed per field with a two-stage aggregation and
-    joined back on the group key (broadcast when the key table is small)."""
-    modes = None
-    for f in fields:
-        m = group_mode(df.where(F.col(group).isNotNull()), [group], f, f"_mode_{f}")
-        modes = m if modes is None else modes.join(m, group, "full")
-    modes = bounded_broadcast(modes)
-    out = df.join(modes, group, "left")
+    """Fill nulls of the string ``fields`` with the most frequent non-null
+    value of the same field among rows of the same ``group`` (ties to the
+    smallest value; null groups fill nothing).
+
+    All fields are unpivoted and counted in one aggregation per (group,
+    field, value), combined map-side, then reduced to the best value per
+    group; the per-group table grows with the data, so its join back is
+    left to adaptive execution (broadcast when small at run time, skew
+    splitting for a group holding a large share of the rows).
+    """
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
+    long = (
+        df.where(F.col(group).isNotNull())
+        .select(group, F.inline(pairs))
+        .where(F.col("value").isNotNull())
+    )
+    counts = long.groupBy(group, "field", "value").agg(F.count("*").alias("_n"))
+    best = counts.groupBy(group).agg(
+        *[
+            F.min(F.when(F.col("field") == f, F.struct((-F.col("_n")).alias("n"), F.col("value").alias("v"))))
+            .getField("v")
+            .alias(f"_mode_{f}")
+            for f in fields
+        ]
+    )
+    out = df.join(best, group, "left")
     for f in fields:
         out = out.withColumn(f, F.coalesce(F.col(f), F.col(f"_mode_{f}"))).drop(f"_mode_{f}")
     return out

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grantlake.operators.lookup import bounded_broadcast
 from grantlake.plans.awards import SLOT_FIELDS, investigator_slot
 from grantlake.plans.ingest import AWARD_TABLE_COLUMNS, investigator_table
-from grantlake.sources.landing import award_documents, keep_first, landed_members, read_awards
+from grantlake.sources.landing import award_documents, keep_first, landed_members, read_awards, spread_members
 from grantlake.sources.tables import API_FIELDS, SCHEMAS, read_table
 
 # DuckDB statement of the candidate-key report over the award feed: per
@@ -133,8 +132,8 @@ def shares_any_value(df: DataFrame) -> DataFrame:
 
     Per column, the values held by two or more distinct rows are found with
     a grouped count (map-side combined, so a value held by most rows costs
-    one partial row per task) and flagged back with a null-safe join; the
-    value sets are broadcast only behind a row-count check.
+    one partial row per task) and flagged back with a null-safe join whose
+    strategy adaptive execution picks from the value set's run-time size.
     """
     rows = df.distinct()
     out = rows.withColumn("_shared", F.lit(False))
@@ -142,7 +141,6 @@ def shares_any_value(df: DataFrame) -> DataFrame:
         dup = rows.groupBy(c).agg(F.count("*").alias("_n")).where(F.col("_n") >= 2).select(
             F.col(c).alias(f"_v{i}"), F.lit(True).alias(f"_d{i}")
         )
-        dup = bounded_broadcast(dup)
         out = out.join(dup, out[c].eqNullSafe(dup[f"_v{i}"]), "left")
         out = out.withColumn("_shared", F.col("_shared") | F.coalesce(F.col(f"_d{i}"), F.lit(False)))
         out = out.drop(f"_v{i}", f"_d{i}")
@@ -201,7 +199,7 @@ def structure_census(docs: DataFrame) -> DataFrame:
     Documents are walked inside Arrow-batched Python tasks, one small record
     per (document, path); the census itself is a Spark aggregation.
     """
-    latest = keep_first(docs, ["member_path"], [F.col("landed_at").desc(), F.col("xml").desc()]).select("xml")
+    latest = keep_first(spread_members(docs), ["member_path"], [F.col("landed_at").desc(), F.col("xml").desc()]).select("xml")
     per_doc = latest.mapInPandas(_census_batches, CENSUS_SCHEMA)
     return per_doc.groupBy("tag_path").agg(
         F.min("depth").alias("depth"),

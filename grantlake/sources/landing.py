@@ -31,6 +31,20 @@ def keep_first(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def spread_members(docs: DataFrame) -> DataFrame:
+    """Members hashed by ``member_path`` into the session's shuffle
+    partitions when the scan yields fewer partitions than that (a large
+    file with one row group, say), so documents are parsed in parallel; the
+    later selection per member path reuses this partitioning. A scan split
+    into many partitions, the normal case at scale, is returned as is: its
+    documents are parsed where they are read and only projected fields are
+    shuffled."""
+    target = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if docs.rdd.getNumPartitions() < target:
+        return docs.repartition(target, "member_path")
+    return docs
+
+
 def landed_members(docs: DataFrame) -> DataFrame:
     """One row per ``member_path``: the latest landing, parsed.
 
@@ -39,7 +53,7 @@ def landed_members(docs: DataFrame) -> DataFrame:
     fields, ``Investigators`` and ``ProgramElements``. Fields are null unless
     ``status`` is ``ok``. Exact repeats and identical re-landings collapse.
     """
-    flat = award_columns(parse_documents(docs.withColumn("Year", archive_year("archive"))))
+    flat = award_columns(parse_documents(spread_members(docs).withColumn("Year", archive_year("archive"))))
     return keep_first(
         flat,
         ["member_path"],
