@@ -52,6 +52,7 @@ INV = ["FirstName", "LastName", "EmailAddress", "NSF_ID", "RoleCode"]
 FIELDS = {
     "AwardID": "AwardID", "AwardTitle": "AwardTitle", "AwardAmount": "AwardAmount",
     "AwardEffectiveDate": "AwardEffectiveDate", "MaxAmdLetterDate": "MaxAmdLetterDate",
+    "AwardExpirationDate": "AwardExpirationDate",
     "Institution_Name": "Institution/Name", "Institution_City": "Institution/CityName",
     "Institution_State": "Institution/StateName", "Institution_Zip": "Institution/ZipCode",
     "Institution_OrgUEINum": "Institution/ORG_UEI_NUM", "ProgramElement1_Text": "ProgramElement[0]/Text",
