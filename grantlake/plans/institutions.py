@@ -312,8 +312,14 @@ def catalogue_zip_check(spark: SparkSession, data_dir: str) -> DataFrame:
         pad5(F.substring_index("ZIP", "-", 1)).alias("_zip"), F.col("STABBR").alias("_state"), "UNITID", "INSTNM"
     )
     cat = bounded_broadcast(cat)
-    out = keys.join(cat, (F.col("zip5") == F.col("_zip")) & (F.col("state") == F.col("_state")), "left")
-    return out.select("institution_key", "zip5", "state", "UNITID", "INSTNM").distinct()
+    matched = keys.join(cat, (F.col("zip5") == F.col("_zip")) & (F.col("state") == F.col("_state"))).select(
+        "institution_key", "zip5", "state", "UNITID", "INSTNM"
+    )
+    # Keys without any agreeing entry are listed once per ZIP and state seen, with no entry.
+    unmatched = keys.join(matched.select("institution_key"), "institution_key", "left_anti").select(
+        "institution_key", "zip5", "state", F.lit(None).cast("bigint").alias("UNITID"), F.lit(None).cast("string").alias("INSTNM")
+    )
+    return matched.distinct().unionByName(unmatched)
 
 
 def entity_clusters(awards: DataFrame) -> DataFrame:

@@ -140,3 +140,28 @@ def test_zip_validity_and_hubs(spark, folder):
         n = a["Institution_Name"]
         want = None if brute.blank(n) else min(roster.get(norm(n), ["NOHUB"]))
         assert hubs[a["AwardID"]] == want
+
+
+def test_catalogue_zip_check(spark, folder):
+    cat = defaultdict(list)
+    for r in brute.table(folder, "scorecard"):
+        if r["ZIP"] is not None:
+            cat[(r["ZIP"].split("-")[0].zfill(5), r["STABBR"])].append((r["UNITID"], r["INSTNM"]))
+    combos = set()
+    for a in brute.current(folder):
+        k = brute.inst_key(a)
+        if k is None:
+            continue
+        z = a["Institution_Zip"]
+        zip5 = None if z is None else z.strip()[:5].zfill(5)
+        st = None if a["Institution_State"] is None else a["Institution_State"].strip().upper()
+        combos.add((k, zip5, st))
+    want = set()
+    matched_keys = set()
+    for k, z, st in combos:
+        for uid, name in cat.get((z, st), []):
+            want.add((k, z, st, uid, name))
+            matched_keys.add(k)
+    want |= {(k, z, st, None, None) for k, z, st in combos if k not in matched_keys}
+    got = [tuple(r) for r in institutions.catalogue_zip_check(spark, folder).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
