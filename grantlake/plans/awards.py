@@ -39,7 +39,7 @@ def widen(documents: DataFrame, slots: int = 3) -> DataFrame:
 
 def awards_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per award document with its first three investigators as slots."""
-    return widen(read_award_documents(spark, data_dir))
+    return widen(read_award_documents(spark, data_dir, fields=["Investigators"]))
 
 
 def lengthen(documents: DataFrame, slots: int = 3) -> DataFrame:
@@ -66,7 +66,7 @@ def lengthen(documents: DataFrame, slots: int = 3) -> DataFrame:
 
 def investigators_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Investigator slots of each award document, one row per filled slot."""
-    return lengthen(read_award_documents(spark, data_dir))
+    return lengthen(read_award_documents(spark, data_dir, fields=["Investigators"]))
 
 
 def with_investigators(awards: DataFrame, fields: tuple[str, ...] = ("FirstName", "LastName", "NSF_ID")) -> DataFrame:
@@ -81,7 +81,7 @@ def with_investigators(awards: DataFrame, fields: tuple[str, ...] = ("FirstName"
 
 def awards_with_investigators(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per current award and investigator."""
-    awards = read_awards(spark, data_dir).select("AwardID", "Year", "AwardTitle", "Investigators")
+    awards = read_awards(spark, data_dir, ["AwardTitle", "Investigators"]).select("AwardID", "Year", "AwardTitle", "Investigators")
     return with_investigators(awards).drop("Investigators")
 
 
@@ -92,7 +92,7 @@ def in_city(awards: DataFrame, city: str) -> DataFrame:
 
 def awards_in_city(spark: SparkSession, data_dir: str, city: str = "Lorsel") -> DataFrame:
     """Current awards of institutions in ``city``."""
-    out = in_city(read_awards(spark, data_dir), city)
+    out = in_city(read_awards(spark, data_dir, ["Institution_Name", "Institution_City", "AwardAmount"]), city)
     return out.select("AwardID", "Year", "Institution_Name", "Institution_City", "AwardAmount")
 
 
@@ -124,7 +124,7 @@ def title_flags(title: Column, prefix: str = "") -> list[Column]:
 
 def title_programme_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small-business programme and phase flags of each award, from its title."""
-    return read_awards(spark, data_dir).select("AwardID", *title_flags(F.col("AwardTitle")))
+    return read_awards(spark, data_dir, ["AwardTitle"]).select("AwardID", *title_flags(F.col("AwardTitle")))
 
 
 def programme_match(term: str) -> Column:
@@ -137,7 +137,7 @@ def programme_match(term: str) -> Column:
 
 def programme_subset(spark: SparkSession, data_dir: str, term: str = "I-Corps") -> DataFrame:
     """Current awards of a named programme (I-Corps, SBIR or STTR)."""
-    out = read_awards(spark, data_dir).where(programme_match(term))
+    out = read_awards(spark, data_dir, ["AwardTitle", "ProgramElement1_Text", "ProgramElements"]).where(programme_match(term))
     return out.select("AwardID", "Year", "AwardTitle", "ProgramElement1_Text")
 
 
@@ -152,7 +152,7 @@ def durations(awards: DataFrame) -> DataFrame:
 
 def award_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration in years of each award and its bucket."""
-    return durations(read_awards(spark, data_dir)).select("AwardID", "start_year", "years", "bucket")
+    return durations(read_awards(spark, data_dir, ["AwardEffectiveDate", "MaxAmdLetterDate"])).select("AwardID", "start_year", "years", "bucket")
 
 
 def duplicate_rows(docs: DataFrame) -> DataFrame:

@@ -29,6 +29,10 @@ from grantlake.sources.landing import read_awards
 from grantlake.sources.tables import read_table
 
 
+# Award columns the institution key is built from.
+KEY_FIELDS = ["Institution_OrgUEINum", "Institution_Name"]
+
+
 def institution_key(uei: Column | str = "Institution_OrgUEINum", name: Column | str = "Institution_Name") -> Column:
     """Trimmed UEI, or the raw name when the UEI is null or blank."""
     uei = F.col(uei) if isinstance(uei, str) else uei
@@ -69,7 +73,7 @@ def summarize_institutions(awards: DataFrame) -> DataFrame:
 
 def institution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funding per institution: total, count of numeric amounts and usual name."""
-    return summarize_institutions(read_awards(spark, data_dir))
+    return summarize_institutions(read_awards(spark, data_dir, KEY_FIELDS + ["AwardAmount"]))
 
 
 def top_institutions(awards: DataFrame, k: int = 10) -> DataFrame:
@@ -90,7 +94,7 @@ def top_institutions(awards: DataFrame, k: int = 10) -> DataFrame:
 
 def top_institutions_by_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` institutions by total award amount in each award year."""
-    return top_institutions(read_awards(spark, data_dir), k)
+    return top_institutions(read_awards(spark, data_dir, KEY_FIELDS + ["AwardAmount"]), k)
 
 
 def _tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,7 @@ def _tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def research_tier_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Research tier and award count per institution key."""
     counts = (
-        read_awards(spark, data_dir)
+        read_awards(spark, data_dir, KEY_FIELDS)
         .select(institution_key().alias("institution_key"))
         .where(F.col("institution_key").isNotNull())
         .groupBy("institution_key")
@@ -134,7 +138,7 @@ def institution_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def uei_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """UEIs that appear under two or more distinct names, one row per name."""
     pairs = (
-        read_awards(spark, data_dir)
+        read_awards(spark, data_dir, KEY_FIELDS)
         .select(strip("Institution_OrgUEINum").alias("uei"), F.col("Institution_Name").alias("name"))
         .where((F.col("uei") != "") & F.col("name").isNotNull())
         .groupBy("uei", "name")
@@ -147,7 +151,7 @@ def uei_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct institution (city, state) pairs with award counts."""
     return (
-        read_awards(spark, data_dir)
+        read_awards(spark, data_dir, ["Institution_City", "Institution_State"])
         .groupBy(F.col("Institution_City").alias("city"), F.col("Institution_State").alias("state"))
         .agg(F.count("*").alias("awards"))
         .select("city", "state", location("city", "state").alias("location"), "awards")
@@ -157,7 +161,7 @@ def unique_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Awards per exact institution ZIP text, most frequent first."""
     return (
-        read_awards(spark, data_dir)
+        read_awards(spark, data_dir, ["Institution_Zip"])
         .where(F.col("Institution_Zip").isNotNull())
         .groupBy(F.col("Institution_Zip").alias("zip"))
         .agg(F.count("*").alias("awards"))
@@ -220,7 +224,7 @@ def impute_addresses(awards: DataFrame) -> DataFrame:
 
 def address_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Institution city, state and ZIP with gaps filled from the same UEI, then name."""
-    return impute_addresses(read_awards(spark, data_dir))
+    return impute_addresses(read_awards(spark, data_dir, KEY_FIELDS + [f for f, _ in ADDRESS_FIELDS]))
 
 
 def correct_city_state(awards: DataFrame, corrections: DataFrame) -> DataFrame:

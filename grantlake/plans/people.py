@@ -41,7 +41,7 @@ def person_rows(awards: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def person_award_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Awards per investigator id, and how many of them they lead."""
-    rows = person_rows(read_awards(spark, data_dir))
+    rows = person_rows(read_awards(spark, data_dir, ["Investigators"]))
     return (
         rows.groupBy("NSF_ID")
         .agg(
@@ -65,12 +65,12 @@ def name_conflicts(awards: DataFrame) -> DataFrame:
 
 def person_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Investigator ids recorded under more than one name."""
-    return name_conflicts(read_awards(spark, data_dir))
+    return name_conflicts(read_awards(spark, data_dir, ["Investigators"]))
 
 
 def email_domain_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main domain, final extension and syntax check of each distinct e-mail."""
-    emails = investigator_rows(read_awards(spark, data_dir)).select(F.col("EmailAddress").alias("email"))
+    emails = investigator_rows(read_awards(spark, data_dir, ["Investigators"])).select(F.col("EmailAddress").alias("email"))
     emails = emails.where(F.col("email").isNotNull()).distinct()
     return emails.select(
         "email",
@@ -103,7 +103,7 @@ def contacts(awards: DataFrame, allowed: DataFrame, after_year: int = 2015) -> D
 
 def contact_table(spark: SparkSession, data_dir: str, after_year: int = 2015) -> DataFrame:
     """Recent investigators at allowed institutions with valid, allowed addresses."""
-    return contacts(read_awards(spark, data_dir), read_table(spark, data_dir, "allowed_institutions"), after_year)
+    return contacts(read_awards(spark, data_dir, ["Investigators", "AwardEffectiveDate", "Institution_Name"]), read_table(spark, data_dir, "allowed_institutions"), after_year)
 
 
 def collaboration(awards: DataFrame) -> DataFrame:
@@ -122,13 +122,13 @@ def collaboration(awards: DataFrame) -> DataFrame:
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of investigators linked through shared awards, transitively."""
-    return collaboration(read_awards(spark, data_dir))
+    return collaboration(read_awards(spark, data_dir, ["Investigators"]))
 
 
 def approx_distinct_investigators_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct investigators per award year, from mergeable HLL
     sketches (small counts are held exactly by the sketch)."""
-    rows = person_rows(read_awards(spark, data_dir), keep=("Year",))
+    rows = person_rows(read_awards(spark, data_dir, ["Investigators"]), keep=("Year",))
     return rows.groupBy("Year").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("NSF_ID", SKETCH_LG_K)).alias("investigators")
     )

@@ -28,6 +28,9 @@ SHEETS = {"icorps_coded": ICORPS_FLAGS, "smallbiz_coded": SMALLBIZ_FLAGS}
 PROGRAMME_TYPES = ["sbir", "sttr", "i-corps", "research"]
 DEFAULT_CATEGORY = "research"
 
+# Award columns the portfolio reports read.
+PORTFOLIO_FIELDS = ["ProgramElement1_Text", "Investigators", "AwardEffectiveDate", "MaxAmdLetterDate"]
+
 
 def _flag_sql(c: str) -> str:
     return (
@@ -79,7 +82,7 @@ def _sheets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def merge_coded_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current award with its clean hand-coded programme flags."""
-    out = merge_flags(read_awards(spark, data_dir).select("AwardID"), _sheets(spark, data_dir))
+    out = merge_flags(read_awards(spark, data_dir, []).select("AwardID"), _sheets(spark, data_dir))
     return out.select("AwardID", *[F.col(f).cast("int").alias(f) for f in ICORPS_FLAGS + SMALLBIZ_FLAGS])
 
 
@@ -97,7 +100,7 @@ def coded_sheet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Award ids of the archives and of each sheet are tagged and grouped by id
     once; a single aggregation then counts every sheet against the archives.
     """
-    tagged = read_awards(spark, data_dir).select("AwardID", F.lit("master").alias("_src"))
+    tagged = read_awards(spark, data_dir, []).select("AwardID", F.lit("master").alias("_src"))
     for name in SHEETS:
         tagged = tagged.unionByName(read_table(spark, data_dir, name).select("AwardID", F.lit(name).alias("_src")))
     per_id = tagged.groupBy("AwardID").agg(F.collect_set("_src").alias("_srcs"))
@@ -137,7 +140,7 @@ def categorize(awards: DataFrame, categories: DataFrame, default: str = DEFAULT_
 
 def programme_category(spark: SparkSession, data_dir: str, default: str = DEFAULT_CATEGORY) -> DataFrame:
     """Programme category of each award from its first programme element."""
-    out = categorize(read_awards(spark, data_dir), read_table(spark, data_dir, "program_categories"), default)
+    out = categorize(read_awards(spark, data_dir, ["ProgramElement1_Text"]), read_table(spark, data_dir, "program_categories"), default)
     return out.select("AwardID", "ProgramElement1_Text", "category")
 
 
@@ -160,7 +163,7 @@ def portfolios(awards: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def _portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
-    return portfolios(read_awards(spark, data_dir), read_table(spark, data_dir, "program_categories"))
+    return portfolios(read_awards(spark, data_dir, PORTFOLIO_FIELDS), read_table(spark, data_dir, "program_categories"))
 
 
 def investigator_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,4 +261,4 @@ def programme_analysis_table(awards: DataFrame, categories: DataFrame) -> DataFr
 
 def programme_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Programme portfolio, type flags and funded span of each consistent investigator."""
-    return programme_analysis_table(read_awards(spark, data_dir), read_table(spark, data_dir, "program_categories"))
+    return programme_analysis_table(read_awards(spark, data_dir, PORTFOLIO_FIELDS), read_table(spark, data_dir, "program_categories"))

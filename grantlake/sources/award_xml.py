@@ -124,11 +124,24 @@ def _split(path: str) -> list[tuple[str, int]]:
     return out
 
 
-def _tree() -> dict:
+# Names of the two array columns, usable in a ``fields`` selection.
+ARRAY_FIELDS = ("Investigators", "ProgramElements")
+
+
+def _chosen(fields) -> list[tuple[str, str]]:
+    if fields is None:
+        return AWARD_FIELDS
+    wanted = set(fields) | {"AwardID"}
+    return [(n, p) for n, p in AWARD_FIELDS if n in wanted]
+
+
+def _tree(fields=None) -> dict:
     tree: dict = {}
-    paths = [p for _, p in AWARD_FIELDS]
-    paths += [f"Investigator/{f}" for f in INVESTIGATOR_FIELDS]
-    paths += [f"ProgramElement/{f}" for f in PROGRAM_ELEMENT_FIELDS]
+    paths = [p for _, p in _chosen(fields)]
+    if fields is None or "Investigators" in fields:
+        paths += [f"Investigator/{f}" for f in INVESTIGATOR_FIELDS]
+    if fields is None or "ProgramElements" in fields:
+        paths += [f"ProgramElement/{f}" for f in PROGRAM_ELEMENT_FIELDS]
     for p in paths:
         node = tree
         for name, _ in _split(p):
@@ -146,9 +159,12 @@ def _schema(tree: dict) -> T.StructType:
     return T.StructType(fields)
 
 
-def document_schema() -> T.StructType:
-    """Schema of one parsed document: the Award elements and the corrupt-record text."""
-    award = _schema(_tree())
+def document_schema(fields=None) -> T.StructType:
+    """Schema of one parsed document: the Award elements and the
+    corrupt-record text. With ``fields`` (award column names, AwardID always
+    included) only those elements are declared, so the parser skips the
+    rest, abstracts included, instead of building them."""
+    award = _schema(_tree(fields))
     return T.StructType([
         T.StructField("Award", T.ArrayType(award)),
         T.StructField("_corrupt_record", T.StringType()),
@@ -174,11 +190,12 @@ def path_value(award: Column, path: str) -> Column:
     return _first(node.getField(name), idx)
 
 
-def parse_documents(members: DataFrame, xml_col: str = "xml") -> DataFrame:
+def parse_documents(members: DataFrame, xml_col: str = "xml", fields=None) -> DataFrame:
     """Add ``doc`` (the parsed document) and ``status``: ``ok`` for a
     well-formed document with an Award element, ``no_award`` for a
-    well-formed one without, ``malformed`` for empty or broken text."""
-    parsed = members.withColumn("doc", F.from_xml(F.col(xml_col), document_schema(), XML_OPTIONS))
+    well-formed one without, ``malformed`` for empty or broken text.
+    ``fields`` limits the declared elements (see ``document_schema``)."""
+    parsed = members.withColumn("doc", F.from_xml(F.col(xml_col), document_schema(fields), XML_OPTIONS))
     status = (
         F.when(F.col("doc._corrupt_record").isNotNull() | F.col("doc").isNull(), F.lit("malformed"))
         .when(award_element().isNull(), F.lit("no_award"))
@@ -205,13 +222,14 @@ INVESTIGATORS_TYPE = T.ArrayType(T.StructType([T.StructField(f, T.StringType())
 PROGRAM_ELEMENTS_TYPE = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in PROGRAM_ELEMENT_FIELDS]))
 
 
-def award_columns(parsed: DataFrame) -> DataFrame:
+def award_columns(parsed: DataFrame, fields=None) -> DataFrame:
     """Flatten parsed documents to award rows.
 
     Columns: ``member_path``, ``archive``, ``landed_at``, ``Year``,
     ``status``, the named fields of ``AWARD_FIELDS``, ``Investigators``
     (every investigator in document order) and ``ProgramElements`` (every
-    programme element). Fields are null for documents that did not parse.
+    programme element); only ``fields`` of them (AwardID always) when given.
+    Fields are null for documents that did not parse.
     """
     award = award_element()
     cols = [
@@ -221,8 +239,11 @@ def award_columns(parsed: DataFrame) -> DataFrame:
         F.col("Year").cast("int").alias("Year"),
         F.col("status"),
     ]
-    cols += [path_value(award, path).alias(name) for name, path in AWARD_FIELDS]
-    cols += [_investigators(award).alias("Investigators"), _program_elements(award).alias("ProgramElements")]
+    cols += [path_value(award, path).alias(name) for name, path in _chosen(fields)]
+    if fields is None or "Investigators" in fields:
+        cols.append(_investigators(award).alias("Investigators"))
+    if fields is None or "ProgramElements" in fields:
+        cols.append(_program_elements(award).alias("ProgramElements"))
     return parsed.select(*cols)
 
 

@@ -45,15 +45,17 @@ def spread_members(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def landed_members(docs: DataFrame) -> DataFrame:
+def landed_members(docs: DataFrame, fields=None) -> DataFrame:
     """One row per ``member_path``: the latest landing, parsed.
 
     Columns: ``member_path``, ``archive``, ``landed_at``, ``Year`` (archive
     year or null), ``status`` (``ok``, ``no_award``, ``malformed``), the award
     fields, ``Investigators`` and ``ProgramElements``. Fields are null unless
     ``status`` is ``ok``. Exact repeats and identical re-landings collapse.
+    ``fields`` limits the parsed award columns (AwardID always).
     """
-    flat = award_columns(parse_documents(spread_members(docs).withColumn("Year", archive_year("archive"))))
+    members = spread_members(docs).withColumn("Year", archive_year("archive"))
+    flat = award_columns(parse_documents(members, fields=fields), fields)
     return keep_first(
         flat,
         ["member_path"],
@@ -61,29 +63,33 @@ def landed_members(docs: DataFrame) -> DataFrame:
     )
 
 
-def award_documents(docs: DataFrame, min_year: int | None = None) -> DataFrame:
+def award_documents(docs: DataFrame, min_year: int | None = None, fields=None) -> DataFrame:
     """Well-formed award documents of integer-year archives (above
     ``min_year`` when given), one per member path, latest landing."""
-    out = landed_members(docs).where((F.col("status") == "ok") & F.col("Year").isNotNull())
+    out = landed_members(docs, fields).where((F.col("status") == "ok") & F.col("Year").isNotNull())
     if min_year is not None:
         out = out.where(F.col("Year") > F.lit(min_year))
     return out.withColumnRenamed("member_path", "source_path")
 
 
-def current_awards(docs: DataFrame) -> DataFrame:
+def current_awards(docs: DataFrame, fields=None) -> DataFrame:
     """One row per exact AwardID text: greatest archive year, then latest landing."""
     return keep_first(
-        award_documents(docs),
+        award_documents(docs, fields=fields),
         ["AwardID"],
         [F.col("Year").desc(), F.col("landed_at").desc(), F.col("source_path").desc()],
     )
 
 
-def read_awards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``current_awards`` of the ``award_docs`` table in ``data_dir``."""
-    return current_awards(read_table(spark, data_dir, "award_docs"))
+def read_awards(spark: SparkSession, data_dir: str, fields=None) -> DataFrame:
+    """``current_awards`` of the ``award_docs`` table in ``data_dir``,
+    parsing only ``fields`` when given."""
+    return current_awards(read_table(spark, data_dir, "award_docs"), fields)
 
 
-def read_award_documents(spark: SparkSession, data_dir: str, min_year: int | None = None) -> DataFrame:
-    """``award_documents`` of the ``award_docs`` table in ``data_dir``."""
-    return award_documents(read_table(spark, data_dir, "award_docs"), min_year)
+def read_award_documents(
+    spark: SparkSession, data_dir: str, min_year: int | None = None, fields=None
+) -> DataFrame:
+    """``award_documents`` of the ``award_docs`` table in ``data_dir``,
+    parsing only ``fields`` when given."""
+    return award_documents(read_table(spark, data_dir, "award_docs"), min_year, fields)
