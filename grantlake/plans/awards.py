@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.columns import bucket, parse_date, years_between
 from grantlake.sources.award_xml import award_columns, parse_documents
-from grantlake.sources.landing import award_documents, read_award_documents, read_awards, spread_members
+from grantlake.sources.landing import keep_first, landed_members, read_award_documents, read_awards, spread_members
 from grantlake.sources.storage import job_dir
 from grantlake.sources.tables import read_table
 
@@ -169,37 +169,35 @@ def duplicate_award_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_rows(read_table(spark, data_dir, "award_docs"))
 
 
-# Columns of the stored current award table.
+# Columns of the stored member table the current award table derives from.
 STORE_COLUMNS = [
-    "AwardID", "Year", "landed_at", "source_path", "AwardAmount", "MaxAmdLetterDate", "AwardTitle",
-    "Institution_OrgUEINum", "paths",
+    "member_path", "archive", "landed_at", "Year", "status", "AwardID", "AwardAmount", "MaxAmdLetterDate",
+    "AwardTitle", "Institution_OrgUEINum",
 ]
 
+# Fields the stored table parses from each document.
+STORE_FIELDS = ["AwardAmount", "MaxAmdLetterDate", "AwardTitle", "Institution_OrgUEINum"]
 
-def _versions(documents: DataFrame) -> DataFrame:
-    return documents.select(
-        "AwardID", "Year", "landed_at", "source_path", "AwardAmount", "MaxAmdLetterDate", "AwardTitle",
-        "Institution_OrgUEINum", F.array("source_path").alias("paths"),
-    )
-
+# A total order on landings of one member path: latest landing, then a
+# well-formed document, then the remaining columns, so the pick never
+# depends on the order in which rows arrive.
+def _landing_order() -> list[Column]:
+    return [
+        F.col("landed_at").desc(), F.col("status").desc(), F.col("AwardID").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ("archive", "Year", *STORE_FIELDS)],
+    ]
 
-def merge_awards(stored: DataFrame | None, documents: DataFrame) -> DataFrame:
-    """Merge award documents into a stored current award table.
 
-    Per AwardID the winner is the greatest (Year, landed_at, source_path)
-    and ``paths`` is the union of member paths seen. Both are commutative
-    and idempotent, so merging archives in any order, or merging the same
-    archive twice, gives the same table. One aggregation by award id.
-    """
-    incoming = _versions(documents)
+def merge_awards(stored: DataFrame | None, members: DataFrame) -> DataFrame:
+    """Merge landed members (``landed_members`` rows) into a stored member
+    table: one row per member path, its latest landing. The pick is a
+    maximum under a total order, so merging archives in any order, or the
+    same archive twice, gives the same table; a later broken landing of a
+    path replaces, and so withdraws, its earlier document. One window by
+    member path, which has no heavy hitters."""
+    incoming = members.select(*STORE_COLUMNS)
     rows = incoming if stored is None else stored.select(*STORE_COLUMNS).unionByName(incoming)
-    order = F.struct("Year", "landed_at", "source_path")
-    payload = F.struct(*[c for c in STORE_COLUMNS if c not in ("AwardID", "paths")])
-    merged = rows.groupBy("AwardID").agg(
-        F.max_by(payload, order).alias("_w"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("paths")))).alias("paths"),
-    )
-    return merged.select("AwardID", "_w.*", "paths").select(*STORE_COLUMNS)
+    return keep_first(rows, ["member_path"], _landing_order())
 
 
 def _read_store(spark: SparkSession, store_dir: str) -> tuple[DataFrame | None, int]:
@@ -211,9 +209,9 @@ def _read_store(spark: SparkSession, store_dir: str) -> tuple[DataFrame | None,
     return stored.where(F.col("v") == current).drop("v"), current
 
 
-def merge_into_store(spark: SparkSession, store_dir: str, documents: DataFrame) -> DataFrame:
-    """Merge ``documents`` into the award table stored under ``store_dir``
-    and return the new current table.
+def merge_into_store(spark: SparkSession, store_dir: str, members: DataFrame) -> DataFrame:
+    """Merge landed ``members`` into the member table stored under
+    ``store_dir`` and return the new stored table.
 
     The store is a Parquet table partitioned by version ``v``; a merge reads
     the greatest version and appends the next one. Files of a version only
@@ -221,16 +219,26 @@ def merge_into_store(spark: SparkSession, store_dir: str, documents: DataFrame)
     previous version current and can simply be run again.
     """
     stored, current = _read_store(spark, store_dir)
-    merged = merge_awards(stored, documents).withColumn("v", F.lit(current + 1))
+    merged = merge_awards(stored, members).withColumn("v", F.lit(current + 1))
     merged.write.mode("append").partitionBy("v").parquet(store_dir)
     return _read_store(spark, store_dir)[0]
 
 
 def current_table(store: DataFrame) -> DataFrame:
-    """The stored table as reported: one row per award id with its version count."""
-    return store.select(
-        "AwardID", "Year", "source_path", "AwardAmount", "MaxAmdLetterDate", "AwardTitle",
-        "Institution_OrgUEINum", F.size("paths").cast("bigint").alias("versions"),
+    """The current award table of a stored member table: per exact AwardID
+    the well-formed document of the greatest archive year, then latest
+    landing, with ``versions``, the member paths holding that AwardID."""
+    docs = store.where((F.col("status") == "ok") & F.col("Year").isNotNull())
+    by_award = Window.partitionBy("AwardID")
+    ranked = docs.withColumn("versions", F.count("*").over(by_award)).withColumn(
+        "_rn",
+        F.row_number().over(
+            by_award.orderBy(F.col("Year").desc(), F.col("landed_at").desc(), F.col("member_path").desc())
+        ),
+    )
+    return ranked.where(F.col("_rn") == 1).select(
+        "AwardID", "Year", F.col("member_path").alias("source_path"), "AwardAmount", "MaxAmdLetterDate",
+        "AwardTitle", "Institution_OrgUEINum", F.col("versions").cast("bigint").alias("versions"),
     )
 
 
@@ -238,4 +246,5 @@ def awards_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every landed award document into a fresh stored award table
     and return it: one row per award id, the latest amendment winning."""
     store = job_dir(spark, "award-store")
-    return current_table(merge_into_store(spark, store, award_documents(read_table(spark, data_dir, "award_docs"))))
+    members = landed_members(read_table(spark, data_dir, "award_docs"), STORE_FIELDS)
+    return current_table(merge_into_store(spark, store, members))
