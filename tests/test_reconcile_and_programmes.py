@@ -165,3 +165,36 @@ def test_catalogue_zip_check(spark, folder):
     want |= {(k, z, st, None, None) for k, z, st in combos if k not in matched_keys}
     got = [tuple(r) for r in institutions.catalogue_zip_check(spark, folder).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+NULL_FIELDS = FIELDS + [("abstractText", "abstractText", None)]
+
+
+def test_null_comparisons(spark, folder):
+    api = api_rows(folder)
+    xml_all = {a["AwardID"]: a for a in brute.current(folder)}
+    missing = {r["id"] for r in reconcile.api_awards_missing_from_xml(spark, folder).collect()}
+    assert missing == set(api) - set(xml_all)
+    got = {r["field"]: tuple(r)[1:] for r in reconcile.api_xml_null_comparison(spark, folder).collect()}
+    xml = [a for a in xml_all.values() if a["Year"] >= 1980]
+    for name, af, xf in FIELDS:
+        assert got[name] == (sum(r[af] is None for r in api.values()), sum(a[xf] is None for a in xml), len(api), len(xml))
+    shared = set(api) & set(xml_all)
+    by = {(r["side"], r["year"], r["field"]): (r["nulls"], r["rows"]) for r in reconcile.api_xml_nulls_by_year(spark, folder).collect()}
+    want = defaultdict(lambda: [0, 0])
+    rows = Counter()
+    for aid in shared:
+        a, x = api[aid], xml_all[aid]
+        ya = brute.us_date(a["date"]).year if brute.us_date(a["date"]) else None
+        rows[("api", ya)] += 1
+        rows[("xml", x["Year"])] += 1
+        for name, af, xf in FIELDS:
+            want[("api", ya, name)][0] += a[af] is None
+            want[("xml", x["Year"], name)][0] += x[xf] is None
+    for (side, year, name), (nulls, _) in want.items():
+        assert by[(side, year, name)] == (nulls, rows[(side, year)])
+    comp = {r["year"]: (r["api_nulls"], r["xml_nulls"], r["xml_better"]) for r in reconcile.api_xml_completeness_by_year(spark, folder).collect()}
+    totals = defaultdict(lambda: [0, 0])
+    for (side, year, field), (nulls, _) in by.items():
+        totals[year][0 if side == "api" else 1] += nulls
+    assert comp == {y: (a, x, x < a) for y, (a, x) in totals.items()}
