@@ -24,6 +24,7 @@ from grantlake.operators.similarity import (
 )
 from grantlake.plans.institutions import summarize_institutions
 from grantlake.sources.landing import read_awards
+from grantlake.sources.storage import shared_dir
 from grantlake.sources.tables import read_table
 
 FUZZY_THRESHOLD = 0.5
@@ -31,11 +32,22 @@ EMBEDDING_MATCH = 0.99
 ASSIGNEE_MIN_SCORE = 85.0
 
 
+# Award fields the institution names are built from.
+NAME_FIELDS = ["Institution_OrgUEINum", "Institution_Name", "AwardAmount"]
+
+
 def institution_names(awards: DataFrame) -> DataFrame:
-    """``(id, name)``: each institution key with its most frequent clean name."""
-    return summarize_institutions(awards).select(
+    """``(id, name)``: each institution key with its most frequent clean name.
+
+    The similarity joins read this table in several branches of one plan,
+    so it is written once to the shared checkpoint folder (one row per
+    institution) and the award documents are parsed once, not per branch.
+    """
+    shared_dir(awards.sparkSession)
+    names = summarize_institutions(awards).select(
         F.col("Institution_OrgUEINum_C").alias("id"), F.col("Institution_Name_C").alias("name")
     )
+    return names.checkpoint(eager=True)
 
 
 def catalogue_names(scorecard: DataFrame) -> DataFrame:
@@ -71,7 +83,7 @@ def fuzzy_crosswalk(
 def link_institutions_fuzzy(spark: SparkSession, data_dir: str, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Crosswalk from institution key to catalogue id by fuzzy name similarity."""
     return fuzzy_crosswalk(
-        institution_names(read_awards(spark, data_dir)),
+        institution_names(read_awards(spark, data_dir, NAME_FIELDS)),
         read_table(spark, data_dir, "scorecard"),
         _tiers(spark, data_dir),
         threshold,
@@ -107,7 +119,7 @@ def embedding_crosswalk(
 
 def link_institutions_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crosswalk from institution names to catalogue names by embedding similarity."""
-    return embedding_crosswalk(institution_names(read_awards(spark, data_dir)), read_table(spark, data_dir, "scorecard"))
+    return embedding_crosswalk(institution_names(read_awards(spark, data_dir, NAME_FIELDS)), read_table(spark, data_dir, "scorecard"))
 
 
 def name_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,5 +155,5 @@ def assignee_matches(patents: DataFrame, institutions: DataFrame, min_score: flo
 def patent_assignee_institution_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patents per funded institution, linking assignee names by fuzzy similarity."""
     return assignee_matches(
-        read_table(spark, data_dir, "patent_assignees"), institution_names(read_awards(spark, data_dir))
+        read_table(spark, data_dir, "patent_assignees"), institution_names(read_awards(spark, data_dir, NAME_FIELDS))
     )
