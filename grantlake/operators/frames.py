@@ -41,10 +41,10 @@ def infer_numeric(df: DataFrame, to: str = "double") -> DataFrame:
     strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     if not strings:
         return df
-    verdict = df.agg(
+    parses = df.agg(
         *[F.bool_and(F.col(c).isNull() | F.col(c).try_cast(to).isNotNull()).alias(c) for c in strings]
     ).first()
-    numeric = {c for c in strings if verdict[c] is not False}
+    numeric = {c for c in strings if parses[c] is not False}
     return df.select(*[F.col(c).try_cast(to).alias(c) if c in numeric else F.col(c) for c in df.columns])
 
 
