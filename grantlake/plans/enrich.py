@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions.columns import is_blank, strip, to_money
+from grantlake.operators.aggregate import group_mode
+from grantlake.operators.lookup import bounded_broadcast
 from grantlake.plans.awards import title_flags, with_investigators
 from grantlake.plans.institutions import fill_from_group, check_zips, correct_city_state, institution_key
 from grantlake.plans.programmes import ICORPS_FLAGS, SMALLBIZ_FLAGS, SHEETS, merge_flags
@@ -45,14 +47,14 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def enrich(
+def enrich_awards_only(
     awards: DataFrame,
     postal_codes: DataFrame,
     corrections: DataFrame,
     sheets: dict[str, DataFrame],
 ) -> DataFrame:
-    """The enriched award table (``ENRICHED_COLUMNS``), one row per award
-    and investigator."""
+    """Steps 1 to 5 of the chain: one enriched row per award, with the
+    award's ``Investigators`` array still nested."""
     keyed = awards.withColumn("Institution_OrgUEINum_C", institution_key()).where(
         F.col("Institution_OrgUEINum_C").isNotNull()
     )
@@ -68,11 +70,67 @@ def enrich(
     filled = fill_from_group(corrected, "_uei", IMPUTED)
     filled = fill_from_group(filled, "Institution_Name", IMPUTED).drop("_uei")
     flagged = merge_flags(filled, sheets)
-    flagged = flagged.select("*", *title_flags(F.col("AwardTitle"), prefix="title_"))
+    return flagged.select("*", *title_flags(F.col("AwardTitle"), prefix="title_"))
+
+
+def enrich(
+    awards: DataFrame,
+    postal_codes: DataFrame,
+    corrections: DataFrame,
+    sheets: dict[str, DataFrame],
+) -> DataFrame:
+    """The enriched award table (``ENRICHED_COLUMNS``), one row per award
+    and investigator."""
+    flagged = enrich_awards_only(awards, postal_codes, corrections, sheets)
     out = with_investigators(flagged, ("FirstName", "LastName", "EmailAddress", "NSF_ID"))
     return out.select(*ENRICHED_COLUMNS)
 
 
+def institution_profiles(enriched_awards: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Per institution key of award-level enriched rows: funding total and
+    count of numeric amounts, awards, the most frequent clean name,
+    corrected city and state (ties to the smallest), the share of awards
+    with a valid ZIP, awards flagged for a small-business programme by the
+    coded sheets or the title, and the research tier.
+
+    Modes are two-stage counts per (key, value), so the institution holding
+    a tenth of all awards sends one partial row per task and value.
+    """
+    key = "Institution_OrgUEINum_C"
+    totals = enriched_awards.groupBy(key).agg(
+        F.coalesce(F.sum("Amount"), F.lit(0)).cast("decimal(18,2)").alias("Sum"),
+        F.count("Amount").alias("Count"),
+        F.count("*").alias("awards"),
+        F.avg(F.col("valid_zip").cast("double")).alias("valid_zip_share"),
+        F.count_if(
+            (F.col("sbir") + F.col("sttr") + F.col("title_sbir") + F.col("title_sttr")) > 0
+        ).alias("small_business_awards"),
+    )
+    modes = None
+    for col, out in (("Institution_Name_C", "name"), ("Institution_City_C", "city"), ("Institution_State_C", "state")):
+        m = group_mode(enriched_awards, [key], col, out)
+        modes = m if modes is None else modes.join(m, key, "full")
+    tier = tiers.select(F.col("Institution_OrgUEINum").alias(key), "Research")
+    tier = tier.groupBy(key).agg(F.min("Research").alias("Research"))
+    out = totals.join(modes, key, "left").join(bounded_broadcast(tier), key, "left")
+    return out.select(
+        F.col(key).alias("institution_key"), "name", "city", "state", "Sum", "Count", "awards",
+        "valid_zip_share", "small_business_awards", "Research",
+    )
+
+
+def institution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funding, usual name and place, ZIP quality, small-business awards and
+    research tier of each institution, after the whole cleaning chain."""
+    enriched = enrich_awards_only(
+        read_awards(spark, data_dir),
+        read_table(spark, data_dir, "postal_codes"),
+        read_table(spark, data_dir, "corrections"),
+        {name: read_table(spark, data_dir, name) for name in SHEETS},
+    )
+    return institution_profiles(enriched, read_table(spark, data_dir, "research_tiers"))
+
+
 def enrich_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current awards with institution keys, ZIP check, corrections,
     imputed addresses, programme flags and their investigators."""

@@ -54,3 +54,17 @@ def test_hashed_vectors_are_unit_or_null(spark):
     same = spark.createDataFrame([(1, "state univ"), (2, "State University")], "id int, name string")
     v = {r["id"]: r["vector"] for r in hashed_ngram_vectors(same, dim=32).collect()}
     assert v[1] == v[2]
+
+
+def test_institution_profile_agrees_with_summary(spark, data_root):
+    from grantlake.plans import institutions
+
+    folder = f"{data_root}/odd"
+    prof = {r["institution_key"]: r for r in enrich.institution_profile(spark, folder).collect()}
+    summ = {r["Institution_OrgUEINum_C"]: r for r in institutions.institution_summary(spark, folder).collect()}
+    tiers = {r["institution_key"]: r["Research"] for r in institutions.research_tier_attach(spark, folder).collect()}
+    assert set(prof) == set(summ)
+    for k, p in prof.items():
+        s = summ[k]
+        assert (p["Sum"], p["Count"], p["name"], p["Research"]) == (s["Sum"], s["Count"], s["Institution_Name_C"], tiers[k])
+        assert 0 <= p["small_business_awards"] <= p["awards"]
