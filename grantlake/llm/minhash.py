@@ -8,11 +8,12 @@ by bin. Runs of bins form bands, and documents that agree in a band share a
 bucket.
 
 A bucket does not emit its pairs. Its members are compared with one centre
-(a star), on their full shingle sets. A bucket whose members then lie in one
-component is settled. Any other bucket gets further centres, eight times as
-many each round and only against members of other components, until each member
-has been a centre: no link inside a bucket is missed, and a bucket of
-thousands of near copies costs about as many comparisons as members.
+(a star), on their full shingle sets. Two documents above the threshold share
+several buckets, and in most of them one is the centre or resembles it. Only
+in a family of documents that are all close to the threshold can a link
+escape that way; there, a second band parts the buckets, and each part gets a
+centre of its own. The number of comparisons stays in proportion to the
+members, however large a bucket is.
 
 Documents with equal shingle sets are one node throughout, so exact copies
 never meet in a bucket.
@@ -35,8 +36,10 @@ from grantlake.sources.tables import read_table
 BINS = 256
 #: Largest share of the pairs exactly at the threshold that may share no bucket.
 MISSED = 1e-5
-#: Times as many centres in each further round.
-GROWTH = 8
+#: Second bands by which a bucket is parted.
+SECOND_BANDS = 8
+#: A pair above this share of the threshold is close.
+NEAR = 0.75
 
 
 def band_rows(similarity: float, bins: int = BINS, missed: float = MISSED) -> int:
@@ -123,8 +126,8 @@ def _sets(width: int):
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (centre, node) whose full sets are at least that similar."""
+def _compared(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (centre, node) whose full sets are alike, or nearly so, with ``linked`` for the first."""
     percent = round(similarity * 100)
     own = sets.select("node", F.col("shingles").alias("a"))
     other = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("b"))
@@ -133,9 +136,9 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return (
         pairs.join(own, "node")
         .join(other, "centre")
-        .where(F.least(F.size("a"), F.size("b")) * 100 >= F.greatest(F.size("a"), F.size("b")) * percent)
-        .where(both * 100 >= (size - both) * percent)
-        .select("centre", "node")
+        .select("centre", "node", both.alias("both"), size.alias("size"))
+        .where(F.col("both") >= (F.col("size") - F.col("both")) * NEAR * similarity)
+        .select("centre", "node", (F.col("both") * 100 >= (F.col("size") - F.col("both")) * percent).alias("linked"))
     )
 
 
@@ -153,6 +156,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     spark = docs.sparkSession
     shared_dir(spark)
     docs = only(docs, "doc_id", "text")
+    bands = BINS // band_rows(similarity)
     sketched = docs.mapInArrow(
         _sketch(width, similarity), "doc_id long, n_shingles long, set_id binary, buckets array<long>"
     ).checkpoint()
@@ -168,32 +172,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
         .mapInArrow(_sets(width), "node long, shingles array<long>")
         .checkpoint()
     )
-    links = _linked(stars, sets, similarity).checkpoint()
+    compared = _compared(stars, sets, similarity).checkpoint()
+    links = compared.where("linked").select("centre", "node")
     labels = _labels(links)
-    # Buckets of two are settled. In others a hash of its id names the round in which a member is a centre.
-    members = members.where("n > 2")
-    place = F.shiftrightunsigned(F.xxhash64("node"), 1) / F.lit(2.0**63)
-    turn = F.ceil(F.log(float(GROWTH), F.greatest(F.lit(1.0), place * F.col("n"))))
-    k = 0
-    while True:
-        now = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        mixed = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        members = now.join(mixed, "bucket", "left_semi").drop("label").checkpoint()
-        if members.where(turn >= k).isEmpty():
-            break
-        now = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        centres = now.where(turn == k).select("bucket", F.col("node").alias("from"), F.col("label").alias("from_label"))
-        pairs = (
-            now.join(centres, "bucket")
-            .where("label <> from_label")
-            .select(F.least("node", "from").alias("centre"), F.greatest("node", "from").alias("node"))
-            .distinct()
-        )
-        more = _linked(pairs, sets, similarity).checkpoint()
-        if not more.isEmpty():
-            links = links.union(more)
-            labels = _labels(links)
-        k += 1
+    # Documents that nearly equal a centre meet it, or its like, in most of their buckets, so that a link between two
+    # of them can escape. A second band parts their buckets, and each part gets a centre.
+    close = compared.where("not linked").select(F.explode(F.array("centre", "node")).alias("node")).distinct()
+    now = members.where("n > 2").join(close, "node", "left_semi").join(labels, "node", "left")
+    now = now.select("node", "bucket", F.coalesce("label", "node").alias("label"))
+    now = now.join(nodes.select(F.col("doc_id").alias("node"), "buckets"), "node")
+    at = F.array_position("buckets", F.col("bucket")).cast("int") - 1
+    second = F.array(*[F.get("buckets", (at + k) % bands) for k in range(1, SECOND_BANDS + 1)])
+    parts = now.select("node", "label", "bucket", F.explode(second).alias("second"))
+    parts = parts.select("node", "label", F.xxhash64("bucket", "second").alias("part"))
+    centres = parts.groupBy("part").agg(F.min_by(F.struct("node", "label"), F.xxhash64("part", "node")).alias("c"))
+    pairs = (
+        parts.join(centres, "part")
+        .where("label <> c.label")
+        .select(F.least("node", "c.node").alias("centre"), F.greatest("node", "c.node").alias("node"))
+        .distinct()
+    )
+    more = _compared(pairs, sets, similarity).where("linked").select("centre", "node").checkpoint()
+    if not more.isEmpty():
+        labels = _labels(links.union(more))
     labelled = classes.join(labels, "node", "left").select("set_id", F.coalesce("label", "node").alias("component_id"))
     return (
         sketched.select("doc_id", "n_shingles", "set_id")
