@@ -15,13 +15,14 @@ of the finished files, in order, is written beside them.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
-from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,10 @@ from grantlake.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
+#: How byte-level tokenizers cut a text before they encode it.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Words encoded in one text.
+JOINED = 200
 BLOCK_IDS = 1 << 20
 #: Parts of texts whose ids a task remembers; the memory starts anew beyond it.
 REMEMBERED = 500_000
@@ -154,60 +159,66 @@ class Reader:
 class Encoder(dict):
     """Part of a text -> its number in ``first``, where its ids start in ``ids``.
 
-    A part is a word with the one space before it, or a run of white space.
-    The byte-level pattern never joins two parts, so distinct parts are
-    encoded once, all new ones of a step in one call.
+    A byte-level tokenizer cuts texts by ``PATTERN``, always before a single
+    space, and encodes what lies between by itself. So texts are split at
+    single spaces, and each distinct part is encoded once.
     """
 
-    parts = staticmethod(re.compile(r" ?[^{0}]+|[{0}]+(?![^{0}])|[{0}]+".format(r"\t-\r \x85\xa0  -     　")).findall)
-
     def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the cores already
+        import regex
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(tokenizer)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.parts = regex.compile(PATTERN).findall
+        self.wide_space = re.compile(r" (?:\s|\Z|(?<=\s ))").search
         vocabulary = self.library.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens[[i for t, i in vocabulary.items() if t.startswith("Ġ")]] = True
+        self.opens[[i for t, i in vocabulary.items() if t.startswith("Ġ")]] = True  # how the vocabulary writes a space
         self.forget()
 
     def forget(self) -> None:
-        """Start anew, with the end of a document as the only part (number 0)."""
+        """Start anew, with the end of a document as the only part."""
         self.clear()
+        self[""] = 0
         self.ids, self.first = array("I", [END_ID]), array("q", [0, 1])
 
+    def cut(self, text: str) -> list[str]:
+        """The parts of ``text``: a word stands for itself with a space in front, anything else has a zero
+        character in front, and an empty part is the document's end."""
+        if any(s in text for s in self.special):  # the library cuts at these first, so the whole text is one part
+            return [f"\0{text}", ""]
+        if self.wide_space(text) is None and "\0" not in text:
+            return f"\0{text} ".split(" ") if text else [""]
+        return [*(p[1:] if p[0] == " " and p[1:2].strip().strip("\0") else f"\0{p}" for p in self.parts(text)), ""]
+
     def _learn(self, parts: list[str]) -> None:
-        encode = lambda text: self.library.encode(text, add_special_tokens=False).ids
-        words = [p for p in parts if p[0] == " " and len(p) > 1 and p[1] != " "]
-        ids = np.array(encode("".join(words)), np.uint32)
-        starts = np.flatnonzero(self.opens[ids]) if words else []
-        if len(starts) != len(words):  # white space of another kind inside
-            words, starts, ids = [], [], np.zeros(0, np.uint32)
-        base, known = len(self.ids), len(self.first) - 1
+        """Encode new parts, words many to a call."""
+        words = [p for p in parts if p[0] != "\0"]
+        texts = [" " + " ".join(words[i : i + JOINED]) for i in range(0, len(words), JOINED)]
+        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable([e.ids for e in found]), np.uint32)
+        starts = np.flatnonzero(self.opens[ids])
+        number, end = len(self.first) - 1, len(self.ids)
+        self.update(zip(words, range(number, number + len(starts)), strict=True))
         self.ids.frombytes(ids.tobytes())
-        self.first.extend((base + np.append(starts[1:], len(ids)).astype(np.int64)).tolist() if len(words) else [])
-        self.update(zip(words, range(known, known + len(words)), strict=True))
+        self.first.frombytes((end + np.append(starts, len(ids))[1:]).astype(np.int64).tobytes() if words else b"")
         for part in parts:
-            if part not in self:
+            if part[0] == "\0":
                 self[part] = len(self.first) - 1
-                self.ids.extend(encode(part))
+                self.ids.extend(self.library.encode(part[1:], add_special_tokens=False).ids)
                 self.first.append(len(self.ids))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, an end id behind each, and where each text starts."""
         if len(self.first) > REMEMBERED:
             self.forget()
-        parts = [self.parts(t) for t in texts]
-        for i, text in enumerate(texts):
-            if any(s in text for s in self.special):  # the library cuts at these first
-                parts[i] = [f"\0{text}"]
-                self.setdefault(parts[i][0], len(self.first) - 1)
-                self.ids.extend(self.library.encode(text, add_special_tokens=False).ids)
-                self.first.append(len(self.ids))
-        self._learn(list(dict.fromkeys(p for p in chain.from_iterable(parts) if p not in self)))
-        number = np.fromiter(chain.from_iterable((*map(self.__getitem__, p), 0) for p in parts), np.int64)
+        parts = [self.cut(t) for t in texts]
+        self._learn(list(set().union(*parts).difference(self)))
+        number = np.fromiter(map(self.__getitem__, chain.from_iterable(parts)), np.int64)
         ids, place = gather(np.array(self.ids, np.uint32), np.array(self.first), number)
-        return ids, place[np.cumsum([0, *(len(p) + 1 for p in parts)])]
+        return ids, place[np.cumsum([0, *map(len, parts)])]
 
 
 def write_ids(docs: DataFrame, folder: str, tokenizer: bytes) -> DataFrame:
