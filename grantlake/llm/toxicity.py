@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from grantlake.llm.batches import LETTERS, Words, hash_words, held_out, mix, only, steps, utf8_bytes
 from grantlake.sources.tables import read_table
 
-SAMPLE = 3000
+SAMPLE = 1500
 LONGEST = 20_000
 WINDOW = 32
 STRIDE = 16
@@ -112,8 +112,9 @@ def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = np.append(0, np.cumsum(count))
     text = np.repeat(np.arange(len(size)), count)
     begin = first[text] + (np.arange(starts[-1]) - starts[text]) * STRIDE
-    places = begin[:, None] + np.arange(WINDOW)
-    return np.where(places < first[text + 1][:, None], places, -1), starts
+    places = (begin[:, None] + np.arange(WINDOW)).astype(np.int32)
+    places[places >= first[text + 1][:, None]] = -1
+    return places, starts
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -201,27 +202,35 @@ def score_windows(weights: dict[str, np.ndarray], by_word: np.ndarray, order: np
     return np.concatenate(found)
 
 
-def evidence_of(texts: list[Text], toxic: np.ndarray) -> np.ndarray:
-    """Log odds of each slot between toxic and clean texts, by how many of them hold it."""
-    seen = np.zeros((2, SLOTS))
-    for text, label in zip(texts, toxic, strict=True):
-        seen[int(label)][np.unique(text.slots)] += 1
-    share = np.array([[np.mean(toxic == 0)], [np.mean(toxic == 1)]])
+def evidence_from(seen: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Log odds of each slot between toxic and clean texts.
+
+    ``seen`` (2, slots) is how many clean and toxic texts hold a slot,
+    ``texts`` how many of either there are.
+    """
+    share = np.maximum(texts / max(1, texts.sum()), 1e-9)[:, None]
     # As if every slot had been in two more texts, labelled like all.
-    odds = np.log((seen + 2 * share) / np.maximum(share, 1e-9))
+    odds = np.log((seen + 2 * share) / share)
     return (odds[1] - odds[0]).astype(np.float32)
 
 
 def train(texts: list[str], toxic: np.ndarray, prior: float, rounds: int = 12, seed: int = 0) -> Model:
     """A model from labelled texts; ``prior`` is the share of toxic ones where it will be used."""
-    read = [read_words(pa.array([t])) for t in texts]
-    half = np.arange(len(read)) % 2
-    other = [evidence_of([r for r, h in zip(read, half, strict=True) if h != k], toxic[half != k]) for k in (0, 1)]
-    by_word = [word_features(r, other[k]) for r, k in zip(read, half, strict=True)]
+    half = np.arange(len(texts)) % 2
+    seen, count = np.zeros((2, 2, SLOTS), np.int32), np.zeros((2, 2), np.int64)
+    for text, k, label in zip(texts, half, toxic, strict=True):
+        seen[k, label][np.unique(read_words(pa.array([text])).slots)] += 1
+        count[k, label] += 1
+    other = [evidence_from(seen[1 - k], count[1 - k]) for k in (0, 1)]
+    by_word, orders = [], []
+    for text, k in zip(texts, half, strict=True):
+        read = read_words(pa.array([text]))
+        by_word.append(word_features(read, other[k]))
+        orders.append(read.order.astype(np.int32))
     # All texts in a row, so that one call scores all windows.
     words = np.cumsum([0, *map(len, by_word)])
-    order = np.concatenate([r.order + w for r, w in zip(read, words[:-1], strict=True)])
-    first = np.cumsum([0, *(len(r.order) for r in read)])
+    order = np.concatenate([o + w for o, w in zip(orders, words[:-1], strict=True)])
+    first = np.cumsum([0, *map(len, orders)])
     places, starts = windows(first)
     features = np.concatenate([*by_word, np.zeros((1, FEATURES), np.float32)])
     has = np.flatnonzero(np.diff(starts))
@@ -250,14 +259,14 @@ def train(texts: list[str], toxic: np.ndarray, prior: float, rounds: int = 12, s
                 weights[k] = (weights[k] - rate * mean[k] / (np.sqrt(square[k]) + 1e-8)).astype(np.float32)
         score = score_windows(weights, features[:-1], order, places)
     top = np.array([score[starts[i] : starts[i + 1]].max() for i in has])
-    seen = text_features(top, np.diff(starts)[has])
+    given = text_features(top, np.diff(starts)[has])
     weight = np.where(toxic[has] == 1, prior / max(np.mean(toxic), 1e-9), (1 - prior) / max(1 - np.mean(toxic), 1e-9))
-    scale = np.zeros(seen.shape[1])
+    scale = np.zeros(given.shape[1])
     for _ in range(50):  # Newton's method, slightly regularised
-        p = _sigmoid(seen @ scale)
-        slope = seen.T @ (weight * (p - toxic[has])) + 0.1 * scale
-        scale -= np.linalg.solve((seen * (weight * p * (1 - p))[:, None]).T @ seen + 0.1 * np.eye(len(scale)), slope)
-    return Model(evidence_of(read, toxic), weights, scale)
+        p = _sigmoid(given @ scale)
+        slope = given.T @ (weight * (p - toxic[has])) + 0.1 * scale
+        scale -= np.linalg.solve((given * (weight * p * (1 - p))[:, None]).T @ given + 0.1 * np.eye(len(scale)), slope)
+    return Model(evidence_from(seen.sum(axis=0), count.sum(axis=0)), weights, scale)
 
 
 def text_features(top: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
