@@ -9,6 +9,7 @@ whole step at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -110,6 +111,12 @@ def hash_words(texts: pa.Array, in_word: np.ndarray = NOT_SPACE, fold_case: bool
     return Words(mix((total[end] - total[start]) * back[start]), start, end, np.searchsorted(start, offsets))
 
 
+def numbered(texts_parts: list[list[str]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct parts of some texts, the place in them of every part in a row, and where each text's parts start."""
+    found = pa.array(list(chain.from_iterable(texts_parts)), pa.large_string()).dictionary_encode()
+    return found.dictionary.to_pylist(), found.indices.to_numpy(), np.cumsum([0, *map(len, texts_parts)])
+
+
 def gather(flat: np.ndarray, first: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Entries ``number`` of a table of lists, in a row, and where each starts.
 

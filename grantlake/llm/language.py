@@ -89,9 +89,10 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     come to the driver.
     """
     rows = labelled.where("lang is not null and text is not null")
-    share = rows.groupBy("lang").agg((F.lit(2.0 * sample) / F.count("*")).alias("share"))
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # a row for each language
+    share = F.coalesce(*[F.when(F.col("lang") == lang, 2.0 * sample / n) for lang, n in counts.items()], F.lit(0.0))
     place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / F.lit(2.0**63)
-    picked = rows.join(F.broadcast(share), "lang").where(place < F.col("share"))  # about twice the sample of each language
+    picked = rows.where(place < share)  # about twice the sample of each language
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = picked.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample)
 
@@ -143,7 +144,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             like = np.column_stack([like, np.full(len(texts), -1.0)])
             best = np.where(has_letter, np.argmax(like, axis=1), len(names) - 1)
             score = np.clip(like[np.arange(len(texts)), best], 0.0, 1.0).astype(np.float64)
-            found = [pa.array(names[best], pa.string()), pa.array(score), pa.array(score >= limits[best] * short)]
+            found = [pa.array(names[best], pa.string()), pa.array(score), pa.array(has_letter & (score >= limits[best] * short))]
             yield pa.RecordBatch.from_arrays([*(step.column(i) for i in own), *found], schema.names)
 
     return docs.mapInArrow(run, schema)

@@ -30,7 +30,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlake.llm.batches import gather, only, steps
+from grantlake.llm.batches import gather, numbered, only, steps
 from grantlake.llm.pieces import SPACE, Pieces, tokenizer_file
 from grantlake.sources.tables import read_table
 
@@ -131,8 +131,8 @@ class Lattice(dict):
         if len(self.score) > REMEMBERED:
             self.forget()
         segments = [self.pieces.segments(" " + t) if t else [] for t in texts]
-        number = np.fromiter(map(self.__getitem__, chain.from_iterable(segments)), np.int64)
-        starts = np.cumsum([0, *map(len, segments)])
+        distinct, place, starts = numbered(segments)
+        number = np.fromiter(map(self.__getitem__, distinct), np.int64)[place]
         first, loss = np.array(self.first), np.array(self.loss)
         ids, place = gather(np.array(self.ids), first, number)
         total = np.append(0.0, np.cumsum(np.array(self.score)[number]))

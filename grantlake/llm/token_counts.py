@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlake.llm.batches import only, steps
+from grantlake.llm.batches import numbered, only, steps
 from grantlake.llm.pieces import SPACE, Pieces, tokenizer_file
 from grantlake.sources.tables import read_table
 
@@ -105,13 +105,14 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int = LIMIT) -> DataFrame
         prefixes = Prefixes(model)
         segments = prefixes.pieces.segments
         for step in steps(batches):
-            rows = []
-            for text in step.column("text").to_pylist():
-                text = text or ""
-                n_bytes, text = len(text.encode()), text.replace(SPACE, " ")  # as the library reads it
-                total = sum([prefixes[s][-1] for s in segments(" " + text)]) if text else 0
-                within = len(text) if total <= limit else cut_to(text_counts(prefixes, text), limit)
-                rows.append((n_bytes, total, total > limit, within))
+            texts = [t or "" for t in step.column("text").to_pylist()]
+            n_bytes = [len(t.encode()) for t in texts]
+            texts = [t.replace(SPACE, " ") for t in texts]  # as the library reads it
+            distinct, place, starts = numbered([segments(" " + t) if t else [] for t in texts])
+            counts = np.fromiter((prefixes[s][-1] for s in distinct), np.int64)[place]
+            totals = np.diff(np.append(0, np.cumsum(counts))[starts]).tolist()
+            within = [len(t) if n <= limit else cut_to(text_counts(prefixes, t), limit) for t, n in zip(texts, totals, strict=True)]
+            rows = zip(n_bytes, totals, [n > limit for n in totals], within, strict=True)
             columns = [pa.array(c) for c in zip(*rows, strict=True)]
             yield pa.RecordBatch.from_arrays([step.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_tokens", "over_limit", "n_chars_within"])
 
