@@ -21,13 +21,6 @@ from pyspark.sql import functions as F
 
 from grantlake.sources.storage import shared_dir
 
-CHECKPOINT_EVERY = 1
-MAX_ROUNDS = 200
-
-
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    return df.checkpoint(eager=True) if round_no % CHECKPOINT_EVERY == 0 else df
-
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
     """Label both sides of ``edges`` (columns ``left``, ``right``, no nulls)
@@ -40,7 +33,8 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
     e = e.checkpoint(eager=True)
     labels = e.select(F.col("l").alias("node"), F.col("l").alias("label")).distinct()
-    for round_no in range(1, MAX_ROUNDS + 1):
+    seen = None
+    while True:
         right_labels = (
             e.join(labels, e["l"] == labels["node"]).groupBy("r").agg(F.min("label").alias("label"))
         )
@@ -52,12 +46,13 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
             F.col("a.node").alias("node"),
             F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
         )
-        hop = _cut(hop, round_no)
-        changed = hop.join(labels, "node").where(hop["label"] != labels["label"]).limit(1).count()
-        labels = hop
-        if changed == 0:
+        labels = hop.checkpoint(eager=True)
+        # Labels only fall, so the rounds end; equal hash sums mean that none fell.
+        mark = F.xxhash64("node", "label")
+        state = labels.agg(F.bit_xor(mark), F.sum(F.pmod(mark, F.lit(1 << 31)))).first()
+        if state == seen:
             break
-    labels = labels.checkpoint(eager=True)
+        seen = state
     right_labels = e.join(labels, e["l"] == labels["node"]).groupBy(F.col("r").alias("node")).agg(
         F.min("label").alias("label")
     )
