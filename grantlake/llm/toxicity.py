@@ -216,7 +216,9 @@ def evidence_from(seen: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 def train(texts: list[str], toxic: np.ndarray, prior: float, rounds: int = 12, seed: int = 0) -> Model:
     """A model from labelled texts; ``prior`` is the share of toxic ones where it will be used."""
-    half = np.arange(len(texts)) % 2
+    half = np.zeros(len(texts), np.int64)
+    for label in (0, 1):  # each half has its share of either label
+        half[toxic == label] = np.arange(np.sum(toxic == label)) % 2
     seen, count = np.zeros((2, 2, SLOTS), np.int32), np.zeros((2, 2), np.int64)
     for text, k, label in zip(texts, half, toxic, strict=True):
         seen[k, label][np.unique(read_words(pa.array([text])).slots)] += 1
