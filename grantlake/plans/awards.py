@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.columns import bucket, parse_date, years_between
 from grantlake.sources.award_xml import award_columns, parse_documents
-from grantlake.sources.landing import keep_first, landed_members, read_award_documents, read_awards, spread_members
+from grantlake.sources.landing import landed_documents, read_award_documents, read_awards, spread_members
 from grantlake.sources.storage import job_dir
 from grantlake.sources.tables import read_table
 
@@ -169,76 +169,57 @@ def duplicate_award_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_rows(read_table(spark, data_dir, "award_docs"))
 
 
-# Columns of the stored member table the current award table derives from.
-STORE_COLUMNS = [
-    "member_path", "archive", "landed_at", "Year", "status", "AwardID", "AwardAmount", "MaxAmdLetterDate",
-    "AwardTitle", "Institution_OrgUEINum",
-]
-
-# Fields the stored table parses from each document.
+# Fields the stored table keeps of an award's winning document.
 STORE_FIELDS = ["AwardAmount", "MaxAmdLetterDate", "AwardTitle", "Institution_OrgUEINum"]
+# The store is divided by a hash of the award id; a merge rewrites only the parts it touches.
+STORE_PARTS = 64
 
-# A total order on landings of one member path: latest landing, then a
-# well-formed document, then the remaining columns, so the pick never
-# depends on the order in which rows arrive.
-def _landing_order() -> list[Column]:
-    return [
-        F.col("landed_at").desc(), F.col("status").desc(), F.col("AwardID").asc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in ("archive", "Year", *STORE_FIELDS)],
-    ]
 
+def _merged(rows: DataFrame) -> DataFrame:
+    paths = F.array_sort(F.array_distinct(F.flatten(F.collect_set("paths"))))
+    return rows.groupBy("AwardID").agg(F.max("winner").alias("winner"), paths.alias("paths"))
 
-def merge_awards(stored: DataFrame | None, members: DataFrame) -> DataFrame:
-    """Merge landed members (``landed_members`` rows) into a stored member
-    table: one row per member path, its latest landing. The pick is a
-    maximum under a total order, so merging archives in any order, or the
-    same archive twice, gives the same table; a later broken landing of a
-    path replaces, and so withdraws, its earlier document. One window by
-    member path, which has no heavy hitters."""
-    incoming = members.select(*STORE_COLUMNS)
-    rows = incoming if stored is None else stored.select(*STORE_COLUMNS).unionByName(incoming)
-    return keep_first(rows, ["member_path"], _landing_order())
 
+def merge_awards(documents: DataFrame) -> DataFrame:
+    """One row per award id of ``documents`` (``landed_documents`` rows):
+    ``winner`` (the document of the greatest archive year, then latest
+    landing) and ``paths`` (the distinct member paths seen for it). Both are
+    order-free, so merging archives in any order, or the same one twice,
+    gives the same table."""
+    winner = F.struct("Year", "landed_at", "source_path", *STORE_FIELDS)
+    return _merged(documents.select("AwardID", winner.alias("winner"), F.array("source_path").alias("paths")))
 
-def _read_store(spark: SparkSession, store_dir: str) -> tuple[DataFrame | None, int]:
-    try:
-        stored = spark.read.parquet(store_dir)
-    except AnalysisException:
-        return None, 0
-    current = stored.agg(F.max("v")).first()[0] or 0
-    return stored.where(F.col("v") == current).drop("v"), current
 
+def _with_part(awards: DataFrame) -> DataFrame:
+    return awards.withColumn("part", F.pmod(F.xxhash64("AwardID"), F.lit(STORE_PARTS)).cast("int"))
 
-def merge_into_store(spark: SparkSession, store_dir: str, members: DataFrame) -> DataFrame:
-    """Merge landed ``members`` into the member table stored under
-    ``store_dir`` and return the new stored table.
 
-    The store is a Parquet table partitioned by version ``v``; a merge reads
-    the greatest version and appends the next one. Files of a version only
-    appear when its write commits, so a merge that stops half-way leaves the
-    previous version current and can simply be run again.
+def merge_into_store(spark: SparkSession, store_dir: str, documents: DataFrame) -> DataFrame:
+    """Merge ``documents`` into the award table stored under ``store_dir`` and return it.
+
+    Only the parts that hold a merged award are read and written again. A
+    merge that stops half-way is completed by running it again.
     """
-    stored, current = _read_store(spark, store_dir)
-    merged = merge_awards(stored, members).withColumn("v", F.lit(current + 1))
-    merged.write.mode("append").partitionBy("v").parquet(store_dir)
-    return _read_store(spark, store_dir)[0]
+    try:
+        stored = spark.read.parquet(store_dir)
+    except AnalysisException:
+        stored = None
+    new = _with_part(merge_awards(documents))
+    if stored is not None:
+        new = new.checkpoint()
+        touched = [r["part"] for r in new.select("part").distinct().collect()]  # at most STORE_PARTS rows
+        # The parts to be replaced are read before they are written.
+        new = _with_part(_merged(stored.where(F.col("part").isin(touched)).unionByName(new))).checkpoint()
+    new.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(store_dir)
+    return spark.read.parquet(store_dir)
 
 
 def current_table(store: DataFrame) -> DataFrame:
-    """The current award table of a stored member table: per exact AwardID
-    the well-formed document of the greatest archive year, then latest
-    landing, with ``versions``, the member paths holding that AwardID."""
-    docs = store.where((F.col("status") == "ok") & F.col("Year").isNotNull())
-    by_award = Window.partitionBy("AwardID")
-    ranked = docs.withColumn("versions", F.count("*").over(by_award)).withColumn(
-        "_rn",
-        F.row_number().over(
-            by_award.orderBy(F.col("Year").desc(), F.col("landed_at").desc(), F.col("member_path").desc())
-        ),
-    )
-    return ranked.where(F.col("_rn") == 1).select(
-        "AwardID", "Year", F.col("member_path").alias("source_path"), "AwardAmount", "MaxAmdLetterDate",
-        "AwardTitle", "Institution_OrgUEINum", F.col("versions").cast("bigint").alias("versions"),
+    """The stored award table as columns, with ``versions``, the number of member paths that held the award."""
+    return store.select(
+        "AwardID", "winner.Year", "winner.source_path", "winner.AwardAmount", "winner.MaxAmdLetterDate", "winner.AwardTitle",
+        "winner.Institution_OrgUEINum",
+        F.size("paths").cast("bigint").alias("versions"),
     )
 
 
@@ -246,5 +227,5 @@ def awards_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every landed award document into a fresh stored award table
     and return it: one row per award id, the latest amendment winning."""
     store = job_dir(spark, "award-store")
-    members = landed_members(read_table(spark, data_dir, "award_docs"), STORE_FIELDS)
-    return current_table(merge_into_store(spark, store, members))
+    documents = landed_documents(read_table(spark, data_dir, "award_docs"), STORE_FIELDS)
+    return current_table(merge_into_store(spark, store, documents))

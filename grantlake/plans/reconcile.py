@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from grantlake.functions.columns import parse_date
 from grantlake.plans.awards import SLOT_FIELDS
 from grantlake.plans.ingest import AWARD_TABLE_COLUMNS
-from grantlake.sources.landing import keep_first, read_award_documents, read_awards
+from grantlake.sources.landing import keep_first, landed_documents, read_awards
 from grantlake.sources.tables import API_FIELDS, read_table
 
 # Compared fields: (name, feed column, archive award column or expression).
@@ -214,7 +214,7 @@ def common_award_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     api = read_table(spark, data_dir, "api_awards").groupBy(F.col("id").alias("AwardID")).agg(
         F.count("*").alias("api_rows")
     )
-    docs = read_award_documents(spark, data_dir).groupBy("AwardID").agg(F.count("*").alias("xml_docs"))
+    docs = landed_documents(read_table(spark, data_dir, "award_docs"), ["AwardID"]).groupBy("AwardID").agg(F.count("*").alias("xml_docs"))
     return api.join(docs, "AwardID").select("AwardID", "api_rows", "xml_docs")
 
 

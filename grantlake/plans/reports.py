@@ -69,8 +69,8 @@ def region_report(awards: DataFrame, cities: list[str], schools: list[str]) -> D
         F.col("lead_grants").desc_nulls_last(),
         F.col("_lead_last").asc_nulls_last(),
         parse_date("AwardEffectiveDate").asc_nulls_last(),
-        "AwardID",
         "Investigator_Number",
+        "AwardID",
     ).select(
         "AwardID", "Institution_Name", "Institution_City", "AwardEffectiveDate", "lead_grants",
         F.col("Investigator_Number").cast("int").alias("Investigator_Number"),

@@ -59,7 +59,9 @@ def write_tables(
         target = os.path.join(out_dir, name)
         writer = df.write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file)
         if fmt == "csv":
-            writer = writer.option("header", "true").option("escape", '"')
+            writer = writer.options(
+                header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+            )
         writer.format(fmt).save(target)
         paths[name] = target
     return paths

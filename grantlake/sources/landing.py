@@ -7,8 +7,10 @@ Three levels, each a DataFrame:
   projected fields rather than the raw XML text) and given a ``status``.
 * ``award_documents``: the well-formed members of integer-year archives;
   several documents may share an ``AwardID`` (amendments).
-* ``current_awards``: one row per exact ``AwardID`` text, the document from
-  the greatest archive year, then the latest landing.
+* ``current_awards``: one row per exact ``AwardID`` text, out of every
+  well-formed landing the one from the greatest archive year, then the
+  latest landing. A later broken landing of a member doesn't take an award
+  away, and two awards that once shared a member path both count.
 
 Both selections are a ``row_number`` window, which lets Catalyst prune every
 column a report does not use below the exchange; the window keys are member
@@ -72,10 +74,18 @@ def award_documents(docs: DataFrame, min_year: int | None = None, fields=None) -
     return out.withColumnRenamed("member_path", "source_path")
 
 
+def landed_documents(docs: DataFrame, fields=None) -> DataFrame:
+    """Every landed row that is a well-formed award document of an
+    integer-year archive, re-landings included."""
+    parsed = parse_documents(spread_members(docs).withColumn("Year", archive_year("archive")), fields=fields)
+    flat = award_columns(parsed, fields)
+    return flat.where((F.col("status") == "ok") & F.col("Year").isNotNull()).withColumnRenamed("member_path", "source_path")
+
+
 def current_awards(docs: DataFrame, fields=None) -> DataFrame:
     """One row per exact AwardID text: greatest archive year, then latest landing."""
     return keep_first(
-        award_documents(docs, fields=fields),
+        landed_documents(docs, fields),
         ["AwardID"],
         [F.col("Year").desc(), F.col("landed_at").desc(), F.col("source_path").desc()],
     )

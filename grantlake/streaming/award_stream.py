@@ -1,27 +1,24 @@
 """Continuous ingest of landing archive members.
 
 ``run_award_stream`` reads members as a file stream with a declared schema,
-parses each micro-batch in place and writes it to a landing log, one
-folder per batch id written with overwrite: Structured Streaming replays a
-batch id with the same data after a failure, so a restart rewrites the
-same folder and never duplicates rows. Malformed members go to a
-quarantine log the same way. The current award table is the landing log
-with the latest landing per member path (``stream_award_table``), which is
-exactly the batch ingest's award table.
-
-``run_institution_totals`` keeps two levels of state in Spark's state
-store (``applyInPandasWithState``): the latest landing of each member
-path, and the live versions of each award id. When a later archive year or
-a later landing replaces an award's winning version, or a broken
-re-landing withdraws it, a retraction of the old version and the new
-version are emitted, so summing the emitted deltas per institution gives
-running totals in which nothing is counted twice. State and offsets live in the checkpoint folder, so a restarted
-query resumes where it stopped.
+parses each micro-batch in place and appends it to the award table by year,
+and what is malformed to a quarantine table. Structured Streaming replays a
+batch id with the same data after a failure; each batch overwrites its own
+partitions only, so a restart never duplicates rows. ``stream_award_table``
+reads the latest landing of each member path, exactly the batch ingest's
+award table.
+
+``run_institution_totals`` keeps the winning document of each award id in
+Spark's state store (``applyInPandasWithState``). When a later archive year
+or a later landing wins, the old version's share is taken back and the new
+one's added, so summing the emitted deltas per institution gives running
+totals in which nothing is counted twice, in whatever order documents come.
+State and offsets live in the checkpoint folder, so a restarted query resumes
+where it stopped.
 """
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 from decimal import Decimal
@@ -42,6 +39,10 @@ STREAM_COLUMNS = [
     "member_path", "archive", "landed_at", "Year", "status", "AwardID", "AwardTitle", "AwardAmount",
     "Institution_Name", "Institution_OrgUEINum",
 ]
+LANDING_SCHEMA = (
+    "member_path string, archive string, landed_at timestamp, status string, AwardID string, AwardTitle string, "
+    "AwardAmount string, Institution_Name string, Institution_OrgUEINum string, Year int, batch long"
+)
 
 
 def member_stream(
@@ -57,26 +58,32 @@ def member_stream(
 
 def parsed_members(members: DataFrame) -> DataFrame:
     """Each landed member parsed, with its archive year and status."""
-    parsed = award_columns(parse_documents(members.withColumn("Year", archive_year("archive"))))
+    fields = STREAM_COLUMNS[5:]
+    parsed = award_columns(parse_documents(members.withColumn("Year", archive_year("archive")), fields=fields), fields)
     return parsed.select(*STREAM_COLUMNS)
 
 
-def _write_batch(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(out_dir, f"batch={batch_id}")
-        batch.write.mode("overwrite").parquet(target)
-
-    return write
+def _append(batch: DataFrame, batch_id: int, table: str, *by: str) -> None:
+    """Append one batch to ``table``; writing it again replaces it."""
+    rows = batch.withColumn("batch", F.lit(batch_id))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by, "batch").parquet(table)
 
 
 def run_award_stream(
     spark: SparkSession, folder: str, out_dir: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> None:
-    """Ingest every member file available in ``folder`` into the landing log
-    below ``out_dir`` (checkpoint in ``out_dir/_checkpoint``) and stop."""
+    """Ingest every member file available in ``folder`` into the tables
+    ``awards`` (by year) and ``quarantine`` below ``out_dir`` (checkpoint in
+    ``out_dir/_checkpoint``) and stop."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        good = F.col("status") == "ok"
+        _append(batch.where(good), batch_id, os.path.join(out_dir, "awards"), "Year")
+        _append(batch.where(~good), batch_id, os.path.join(out_dir, "quarantine"))
+
     stream = parsed_members(member_stream(spark, folder, pattern, max_files_per_trigger))
     query = (
-        stream.writeStream.foreachBatch(_write_batch(os.path.join(out_dir, "landings")))
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -84,11 +91,16 @@ def run_award_stream(
     query.awaitTermination()
 
 
+def _latest_landings(spark: SparkSession, out_dir: str) -> DataFrame:
+    read = lambda name: spark.read.schema(LANDING_SCHEMA).parquet(os.path.join(out_dir, name)).drop("batch")
+    landings = read("awards").unionByName(read("quarantine"))
+    return keep_first(landings, ["member_path"], [F.col("landed_at").desc(), F.col("status").desc()])
+
+
 def stream_award_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The award table of a landing log: latest landing per member path,
+    """The streamed award table: latest landing per member path,
     well-formed documents of integer-year archives only."""
-    landings = spark.read.parquet(os.path.join(out_dir, "landings")).drop("batch")
-    latest = keep_first(landings, ["member_path"], [F.col("landed_at").desc(), F.col("status").desc()])
+    latest = _latest_landings(spark, out_dir)
     return latest.where((F.col("status") == "ok") & F.col("Year").isNotNull()).select(
         F.col("member_path").alias("source_path"), "Year", "AwardID", "AwardTitle", "AwardAmount",
         "Institution_Name", "Institution_OrgUEINum",
@@ -97,9 +109,7 @@ def stream_award_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Members whose latest landing is not a well-formed award document."""
-    landings = spark.read.parquet(os.path.join(out_dir, "landings")).drop("batch")
-    latest = keep_first(landings, ["member_path"], [F.col("landed_at").desc(), F.col("status").desc()])
-    return latest.where((F.col("status") != "ok") & F.col("Year").isNotNull()).select(
+    return _latest_landings(spark, out_dir).where((F.col("status") != "ok") & F.col("Year").isNotNull()).select(
         F.col("member_path").alias("FilePath"), "archive", F.col("Year").alias("year")
     )
 
@@ -112,137 +122,53 @@ def award_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_award_table(spark, out)
 
 
-MEMBER_STATE_SCHEMA = "landed long, status string, version string"
-VERSION_SCHEMA = "AwardID string, member_path string, landed long, version string, sign int"
-AWARD_STATE_SCHEMA = "members string"
+AWARD_STATE_SCHEMA = "year int, landed long, path string, institution string, cents long, has_amount int"
 DELTA_SCHEMA = "institution_key string, cents long, amounts int, awards int"
 
-# Status order of two landings of one member at the same instant: a
-# well-formed document wins, as in the batch selection.
-_STATUS_RANK = {"ok": 2, "no_award": 1, "malformed": 0}
-
-
-def _member_versions(path: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Stage one, per member path: keep its latest landing; when it changes,
-    retract the previous well-formed version and add the new one."""
-    if state.exists:
-        landed, status, version = state.get
-        cur = (landed, status, version)
-    else:
-        cur = None
-    old = cur
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            landed = int(pd.Timestamp(row.landed_at).value // 1000)
-            rank = (landed, _STATUS_RANK.get(row.status, 0))
-            if cur is not None and rank <= (cur[0], _STATUS_RANK.get(cur[1], 0)):
-                continue
-            version = None
-            if row.status == "ok":
-                version = json.dumps({
-                    "award": row.AwardID,
-                    "year": int(row.Year),
-                    "key": None if pd.isna(row.key) else row.key,
-                    "cents": None if pd.isna(row.cents) else int(row.cents),
-                    "has_amount": int(row.has_amount),
-                })
-            cur = (landed, row.status, version)
-    if cur == old:
-        return
-    state.update(cur)
-    out = {"AwardID": [], "member_path": [], "landed": [], "version": [], "sign": []}
-    for entry, sign in ((old, -1), (cur, 1)):
-        if entry is not None and entry[2] is not None:
-            out["AwardID"].append(json.loads(entry[2])["award"])
-            out["member_path"].append(path[0])
-            out["landed"].append(entry[0])
-            out["version"].append(entry[2])
-            out["sign"].append(sign)
-    if out["AwardID"]:
-        yield pd.DataFrame(out)
-
-
-def _winner(members: dict):
-    best = None
-    for path, (landed, version) in members.items():
-        rank = (version["year"], landed, path)
-        if best is None or rank > best[0]:
-            best = (rank, version)
-    return None if best is None else best[1]
-
 
 def _award_deltas(award: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Stage two, per AwardID: keep the live versions (one per member path);
-    when the winner (greatest year, landing, path) changes, retract the old
-    winner's contribution to its institution and add the new one's."""
-    members = {k: (v[0], v[1]) for k, v in json.loads(state.get[0]).items()} if state.exists else {}
-    before = _winner(members)
+    """Keep an award's winning document (greatest year, then landing, then
+    path); when it changes, take back the old one's share and add the new one's."""
+    before = state.get if state.exists else None
+    best = before
     for pdf in batches:
         for row in pdf.itertuples(index=False):
-            present = members.get(row.member_path)
-            if row.sign > 0:
-                if present is None or row.landed >= present[0]:
-                    members[row.member_path] = (int(row.landed), json.loads(row.version))
-            elif present is not None and present[0] == row.landed:
-                del members[row.member_path]
-    state.update((json.dumps(members, sort_keys=True),))
-    after = _winner(members)
-    if before == after:
+            key = None if pd.isna(row.key) else row.key
+            cents = None if pd.isna(row.cents) else int(row.cents)
+            found = (int(row.Year), int(row.landed), row.member_path, key, cents, int(row.has_amount))
+            if best is None or found[:3] > tuple(best[:3]):
+                best = found
+    if best == before:
         return
-    out = {"institution_key": [], "cents": [], "amounts": [], "awards": []}
-    for version, sign in ((before, -1), (after, 1)):
-        if version is None or version["key"] is None:
-            continue
-        out["institution_key"].append(version["key"])
-        out["cents"].append(sign * (version["cents"] or 0))
-        out["amounts"].append(sign * version["has_amount"])
-        out["awards"].append(sign)
-    if out["institution_key"]:
-        yield pd.DataFrame(out)
+    state.update(best)
+    shares = [
+        (version[3], sign * (version[4] or 0), sign * version[5], sign)
+        for version, sign in ((before, -1), (best, 1))
+        if version is not None and version[3] is not None
+    ]
+    if shares:
+        yield pd.DataFrame(shares, columns=["institution_key", "cents", "amounts", "awards"])
 
 
 def run_institution_totals(
     spark: SparkSession, folder: str, out_dir: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> None:
-    """Stream member files in ``folder`` into institution total deltas below
-    ``out_dir``, in two restartable stages with their own checkpoints.
-
-    Stage one groups landings by member path and writes version changes to
-    a file sink (exactly once through its commit log); stage two streams
-    those changes grouped by AwardID, so a document whose id differs from
-    its file name, or a broken re-landing that withdraws a member, still
-    meets every other version of its award.
-    """
+    """Stream member files in ``folder`` into institution total deltas below ``out_dir``."""
     members = parsed_members(member_stream(spark, folder, pattern, max_files_per_trigger))
-    landings = members.where(F.col("Year").isNotNull()).select(
+    documents = members.where((F.col("status") == "ok") & F.col("Year").isNotNull()).select(
+        "AwardID",
         "member_path",
-        "landed_at",
-        "status",
+        F.unix_micros(F.col("landed_at").cast("timestamp")).alias("landed"),
         "Year",
-        "AwardID",
         institution_key().alias("key"),
         (to_money("AwardAmount") * 100).cast("long").alias("cents"),
         to_money("AwardAmount").isNotNull().cast("int").alias("has_amount"),
     )
-    versions = landings.groupBy("member_path").applyInPandasWithState(
-        _member_versions, VERSION_SCHEMA, MEMBER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    version_dir = os.path.join(out_dir, "versions")
-    (
-        versions.writeStream.format("parquet")
-        .option("path", version_dir)
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint_versions"))
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    changes = spark.readStream.schema(VERSION_SCHEMA).parquet(version_dir)
-    deltas = changes.groupBy("AwardID").applyInPandasWithState(
+    deltas = documents.groupBy("AwardID").applyInPandasWithState(
         _award_deltas, DELTA_SCHEMA, AWARD_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     (
-        deltas.writeStream.foreachBatch(_write_batch(os.path.join(out_dir, "deltas")))
+        deltas.writeStream.foreachBatch(lambda batch, batch_id: _append(batch, batch_id, os.path.join(out_dir, "deltas")))
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
         .outputMode("append")
         .trigger(availableNow=True)

@@ -60,6 +60,19 @@ FIELDS = {
 }
 
 
+def record(row: dict) -> dict:
+    """A landed row, parsed (``ok`` is False when its xml is no award)."""
+    award = parse(row["xml"])
+    rec = {"member_path": row["member_path"], "archive": row["archive"], "landed_at": row["landed_at"],
+           "Year": archive_year(row["archive"]), "ok": award is not None}
+    if award is not None:
+        for name, p in FIELDS.items():
+            rec[name] = _text(award, p)
+        rec["investigators"] = [{f: _text(i, f) for f in INV} for i in award.findall("Investigator")]
+        rec["element_texts"] = [_text(e, "Text") for e in award.findall("ProgramElement")]
+    return rec
+
+
 def members(folder: str) -> dict[str, dict]:
     """Latest landing per member_path, parsed (``award`` is None when bad)."""
     best: dict[str, dict] = {}
@@ -67,27 +80,22 @@ def members(folder: str) -> dict[str, dict]:
         cur = best.get(row["member_path"])
         if cur is None or row["landed_at"] > cur["landed_at"]:
             best[row["member_path"]] = row
-    out = {}
-    for path, row in best.items():
-        award = parse(row["xml"])
-        rec = {"member_path": path, "archive": row["archive"], "landed_at": row["landed_at"],
-               "Year": archive_year(row["archive"]), "ok": award is not None}
-        if award is not None:
-            for name, p in FIELDS.items():
-                rec[name] = _text(award, p)
-            rec["investigators"] = [{f: _text(i, f) for f in INV} for i in award.findall("Investigator")]
-            rec["element_texts"] = [_text(e, "Text") for e in award.findall("ProgramElement")]
-        out[path] = rec
-    return out
+    return {path: record(row) for path, row in best.items()}
 
 
 def documents(folder: str) -> list[dict]:
     return [m for m in members(folder).values() if m["ok"] and m["Year"] is not None]
 
 
+def landed_documents(folder: str) -> list[dict]:
+    """Every row that parses and comes from an integer-year archive."""
+    return [r for row in table(folder, "award_docs") if (r := record(row))["ok"] and r["Year"] is not None]
+
+
 def current(folder: str) -> list[dict]:
+    """Per AwardID the document of the greatest year, then latest landing."""
     best: dict[str, dict] = {}
-    for d in documents(folder):
+    for d in landed_documents(folder):
         cur = best.get(d["AwardID"])
         key = (d["Year"], d["landed_at"], d["member_path"])
         if cur is None or key > (cur["Year"], cur["landed_at"], cur["member_path"]):

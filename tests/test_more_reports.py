@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import brute
 from grantlake.plans import awards, ingest, institutions, people, quality
-from grantlake.sources.landing import landed_members
+from grantlake.sources.landing import landed_documents
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -138,16 +138,18 @@ def test_upsert_is_order_free_and_idempotent(spark, folder, tmp_path):
     names = sorted(r[0] for r in docs.select("archive").distinct().collect())
     groups = [names[i::3] for i in range(3)]
     store_a, store_b = str(tmp_path / "a"), str(tmp_path / "b")
+    part = lambda group: landed_documents(docs.where(F.col("archive").isin(group)), awards.STORE_FIELDS)
     for group in groups:
-        awards.merge_into_store(spark, store_a, landed_members(docs.where(F.col("archive").isin(group))))
-    for group in reversed(groups):
-        awards.merge_into_store(spark, store_b, landed_members(docs.where(F.col("archive").isin(group))))
-    last = awards.merge_into_store(spark, store_b, landed_members(docs.where(F.col("archive").isin(groups[0]))))
-    a = sorted(awards.current_table(spark.read.parquet(store_a).where("v = 3")).collect())
-    b = sorted(awards.current_table(last).collect())
+        awards.merge_into_store(spark, store_a, part(group))
+    for group in [*reversed(groups), groups[0]]:
+        awards.merge_into_store(spark, store_b, part(group))
+    a = sorted(awards.current_table(spark.read.parquet(store_a)).collect())
+    b = sorted(awards.current_table(spark.read.parquet(store_b)).collect())
     assert a == b
     want = {x["AwardID"]: x for x in brute.current(folder)}
-    versions = Counter(d["AwardID"] for d in brute.documents(folder))
+    paths = defaultdict(set)
+    for d in brute.landed_documents(folder):
+        paths[d["AwardID"]].add(d["member_path"])
     assert {r["AwardID"]: (r["source_path"], r["versions"]) for r in a} == {
-        k: (v["member_path"], versions[k]) for k, v in want.items()
+        k: (v["member_path"], len(paths[k])) for k, v in want.items()
     }

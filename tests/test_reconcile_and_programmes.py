@@ -63,7 +63,7 @@ def test_yearly_counts(spark, folder):
 
 def test_common_ids_and_coverage(spark, folder):
     api_ids = Counter(r["id"] for r in brute.table(folder, "api_awards"))
-    docs = Counter(d["AwardID"] for d in brute.documents(folder))
+    docs = Counter(d["AwardID"] for d in brute.landed_documents(folder))
     got = {r["AwardID"]: (r["api_rows"], r["xml_docs"]) for r in reconcile.common_award_ids(spark, folder).collect()}
     assert got == {k: (api_ids[k], docs[k]) for k in set(api_ids) & set(docs)}
     master = {a["AwardID"] for a in brute.current(folder)}

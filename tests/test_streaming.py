@@ -33,6 +33,21 @@ def test_stream_totals_in_several_runs_equal_summary(spark, data_root):
     for i, chunk in enumerate([years[: len(years) // 2], years[len(years) // 2 :]]):
         docs.where(F.col("archive").isin(chunk)).write.parquet(os.path.join(land, f"batch{i}"))
         award_stream.run_institution_totals(spark, land + "/*", out)
+    assert_equal_to_summary(spark, out, folder)
+
+
+def test_stream_totals_do_not_depend_on_order(spark, data_root):
+    folder = f"{data_root}/odd"
+    docs = spark.read.parquet(f"{folder}/award_docs.parquet")
+    land, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    # Good, amended and broken versions of the same awards land in mixed-up runs.
+    for i in (2, 0, 1):
+        docs.where(F.pmod(F.xxhash64("xml", "landed_at"), F.lit(3)) == i).write.parquet(os.path.join(land, f"batch{i}"))
+        award_stream.run_institution_totals(spark, land + "/*", out)
+    assert_equal_to_summary(spark, out, folder)
+
+
+def assert_equal_to_summary(spark, out, folder):
     got = {r["institution_key"]: (r["Sum"], r["Count"]) for r in award_stream.institution_totals(spark, out).collect()}
     want = {
         r["Institution_OrgUEINum_C"]: (r["Sum"], r["Count"])
