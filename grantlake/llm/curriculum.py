@@ -7,9 +7,10 @@ is the point in training at which the document is due. Sorting all documents
 by that point gives the training order. Only column functions are used.
 
 The running sum of words that this needs is taken in two levels: documents
-fall by a hash of their id into buckets of bounded size, buckets are summed
-first, and only one bucket's rows meet in a task. A source that holds most
-of the rows is spread over as many buckets as it needs.
+fall by a hash of their id into buckets, buckets are summed first, and only
+one bucket's rows meet in a task. A source of n documents has about sqrt(n)
+buckets of sqrt(n) documents, so that neither level grows large, also for a
+source that holds most of the rows.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ SLOPES = (0.5, -0.5, 0.0)
 BUDGET = 1.5
 #: A source is taken at most so many times over.
 MOST_PASSES = 2
-BUCKET_ROWS = 20_000
 
 
 def word_count(text: Column) -> Column:
@@ -91,7 +91,7 @@ def assign_positions(docs: DataFrame) -> DataFrame:
     ).checkpoint()
     plan = targets(sizes)
     rows = sizes.drop("source").join(plan, "key")
-    bucket = F.floor(F.col("place") * F.ceil(F.col("n_docs") / BUCKET_ROWS))
+    bucket = F.floor(F.col("place") * F.ceil(F.sqrt("n_docs")))
     rows = rows.withColumn("bucket", bucket)
     sums = rows.groupBy("key", "bucket").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
