@@ -30,6 +30,8 @@ SLOPES = (0.5, -0.5, 0.0)
 BUDGET = 1.5
 #: A source is taken at most so many times over.
 MOST_PASSES = 2
+#: The plan is sent to all tasks if it has at most so many sources.
+MOST_BROADCAST = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -89,7 +91,9 @@ def assign_positions(docs: DataFrame) -> DataFrame:
     sizes = only(docs, "doc_id", "text", "source").select(
         "doc_id", "source", key.alias("key"), word_count(F.col("text")).alias("size"), place.alias("place")
     ).checkpoint()
-    plan = targets(sizes)
+    plan = targets(sizes).checkpoint()
+    # A row per source. Joined by shuffle, a large source would meet in one task; that is left to the case of very many sources.
+    plan = F.broadcast(plan) if plan.count() <= MOST_BROADCAST else plan
     rows = sizes.drop("source").join(plan, "key")
     bucket = F.floor(F.col("place") * F.ceil(F.sqrt("n_docs")))
     rows = rows.withColumn("bucket", bucket)
