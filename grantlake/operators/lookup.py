@@ -1,9 +1,8 @@
 """Joins of fact rows to small lookup sheets.
 
 A lookup is first reduced to one row per join key (the sheets repeat keys),
-then broadcast only when its row count is proven under a bound; past the
-bound the join stays a shuffle join that adaptive execution may still
-convert. No lookup is ever collected to the driver.
+then joined without a hint: adaptive execution broadcasts it if its size in
+bytes allows. No lookup is ever collected to the driver.
 """
 
 from __future__ import annotations
@@ -11,18 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Broadcast a lookup only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows,
-    else ``df`` unchanged. The check counts rows (one small job), so it is
-    meant for lookup sheets, never for fact tables."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def one_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``values`` (compared
     in order, nulls lowest)."""
@@ -35,6 +22,6 @@ def is_member(df: DataFrame, value: Column, members: DataFrame, member_col: str,
     ``members`` (null is false). A left semi-style join against the distinct
     members, so the fact rows are never multiplied."""
     distinct = members.select(F.col(member_col).alias("_m")).where(F.col("_m").isNotNull()).distinct()
-    distinct = bounded_broadcast(distinct.withColumn("_hit", F.lit(True)))
+    distinct = distinct.withColumn("_hit", F.lit(True))
     out = df.withColumn("_v", value).join(distinct, F.col("_v") == F.col("_m"), "left")
     return out.withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_v", "_m", "_hit")

@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grantlake.operators.lookup import bounded_broadcast
 
 GRAM = 3
 VECTOR_DIM = 512

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.columns import is_blank, strip, to_money
 from grantlake.operators.aggregate import group_mode
-from grantlake.operators.lookup import bounded_broadcast
 from grantlake.plans.awards import title_flags, with_investigators
 from grantlake.plans.institutions import fill_from_group, check_zips, correct_city_state, institution_key
 from grantlake.plans.programmes import ICORPS_FLAGS, SMALLBIZ_FLAGS, SHEETS, merge_flags
@@ -112,7 +111,7 @@ def institution_profiles(enriched_awards: DataFrame, tiers: DataFrame) -> DataFr
         modes = m if modes is None else modes.join(m, key, "full")
     tier = tiers.select(F.col("Institution_OrgUEINum").alias(key), "Research")
     tier = tier.groupBy(key).agg(F.min("Research").alias("Research"))
-    out = totals.join(modes, key, "left").join(bounded_broadcast(tier), key, "left")
+    out = totals.join(modes, key, "left").join(tier, key, "left")
     return out.select(
         F.col(key).alias("institution_key"), "name", "city", "state", "Sum", "Count", "awards",
         "valid_zip_share", "small_business_awards", "Research",

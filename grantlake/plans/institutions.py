@@ -24,7 +24,7 @@ from grantlake.functions.columns import (
     zip_prefix,
 )
 from grantlake.operators.graph import bipartite_components
-from grantlake.operators.lookup import bounded_broadcast, is_member, one_per_key
+from grantlake.operators.lookup import is_member, one_per_key
 from grantlake.sources.landing import read_awards
 from grantlake.sources.tables import read_table
 
@@ -102,7 +102,7 @@ def _tiers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("Institution_OrgUEINum").alias("_uei"), F.col("Research")
     )
     # The sheet is unique by UEI; keep one row per UEI all the same.
-    return bounded_broadcast(one_per_key(tiers, ["_uei"], ["Research"]))
+    return one_per_key(tiers, ["_uei"], ["Research"])
 
 
 def research_tier_attach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +239,6 @@ def correct_city_state(awards: DataFrame, corrections: DataFrame) -> DataFrame:
         "Corrected_State",
     )
     sheet = one_per_key(sheet, ["_n", "_c", "_s"], ["Corrected_City", "Corrected_State"]).withColumn("_hit", F.lit(True))
-    sheet = bounded_broadcast(sheet)
     cond = (
         (F.col("Institution_Name") == F.col("_n"))
         & (F.lower("Institution_City") == F.col("_c"))
@@ -288,7 +287,7 @@ def assign_hubs(awards: DataFrame, roster: DataFrame) -> DataFrame:
     members = roster.select(
         normalize_name(F.coalesce(F.col("alias"), F.col("name"))).alias("_key"), F.col("hub").alias("_hub")
     ).where(F.col("_key").isNotNull())
-    members = bounded_broadcast(members.groupBy("_key").agg(F.min("_hub").alias("_hub")))
+    members = members.groupBy("_key").agg(F.min("_hub").alias("_hub"))
     out = awards.join(members, normalize_name("Institution_Name") == F.col("_key"), "left")
     hub = F.when(is_blank("Institution_Name"), F.lit(None).cast("string")).otherwise(F.coalesce(F.col("_hub"), F.lit("NOHUB")))
     return out.withColumn("hub", hub).drop("_key", "_hub")
@@ -315,7 +314,6 @@ def catalogue_zip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = read_table(spark, data_dir, "scorecard").select(
         pad5(F.substring_index("ZIP", "-", 1)).alias("_zip"), F.col("STABBR").alias("_state"), "UNITID", "INSTNM"
     )
-    cat = bounded_broadcast(cat)
     matched = keys.join(cat, (F.col("zip5") == F.col("_zip")) & (F.col("state") == F.col("_state"))).select(
         "institution_key", "zip5", "state", "UNITID", "INSTNM"
     )

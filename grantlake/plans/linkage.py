@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.operators.lookup import bounded_broadcast
 from grantlake.operators.similarity import (
     best_match,
     encode_with,
@@ -58,7 +57,7 @@ def catalogue_names(scorecard: DataFrame) -> DataFrame:
 def _tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     tiers = read_table(spark, data_dir, "research_tiers")
     per = tiers.groupBy(F.col("Institution_OrgUEINum").alias("_uei")).agg(F.min("Research").alias("Research"))
-    return bounded_broadcast(per)
+    return per
 
 
 def fuzzy_crosswalk(
@@ -70,7 +69,7 @@ def fuzzy_crosswalk(
     cat = scorecard.select(F.col("UNITID").alias("rid"), "UNITID", "INSTNM", "OPEID", "CITY", "STABBR")
     out = (
         institutions.join(best, institutions["id"] == best["lid"], "left")
-        .join(bounded_broadcast(cat), "rid", "left")
+        .join(cat, "rid", "left")
         .join(tiers, F.col("id") == F.col("_uei"), "left")
     )
     return out.select(
@@ -105,7 +104,7 @@ def embedding_crosswalk(
     inst_vec = vectors(institutions, load_model, dim)
     cat_vec = vectors(catalogue_names(scorecard), load_model, dim)
     nearest = nearest_vectors(inst_vec, cat_vec)
-    cat = bounded_broadcast(scorecard.select(F.col("UNITID").alias("match_id"), "UNITID", "INSTNM"))
+    cat = scorecard.select(F.col("UNITID").alias("match_id"), "UNITID", "INSTNM")
     out = institutions.join(nearest, "id", "left").join(cat, "match_id", "left")
     return out.select(
         F.col("id").alias("institution_key"),

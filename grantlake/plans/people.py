@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.columns import final_extension, is_blank, main_domain, parse_date, valid_email
 from grantlake.operators.graph import bipartite_components
-from grantlake.operators.lookup import bounded_broadcast
 from grantlake.sources.landing import read_awards
 from grantlake.sources.tables import read_table
 
@@ -94,8 +93,8 @@ def contacts(awards: DataFrame, allowed: DataFrame, after_year: int = 2015) -> D
     payload = F.struct("Year", "AwardID", "FirstName", "LastName", "Institution_Name")
     newest = rows.groupBy(F.col("EmailAddress").alias("Email")).agg(F.max_by(payload, order).alias("_n"))
     newest = newest.select("Email", "_n.*").where(F.col("Year") > F.lit(after_year))
-    names = bounded_broadcast(allowed.select(F.col("Institution_Name").alias("_name")).distinct())
-    domains = bounded_broadcast(allowed.select(F.lower("email_domain").alias("_domain")).distinct())
+    names = allowed.select(F.col("Institution_Name").alias("_name")).distinct()
+    domains = allowed.select(F.lower("email_domain").alias("_domain")).distinct()
     out = newest.join(names, F.col("Institution_Name") == F.col("_name"), "left_semi").where(valid_email("Email"))
     out = out.join(domains, final_extension("Email") == F.col("_domain"), "left_semi")
     return out.select("Email", "FirstName", "LastName", "Institution_Name", "Year", "AwardID")

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions.columns import bucket, clean_flag, parse_date, strip, years_between
-from grantlake.operators.lookup import bounded_broadcast
 from grantlake.plans.people import name_conflicts, person_rows
 from grantlake.sources.landing import read_awards
 from grantlake.sources.tables import read_table
@@ -70,7 +69,7 @@ def merge_flags(awards: DataFrame, sheets: dict[str, DataFrame]) -> DataFrame:
     out = awards
     for name, sheet in sheets.items():
         flags = SHEETS[name]
-        per_award = bounded_broadcast(coded_flags(sheet, flags).withColumnRenamed("AwardID", "_id"))
+        per_award = coded_flags(sheet, flags).withColumnRenamed("AwardID", "_id")
         out = out.join(per_award, out["AwardID"] == per_award["_id"], "left").drop("_id")
         out = out.fillna(0, subset=flags)
     return out
@@ -126,7 +125,7 @@ def _category_lookup(categories: DataFrame) -> DataFrame:
     keyed = categories.select(
         F.lower(strip("ProgramElement1_Text")).alias("_key"), F.lower("Category").alias("_category")
     ).where(F.col("_key").isNotNull())
-    return bounded_broadcast(keyed.groupBy("_key").agg(F.min("_category").alias("_category")))
+    return keyed.groupBy("_key").agg(F.min("_category").alias("_category"))
 
 
 def categorize(awards: DataFrame, categories: DataFrame, default: str = DEFAULT_CATEGORY) -> DataFrame:

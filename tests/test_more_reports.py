@@ -153,3 +153,11 @@ def test_upsert_is_order_free_and_idempotent(spark, folder, tmp_path):
     assert {r["AwardID"]: (r["source_path"], r["versions"]) for r in a} == {
         k: (v["member_path"], len(paths[k])) for k, v in want.items()
     }
+
+
+def test_ingest_of_later_years_only(spark, folder):
+    every = {r["source_path"]: r for r in ingest.ingest_awards(spark, folder).collect()}
+    last = max(r["Year"] for r in every.values())
+    got = {r["source_path"]: r for r in ingest.ingest_awards(spark, folder, last - 3).collect()}
+    assert got == {p: r for p, r in every.items() if r["Year"] > last - 3}
+    assert ingest.ingest_awards(spark, folder, 2100).count() == 0
