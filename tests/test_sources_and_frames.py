@@ -1,6 +1,7 @@
 """Archive expansion, CSV round trips and frame helpers on inputs the
 tests build from the landed tables."""
 
+import io
 import os
 import tempfile
 import zipfile
@@ -84,3 +85,22 @@ def test_frames(spark):
     assert [r.v for r in s] == ["x", None]
     assert [r.k for r in frames.first_n(a, 1, [F.col("k").desc()]).collect()] == ["2"]
     assert frames.fill_constant(a, {"v": ""}).where("v = ''").count() == 1
+
+
+def test_landed_archives_unpack_or_say_why(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    want, broken = {}, set()
+    for r in pq.read_table(f"{folder}/award_archives.parquet").to_pylist():
+        stem = r["path"].rsplit("/", 1)[-1].split(".")[0]
+        if not stem.isdigit():
+            continue
+        try:
+            with zipfile.ZipFile(io.BytesIO(r["content"])) as zf:
+                assert zf.testzip() is None
+                names = [n for n in zf.namelist() if n.endswith(".xml")]
+                want |= {(r["path"], n): zf.read(n).decode() for n in names}
+        except Exception:
+            broken.add(r["path"])
+    rows = archives.archive_expansion(spark, folder).collect()
+    assert {(r["path"], r["member"]): r["xml"] for r in rows if r["error"] is None} == want
+    assert sorted(r["path"] for r in rows if r["error"] is not None) == sorted(broken) != []
