@@ -229,3 +229,35 @@ def awards_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_dir(spark, "award-store")
     documents = landed_documents(read_table(spark, data_dir, "award_docs"), STORE_FIELDS)
     return current_table(merge_into_store(spark, store, documents))
+
+
+EXPORT_FIELDS = [
+    "AwardTitle", "AwardEffectiveDate", "AwardAmount", "Institution_Name", "Institution_City", "Institution_Zip",
+    "Institution_OrgUEINum", "ProgramElement1_Text", "AbstractNarration",
+]
+# Text survives these options character for character; only an empty one comes back as null.
+EXACT_CSV = {
+    "header": "true",
+    "escape": '"',
+    "quoteAll": "true",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# A file with quoted line breaks is read by one task, so no file grows beyond this.
+EXPORT_ROWS_PER_FILE = 100_000
+
+
+def export_csv(awards: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``awards`` as headered CSV files by ``Year`` below ``out_dir``, in
+    place of what an earlier export wrote there, and return them read back."""
+    schema = awards.schema
+    writer = awards.hint("rebalance", "Year").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.options(maxRecordsPerFile=EXPORT_ROWS_PER_FILE, **EXACT_CSV).partitionBy("Year").csv(out_dir)
+    return awards.sparkSession.read.schema(schema).options(**EXACT_CSV).csv(out_dir).select(awards.columns)
+
+
+def awards_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the current awards as CSV by year and read the files back."""
+    awards = read_awards(spark, data_dir, EXPORT_FIELDS).select("AwardID", "Year", *EXPORT_FIELDS)
+    return export_csv(awards, job_dir(spark, "awards-csv"))

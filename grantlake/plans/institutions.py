@@ -26,6 +26,7 @@ from grantlake.functions.columns import (
 from grantlake.operators.graph import bipartite_components
 from grantlake.operators.lookup import is_member, one_per_key
 from grantlake.sources.landing import read_awards
+from grantlake.sources.storage import job_dir
 from grantlake.sources.tables import read_table
 
 
@@ -227,6 +228,55 @@ def address_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_addresses(read_awards(spark, data_dir, KEY_FIELDS + [f for f, _ in ADDRESS_FIELDS]))
 
 
+# Address fields of an award: its institution's and the place of performance's.
+ALL_ADDRESS_FIELDS = [
+    "Institution_City", "Institution_State", "Institution_Zip", "Institution_Country", "Institution_StreetAddress1",
+    "Performance_Institution_City", "Performance_Institution_State", "Performance_Institution_Zip",
+    "Performance_Institution_StreetAddress",
+]
+
+
+def complete_addresses(awards: DataFrame) -> DataFrame:
+    """``AwardID`` and, for each of ``ALL_ADDRESS_FIELDS``, the raw value, the
+    completed one (``_C``) and the step that filled it (``_by``: ``uei``,
+    ``name``, or null if nothing did)."""
+    uei = F.when(~is_blank("Institution_OrgUEINum"), strip("Institution_OrgUEINum"))
+    raw = [F.col(f).alias(f"{f}_raw") for f in ALL_ADDRESS_FIELDS]
+    base = awards.select("AwardID", "Institution_Name", uei.alias("_uei"), *ALL_ADDRESS_FIELDS, *raw)
+    first = fill_from_group(base, "_uei", ALL_ADDRESS_FIELDS)
+    first = first.withColumns({f"{f}_uei": F.col(f) for f in ALL_ADDRESS_FIELDS})
+    both = fill_from_group(first, "Institution_Name", ALL_ADDRESS_FIELDS)
+    columns = []
+    for f in ALL_ADDRESS_FIELDS:
+        step = F.when(F.col(f"{f}_raw").isNotNull() | F.col(f).isNull(), None).when(F.col(f"{f}_uei").isNotNull(), "uei").otherwise("name")
+        columns += [F.col(f"{f}_raw").alias(f), F.col(f).alias(f"{f}_C"), step.alias(f"{f}_by")]
+    return both.select("AwardID", *columns)
+
+
+def address_gaps(completed: DataFrame) -> DataFrame:
+    """Per address field of ``complete_addresses``: gaps at first, closed by each step, and left."""
+    counts = completed.agg(
+        *[
+            F.struct(
+                F.lit(f).alias("field"),
+                F.count_if(F.col(f).isNull()).alias("missing"),
+                F.count_if(F.col(f"{f}_by") == "uei").alias("filled_by_uei"),
+                F.count_if(F.col(f"{f}_by") == "name").alias("filled_by_name"),
+                F.count_if(F.col(f"{f}_C").isNull()).alias("left"),
+            ).alias(f)
+            for f in ALL_ADDRESS_FIELDS
+        ]
+    )
+    return counts.select(F.inline(F.array(*ALL_ADDRESS_FIELDS)))
+
+
+def address_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every award with its completed address fields, and count the gaps that each step closed."""
+    folder = job_dir(spark, "addresses")
+    complete_addresses(read_awards(spark, data_dir, KEY_FIELDS + ALL_ADDRESS_FIELDS)).write.parquet(folder)
+    return address_gaps(spark.read.parquet(folder))
+
+
 def correct_city_state(awards: DataFrame, corrections: DataFrame) -> DataFrame:
     """Add Institution_City_C / Institution_State_C from the correction sheet
     keyed by (exact name, lower city, lower state), else the lower-cased

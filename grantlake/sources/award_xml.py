@@ -124,8 +124,9 @@ def _split(path: str) -> list[tuple[str, int]]:
     return out
 
 
-# Names of the two array columns, usable in a ``fields`` selection.
-ARRAY_FIELDS = ("Investigators", "ProgramElements")
+# Names of the array columns, usable in a ``fields`` selection. Obligations
+# (the text of every FUND_OBLG element) is only read when asked for.
+ARRAY_FIELDS = ("Investigators", "ProgramElements", "Obligations")
 
 
 def _chosen(fields) -> list[tuple[str, str]]:
@@ -142,6 +143,8 @@ def _tree(fields=None) -> dict:
         paths += [f"Investigator/{f}" for f in INVESTIGATOR_FIELDS]
     if fields is None or "ProgramElements" in fields:
         paths += [f"ProgramElement/{f}" for f in PROGRAM_ELEMENT_FIELDS]
+    if fields is not None and "Obligations" in fields:
+        paths.append("FUND_OBLG")
     for p in paths:
         node = tree
         for name, _ in _split(p):
@@ -222,17 +225,19 @@ INVESTIGATORS_TYPE = T.ArrayType(T.StructType([T.StructField(f, T.StringType())
 PROGRAM_ELEMENTS_TYPE = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in PROGRAM_ELEMENT_FIELDS]))
 
 
-def award_columns(parsed: DataFrame, fields=None) -> DataFrame:
+def award_columns(parsed: DataFrame, fields=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flatten parsed documents to award rows.
 
     Columns: ``member_path``, ``archive``, ``landed_at``, ``Year``,
     ``status``, the named fields of ``AWARD_FIELDS``, ``Investigators``
     (every investigator in document order) and ``ProgramElements`` (every
     programme element); only ``fields`` of them (AwardID always) when given.
-    Fields are null for documents that did not parse.
+    Fields are null for documents that did not parse. ``keep`` names further
+    columns of ``parsed`` to keep.
     """
     award = award_element()
     cols = [
+        *keep,
         F.col("member_path"),
         F.col("archive"),
         F.col("landed_at"),
@@ -244,6 +249,8 @@ def award_columns(parsed: DataFrame, fields=None) -> DataFrame:
         cols.append(_investigators(award).alias("Investigators"))
     if fields is None or "ProgramElements" in fields:
         cols.append(_program_elements(award).alias("ProgramElements"))
+    if fields is not None and "Obligations" in fields:
+        cols.append(award.getField("FUND_OBLG").alias("Obligations"))
     return parsed.select(*cols)
 
 

@@ -34,6 +34,14 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     # The flat award feed, one row per award per pulled feed file.
     "api_awards": T.StructType(_strings(*API_FIELDS) + [T.StructField("pulled_at", T.TimestampType())]),
+    # One row per pulled feed file: the bytes of a headered CSV file.
+    "feed_files": T.StructType(
+        [T.StructField("path", _S), T.StructField("pulled_at", T.TimestampType()), T.StructField("content", T.BinaryType())]
+    ),
+    # One row per landed ZIP file.
+    "award_archives": T.StructType(
+        [T.StructField("path", _S), T.StructField("landed_at", T.TimestampType()), T.StructField("content", T.BinaryType())]
+    ),
     "icorps_coded": T.StructType(_strings("AwardID", "teams", "hub", "site", "node")),
     "smallbiz_coded": T.StructType(
         _strings("AwardID", "sbir", "sbir_1", "sbir_2", "sbir_e", "sttr", "sttr_1", "sttr_2", "sttr_e")

@@ -56,7 +56,12 @@ FIELDS = {
     "Institution_Name": "Institution/Name", "Institution_City": "Institution/CityName",
     "Institution_State": "Institution/StateName", "Institution_Zip": "Institution/ZipCode",
     "Institution_OrgUEINum": "Institution/ORG_UEI_NUM", "ProgramElement1_Text": "ProgramElement[0]/Text",
-    "Directorate_Abbreviation": "Organization/Directorate/Abbreviation",
+    "Directorate_Abbreviation": "Organization/Directorate/Abbreviation", "AbstractNarration": "AbstractNarration",
+    "Institution_Country": "Institution/CountryName", "Institution_StreetAddress1": "Institution/StreetAddress",
+    "Performance_Institution_City": "Performance_Institution/CityName",
+    "Performance_Institution_State": "Performance_Institution/StateName",
+    "Performance_Institution_Zip": "Performance_Institution/ZipCode",
+    "Performance_Institution_StreetAddress": "Performance_Institution/StreetAddress",
 }
 
 
@@ -69,6 +74,7 @@ def record(row: dict) -> dict:
         for name, p in FIELDS.items():
             rec[name] = _text(award, p)
         rec["investigators"] = [{f: _text(i, f) for f in INV} for i in award.findall("Investigator")]
+        rec["obligations"] = [o.text or "" for o in award.findall("FUND_OBLG")]
         rec["element_texts"] = [_text(e, "Text") for e in award.findall("ProgramElement")]
     return rec
 
