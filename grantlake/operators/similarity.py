@@ -1,4 +1,7 @@
-"""Name similarity joins without comparing every pair.
+"""Name similarity: the most similar entry of a catalogue, and all similar pairs.
+
+``most_alike`` gives each query its best catalogue entry. It compares every
+query with the catalogue, block by block, for catalogues that are lookups.
 
 ``similar_names`` is an exact set-similarity join on character 3-gram
 sets: every pair whose Jaccard similarity reaches ``threshold`` is found,
@@ -31,6 +34,8 @@ from pyspark.sql import types as T
 
 GRAM = 3
 VECTOR_DIM = 512
+# Rows of either side that one task compares at a time.
+BLOCK_ROWS = 500
 
 # Spelling variants folded before names are compared: (regex, replacement),
 # applied in order to the lower-cased name.
@@ -63,6 +68,12 @@ def grams(key: Column, n: int = GRAM) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), count), lambda i: F.substring(padded, i, n)))
 
 
+def name_sets(names: DataFrame) -> DataFrame:
+    """``(id, value)``: the hashed 3-grams of each folded name; null for one without letters or digits."""
+    key = match_key(F.col("name"))
+    return names.select("id", F.when(key != "", F.transform(grams(key), lambda g: F.xxhash64(g))).alias("value"))
+
+
 def _prefixed(names: DataFrame, order: DataFrame, threshold: float) -> DataFrame:
     """(id, gram) for the prefix grams of each name under the global order."""
     exploded = names.select("id", F.explode("grams").alias("gram"))
@@ -179,41 +190,53 @@ def encode_with(names: DataFrame, load_model: Callable[[], object], dim: int) ->
     return names.select("id", encode(F.col("name")).alias("vector"))
 
 
-def nearest_vectors(queries: DataFrame, catalogue: DataFrame, max_catalogue_rows: int = 50_000) -> DataFrame:
-    """For each query ``(id, vector)``, the catalogue ``(id, vector)`` entry
-    with the greatest cosine similarity (ties to the smallest id).
+def cosines(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Cosine of every vector of ``a`` with every one of ``b``, all of length one."""
+    return np.round(np.vstack(a) @ np.vstack(b).T, 9)
+
+
+def jaccards(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Jaccard similarity of every set of ``a`` with every one of ``b`` (arrays of distinct numbers)."""
+    sizes = np.array([len(x) for x in (*a, *b)])
+    values, column = np.unique(np.concatenate([*a, *b]), return_inverse=True)
+    held = np.zeros((len(sizes), len(values)), np.float32)
+    held[np.repeat(np.arange(len(sizes)), sizes), column] = 1
+    both = (held[: len(a)] @ held[len(a) :].T).astype(np.float64)
+    return both / np.maximum(sizes[: len(a), None] + sizes[None, len(a) :] - both, 1)
+
+
+def most_alike(
+    queries: DataFrame,
+    catalogue: DataFrame,
+    compare: Callable[[list[np.ndarray], list[np.ndarray]], np.ndarray] = cosines,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """For each query ``(id, value)`` the catalogue entry ``(id, value)`` most
+    like it: ``id``, ``match_id`` and ``likeness`` (ties to the smallest id).
 
-    The catalogue is a lookup: it is checked to hold at most
-    ``max_catalogue_rows`` rows and broadcast; each task scores its batch of
-    query vectors against it with one matrix product and keeps the top
-    entry only, so no pair is ever materialised as a row.
+    Both sides are cut into blocks of about ``block_rows`` rows, and a task
+    scores one block against another with one matrix, of which only the best
+    entry per query leaves the task. Every query with a value gets an entry,
+    however unlike, unless the catalogue has none.
     """
-    cat = catalogue.where(F.col("vector").isNotNull())
-    rows = cat.orderBy("id").limit(max_catalogue_rows + 1).collect()
-    if len(rows) > max_catalogue_rows:
-        raise ValueError(f"catalogue has more than {max_catalogue_rows} rows; block it before matching")
-    ids = np.array([r["id"] for r in rows], dtype=object)
-    mat = np.array([r["vector"] for r in rows], dtype=float) if rows else np.zeros((0, 1))
-    shared = queries.sparkSession.sparkContext.broadcast((ids, mat))
-
-    def top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cids, cmat = shared.value
-        for pdf in batches:
-            if len(pdf) == 0 or len(cids) == 0:
-                yield pd.DataFrame({"id": pdf["id"], "match_id": None, "cosine": np.nan})
-                continue
-            has = pdf["vector"].notna().to_numpy()
-            out_id = np.full(len(pdf), None, dtype=object)
-            out_cos = np.full(len(pdf), np.nan)
-            if has.any():
-                q = np.vstack(pdf.loc[has, "vector"].to_numpy())
-                sims = np.round(q @ cmat.T, 9)
-                best = sims.argmax(axis=1)
-                out_id[has] = cids[best]
-                out_cos[has] = sims[np.arange(len(best)), best]
-            yield pd.DataFrame({"id": pdf["id"], "match_id": out_id, "cosine": out_cos})
-
-    id_type = dict(catalogue.dtypes)["id"]
-    q_type = dict(queries.dtypes)["id"]
-    schema = f"id {q_type}, match_id {id_type}, cosine double"
-    return queries.mapInPandas(top, schema)
+    def blocks(df: DataFrame) -> int:
+        return max(1, -(-df.count() // block_rows))
+
+    n_queries, n_entries = blocks(queries), blocks(catalogue)
+    own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = queries.select("id", "value", own(n_queries).alias("row"), every(n_entries).alias("column"))
+    right = catalogue.select("id", "value", own(n_entries).alias("column"), every(n_queries).alias("row"))
+
+    def best(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        q, c = q[q["value"].notna()], c[c["value"].notna()].sort_values("id")
+        if q.empty or c.empty:
+            return pd.DataFrame({"id": [], "match_id": [], "likeness": []})
+        found = compare(list(q["value"]), list(c["value"]))
+        top = found.argmax(axis=1)
+        return pd.DataFrame({"id": q["id"].to_numpy(), "match_id": c["id"].to_numpy()[top], "likeness": found[np.arange(len(top)), top]})
+
+    schema = f"id {dict(queries.dtypes)['id']}, match_id {dict(catalogue.dtypes)['id']}, likeness double"
+    tops = left.groupBy("row", "column").cogroup(right.groupBy("row", "column")).applyInPandas(best, schema)
+    top = F.min(F.struct((-F.col("likeness")).alias("unlike"), "match_id"))
+    return tops.groupBy("id").agg(top.alias("top")).select("id", "top.match_id", (-F.col("top.unlike")).alias("likeness"))

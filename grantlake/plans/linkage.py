@@ -1,10 +1,10 @@
 """Link institutions to the outside college catalogue and to patent assignees.
 
 Institutions are the keys of the funding summary (trimmed UEI or raw name)
-with their usual name. Fuzzy linkage is the exact 3-gram similarity join
-of ``operators.similarity`` (no pair below the threshold is ever formed,
-none above it is missed); embedding linkage encodes names as vectors and
-takes each institution's nearest catalogue entry by cosine similarity.
+with their usual name. The catalogue is a lookup, so each institution is
+compared with all of it, block by block, and takes the most similar entry: by
+shared 3-grams, or by the cosine of name vectors. Patent assignees grow like
+the institutions do, so they meet in a similarity join instead.
 """
 
 from __future__ import annotations
@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 from grantlake.operators.similarity import (
     best_match,
+    edit_score,
     encode_with,
     hashed_ngram_vectors,
-    nearest_vectors,
+    jaccards,
+    match_key,
+    most_alike,
+    name_sets,
     similar_names,
 )
 from grantlake.plans.institutions import summarize_institutions
@@ -26,9 +30,8 @@ from grantlake.sources.landing import read_awards
 from grantlake.sources.storage import shared_dir
 from grantlake.sources.tables import read_table
 
-FUZZY_THRESHOLD = 0.5
 EMBEDDING_MATCH = 0.99
-ASSIGNEE_MIN_SCORE = 85.0
+ASSIGNEE_SIMILARITY = 0.7
 
 
 # Award fields the institution names are built from.
@@ -60,32 +63,34 @@ def _tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return per
 
 
-def fuzzy_crosswalk(
-    institutions: DataFrame, scorecard: DataFrame, tiers: DataFrame, threshold: float = FUZZY_THRESHOLD
-) -> DataFrame:
-    """Each institution key with its best catalogue entry (null when no
-    entry reaches the similarity threshold), the scores and research tier."""
-    best = best_match(similar_names(institutions, catalogue_names(scorecard), threshold))
-    cat = scorecard.select(F.col("UNITID").alias("rid"), "UNITID", "INSTNM", "OPEID", "CITY", "STABBR")
+def fuzzy_crosswalk(institutions: DataFrame, scorecard: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Each institution key with its best catalogue entry and research tier.
+
+    The best entry has the most similar set of 3-grams (``similarity``, 0 to
+    1); ``score`` (0 to 100) is the edit-distance ratio of the two names. Every
+    institution with a name gets an entry, so a caller picks the limit.
+    """
+    best = most_alike(name_sets(institutions), name_sets(catalogue_names(scorecard)), jaccards)
     out = (
-        institutions.join(best, institutions["id"] == best["lid"], "left")
-        .join(cat, "rid", "left")
+        institutions.join(best, "id", "left")
+        .join(scorecard, F.col("match_id") == scorecard["UNITID"], "left")
         .join(tiers, F.col("id") == F.col("_uei"), "left")
+        .withColumns({"_name": match_key(F.col("name")), "_entry": match_key(F.col("INSTNM"))})
     )
     return out.select(
         F.col("id").alias("institution_key"),
         F.col("name").alias("Institution_Name"),
-        "UNITID", "INSTNM", "OPEID", "CITY", "STABBR", "score", "jaccard", "Research",
+        "UNITID", "INSTNM", "OPEID", "OPEID6", "CITY", "STABBR",
+        F.col("likeness").alias("similarity"),
+        edit_score("_name", "_entry").alias("score"),
+        "Research",
     )
 
 
-def link_institutions_fuzzy(spark: SparkSession, data_dir: str, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
+def link_institutions_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crosswalk from institution key to catalogue id by fuzzy name similarity."""
     return fuzzy_crosswalk(
-        institution_names(read_awards(spark, data_dir, NAME_FIELDS)),
-        read_table(spark, data_dir, "scorecard"),
-        _tiers(spark, data_dir),
-        threshold,
+        institution_names(read_awards(spark, data_dir, NAME_FIELDS)), read_table(spark, data_dir, "scorecard"), _tiers(spark, data_dir)
     )
 
 
@@ -101,58 +106,62 @@ def embedding_crosswalk(
 ) -> DataFrame:
     """Each institution's nearest catalogue name by cosine similarity; Match
     is 1 at ``EMBEDDING_MATCH`` or more, else null."""
-    inst_vec = vectors(institutions, load_model, dim)
-    cat_vec = vectors(catalogue_names(scorecard), load_model, dim)
-    nearest = nearest_vectors(inst_vec, cat_vec)
-    cat = scorecard.select(F.col("UNITID").alias("match_id"), "UNITID", "INSTNM")
-    out = institutions.join(nearest, "id", "left").join(cat, "match_id", "left")
+    values = lambda names: vectors(names, load_model, dim).withColumnRenamed("vector", "value")
+    nearest = most_alike(values(institutions), values(catalogue_names(scorecard)))
+    out = institutions.join(nearest, "id", "left").join(scorecard, F.col("match_id") == scorecard["UNITID"], "left")
     return out.select(
         F.col("id").alias("institution_key"),
         F.col("name").alias("Institution_Name"),
         "UNITID",
         "INSTNM",
-        F.round("cosine", 6).alias("cosine"),
-        F.when(F.col("cosine") >= F.lit(EMBEDDING_MATCH), F.lit(1)).alias("Match"),
+        F.round("likeness", 6).alias("cosine"),
+        F.when(F.col("likeness") >= F.lit(EMBEDDING_MATCH), F.lit(1)).alias("Match"),
     )
 
 
-def link_institutions_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crosswalk from institution names to catalogue names by embedding similarity."""
-    return embedding_crosswalk(institution_names(read_awards(spark, data_dir, NAME_FIELDS)), read_table(spark, data_dir, "scorecard"))
+def link_institutions_embedding(
+    spark: SparkSession, data_dir: str, load_model: Callable[[], object] | None = None, dim: int | None = None
+) -> DataFrame:
+    """Crosswalk from institution names to catalogue names by similarity of
+    their embeddings, from a sentence model of ``dim`` dimensions when given."""
+    names = institution_names(read_awards(spark, data_dir, NAME_FIELDS))
+    return embedding_crosswalk(names, read_table(spark, data_dir, "scorecard"), load_model, dim)
 
 
-def name_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector for each distinct institution and catalogue name."""
-    awards = read_awards(spark, data_dir)
-    inst = awards.select(F.col("Institution_Name").alias("name")).where(F.col("name").isNotNull())
-    cat = read_table(spark, data_dir, "scorecard").select(F.col("INSTNM").alias("name"))
-    names = (
-        inst.select(F.lit("institution").alias("kind"), "name")
-        .unionByName(cat.select(F.lit("catalogue").alias("kind"), "name"))
-        .distinct()
-        .withColumn("id", F.concat_ws("\u0000", "kind", "name"))
-    )
-    vec = vectors(names.select("id", "name"))
-    return names.join(vec, "id").select("kind", "name", "vector")
-
-
-def assignee_matches(patents: DataFrame, institutions: DataFrame, min_score: float = ASSIGNEE_MIN_SCORE) -> DataFrame:
-    """Per funded institution key: patents (distinct ids) and assignee names
-    linked to it. Each distinct assignee name links to its best institution
-    when the fuzzy score reaches ``min_score``."""
-    assignees = patents.where(F.col("ee_name").isNotNull()).select(F.col("ee_name").alias("id"), F.col("ee_name").alias("name")).distinct()
-    best = best_match(similar_names(assignees, institutions, FUZZY_THRESHOLD)).where(F.col("score") >= F.lit(min_score))
-    linked = patents.join(best, patents["ee_name"] == best["lid"])
-    per = linked.groupBy(F.col("rid").alias("institution_key")).agg(
-        F.count_distinct("patent_id").alias("patents"), F.count_distinct("ee_name").alias("assignee_names")
+def name_embeddings(
+    spark: SparkSession, data_dir: str, load_model: Callable[[], object] | None = None, dim: int | None = None
+) -> DataFrame:
+    """A vector for each distinct institution and catalogue name, from a
+    sentence model of ``dim`` dimensions when given."""
+    inst = read_awards(spark, data_dir, ["Institution_Name"]).select(F.lit("institution").alias("kind"), F.col("Institution_Name").alias("name"))
+    cat = read_table(spark, data_dir, "scorecard").select(F.lit("catalogue").alias("kind"), F.col("INSTNM").alias("name"))
+    names = inst.unionByName(cat).where("name is not null").distinct()
+    found = vectors(names.select(F.struct("kind", "name").alias("id"), "name"), load_model, dim)
+    return found.select("id.kind", "id.name", "vector")
+
+
+def assignee_matches(patents: DataFrame, institutions: DataFrame, similarity: float = ASSIGNEE_SIMILARITY) -> DataFrame:
+    """Patents per funded institution, by the names of their assignees.
+
+    Each assignee name links to its best institution among those whose 3-gram
+    sets are at least ``similarity`` alike. Both sides grow, so only pairs that
+    can reach it are compared. Returns ``institution_key``,
+    ``Institution_Name``, ``patents`` (distinct ids), ``assignee_names`` and
+    ``lowest_score``, the edit-distance score of the least certain link.
+    """
+    # Spellings that fold to one name are compared once.
+    named = patents.select("patent_id", "ee_name", match_key(F.col("ee_name")).alias("lid"))
+    assignees = named.select(F.col("lid").alias("id"), F.col("lid").alias("name")).where("id is not null").distinct()
+    best = best_match(similar_names(assignees, institutions, similarity))
+    per = named.join(best, "lid").groupBy(F.col("rid").alias("id")).agg(
+        F.count_distinct("patent_id").alias("patents"), F.count_distinct("ee_name").alias("assignee_names"), F.min("score").alias("lowest_score")
     )
-    return per.join(institutions.select(F.col("id").alias("institution_key"), F.col("name").alias("Institution_Name")), "institution_key").select(
-        "institution_key", "Institution_Name", "patents", "assignee_names"
+    return per.join(institutions, "id").select(
+        F.col("id").alias("institution_key"), F.col("name").alias("Institution_Name"), "patents", "assignee_names", "lowest_score"
     )
 
 
-def patent_assignee_institution_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def patent_assignee_institution_match(spark: SparkSession, data_dir: str, similarity: float = ASSIGNEE_SIMILARITY) -> DataFrame:
     """Patents per funded institution, linking assignee names by fuzzy similarity."""
-    return assignee_matches(
-        read_table(spark, data_dir, "patent_assignees"), institution_names(read_awards(spark, data_dir, NAME_FIELDS))
-    )
+    names = institution_names(read_awards(spark, data_dir, NAME_FIELDS))
+    return assignee_matches(read_table(spark, data_dir, "patent_assignees"), names, similarity)

@@ -247,17 +247,38 @@ def programme_pairs_by_duration(spark: SparkSession, data_dir: str) -> DataFrame
     return pairs_by_duration(_portfolios(spark, data_dir))
 
 
-def programme_analysis_table(awards: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per consistent investigator (ids never seen under two names): the
-    portfolio, one 0/1 column per programme type, span and span bucket.
-    Keyword counts, pair counts and pairs by duration all aggregate this."""
+def consistent_people(awards: DataFrame, categories: DataFrame) -> DataFrame:
+    """Portfolio, span and span bucket of each investigator whose id is never seen under two names."""
     inconsistent = name_conflicts(awards).select("NSF_ID").distinct()
-    people = portfolios(awards, categories).join(inconsistent, "NSF_ID", "left_anti")
-    people = with_span(people)
-    flags = [_holds(t).cast("int").alias(t.replace("-", "_")) for t in PROGRAMME_TYPES]
-    return people.select("NSF_ID", "portfolio", "awards", *flags, "first_start", "last_amendment", "span", "bucket")
+    return with_span(portfolios(awards, categories).join(inconsistent, "NSF_ID", "left_anti"))
+
+
+def analyse_programmes(people: DataFrame) -> DataFrame:
+    """All counts of the programme analysis in one table.
+
+    ``measure`` is ``keyword`` (people whose portfolio mentions ``from_type``),
+    ``pair`` (people who hold both types) or ``pair by duration`` (the same
+    within a span ``bucket``); ``people`` is the count. People are first counted
+    by portfolio and bucket, and everything else derives from these few rows.
+    """
+    groups = people.groupBy("portfolio", "categories", "bucket").agg(F.count("*").alias("n"))
+    text = lambda value: F.lit(value).cast("string")
+
+    def row(measure: str, first: str, second: str | None, span: str | None, counts: Column) -> Column:
+        return F.struct(
+            text(measure).alias("measure"), text(first).alias("from_type"), text(second).alias("to_type"), text(span).alias("bucket"),
+            F.when(counts, F.col("n")).otherwise(0).alias("people"),
+        )
+
+    rows = [row("keyword", k, None, None, F.col("portfolio").contains(k)) for k in PROGRAMME_TYPES]
+    for a, b in _pairs():
+        rows.append(row("pair", a, b, None, _holds(a) & _holds(b)))
+        rows += [row("pair by duration", a, b, span, _holds(a) & _holds(b) & (F.col("bucket") == span)) for span in DURATION_BUCKETS]
+    keys = ("measure", "from_type", "to_type", "bucket")
+    return groups.select(F.inline(F.array(*rows))).groupBy(*keys).agg(F.sum("people").alias("people")).orderBy(*keys)
 
 
 def programme_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Programme portfolio, type flags and funded span of each consistent investigator."""
-    return programme_analysis_table(read_awards(spark, data_dir, PORTFOLIO_FIELDS), read_table(spark, data_dir, "program_categories"))
+    """Keywords, programme pairs and durations over all consistent investigators."""
+    awards = read_awards(spark, data_dir, PORTFOLIO_FIELDS)
+    return analyse_programmes(consistent_people(awards, read_table(spark, data_dir, "program_categories")))

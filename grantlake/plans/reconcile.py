@@ -17,6 +17,7 @@ from grantlake.functions.columns import parse_date
 from grantlake.plans.awards import SLOT_FIELDS
 from grantlake.plans.ingest import AWARD_TABLE_COLUMNS
 from grantlake.sources.landing import keep_first, landed_documents, read_awards
+from grantlake.sources.storage import shared_dir
 from grantlake.sources.tables import API_FIELDS, read_table
 
 # Compared fields: (name, feed column, archive award column or expression).
@@ -42,7 +43,8 @@ NULL_FIELDS = [
 ]
 
 # Feed column to archive column, for conforming the feed to the award
-# table. Where two feed columns name one archive column the first wins.
+# table. Where two feed columns name one archive column, the first that isn't
+# null counts.
 FEED_TO_ARCHIVE = [
     ("id", "AwardID"),
     ("title", "AwardTitle"),
@@ -169,21 +171,38 @@ def api_xml_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile(api: DataFrame, xml: DataFrame) -> DataFrame:
-    """The reconciliation report: each new feed record (kind 'new') and each
-    differing field of a matched award (kind 'differing')."""
-    new = missing_from_archive(api, xml).select(
-        F.lit("new").alias("kind"),
-        F.col("id").alias("AwardID"),
-        F.lit(None).cast("string").alias("field"),
-        F.lit(None).cast("string").alias("api_value"),
-        F.lit(None).cast("string").alias("xml_value"),
+    """The reconciliation report of the feed against the archives, by ``kind``:
+
+    - ``new``: a feed record that the archives lack;
+    - ``differing``: a field of a matched award, with both values;
+    - ``completeness``: a field, with the share of matched awards (0 to 1) that
+      have it in the feed and in the archives.
+
+    The two sides are joined once.
+    """
+    fields = list({f[0]: f for f in [*DIFF_FIELDS, *NULL_FIELDS]}.values())
+    a = api.select(F.col("id").alias("AwardID"), *[F.col(a).alias(f"api_{n}") for n, a, _ in fields])
+    x = xml.select("AwardID", F.lit(True).alias("_found"), *[F.col(x).alias(f"xml_{n}") for n, _, x in fields])
+    shared_dir(api.sparkSession)
+    joined = a.join(x, "AwardID", "left").checkpoint()
+    matched = joined.where("_found")
+    none = F.lit(None).cast("string")
+    new = joined.where("_found is null").select(
+        F.lit("new").alias("kind"), "AwardID", none.alias("field"), none.alias("api_value"), none.alias("xml_value")
     )
-    diffs = field_differences(api, xml).select(F.lit("differing").alias("kind"), "*")
-    return new.unionByName(diffs)
+    differing = matched.select(F.lit("differing").alias("kind"), "AwardID", F.inline(_differences(matched)))
+    filled = lambda c: F.round(F.count(c) / F.count("*"), 4).cast("string")
+    shares = matched.agg(
+        F.array(
+            *[F.struct(F.lit(n).alias("field"), filled(f"api_{n}").alias("api_value"), filled(f"xml_{n}").alias("xml_value")) for n, _, _ in fields]
+        ).alias("shares")
+    )
+    completeness = shares.select(F.lit("completeness").alias("kind"), none.alias("AwardID"), F.inline("shares"))
+    return new.unionByName(differing).unionByName(completeness)
 
 
 def reconcile_api_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New feed records and field differences against the archive awards."""
+    """New feed records, field differences and completeness against the archive awards."""
     api, xml = _sources(spark, data_dir)
     return reconcile(api, xml)
 
@@ -276,23 +295,25 @@ def api_xml_completeness_by_year(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def conform_feed(api: DataFrame, target_columns: list[str]) -> DataFrame:
-    """Feed rows renamed to archive column names (first mapping wins), with
-    ``Year`` from the first amendment date, padded to ``target_columns``
-    and string nulls filled with ''."""
-    chosen: dict[str, str] = {}
-    for feed_col, archive_col in FEED_TO_ARCHIVE:
-        chosen.setdefault(archive_col, feed_col)
-    cols = []
-    for c in target_columns:
-        if c == "Year":
-            cols.append(api_year().cast("int").alias("Year"))
-        elif c in chosen:
-            cols.append(F.col(chosen[c]).alias(c))
-        else:
-            cols.append(F.lit(None).cast("string").alias(c))
-    out = api.select(*cols, "feed", "pulled_at")
-    strings = [c for c in target_columns if c != "Year"]
-    return out.fillna("", subset=strings)
+    """Feed rows in the archive's columns: renamed by ``FEED_TO_ARCHIVE``,
+    with ``Year`` from the first amendment date.
+
+    ``target_columns`` come first, empty where the feed has nothing for them.
+    Then come the other renamed columns and, under their own names, those that
+    no archive column stands for; so no feed column is lost. Null texts become
+    empty ones.
+    """
+    sources: dict[str, list[str]] = {}
+    for feed_column, archive_column in FEED_TO_ARCHIVE:
+        sources.setdefault(archive_column, []).append(feed_column)
+    mapped = {feed_column for feed_column, _ in FEED_TO_ARCHIVE}
+    texts = [c for c in [*target_columns, *[c for c in sources if c not in target_columns]] if c != "Year"]
+    columns = {c: F.coalesce(*[F.col(f) for f in sources.get(c, [])], F.lit("")).alias(c) for c in texts}
+    columns["Year"] = api_year().cast("int").alias("Year")
+    order = [*target_columns, *[c for c in columns if c not in target_columns]]
+    rest = [c for c in api.columns if c not in mapped and c not in columns]
+    kept = [F.coalesce(c, F.lit("")).alias(c) if dict(api.dtypes)[c] == "string" else F.col(c) for c in rest]
+    return api.select(*[columns[c] for c in order], *kept)
 
 
 def api_feed_conform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import brute
-from grantlake.operators.similarity import hashed_ngram_vectors, nearest_vectors
+from grantlake.operators.similarity import hashed_ngram_vectors, jaccards, most_alike
 from grantlake.plans import enrich, programmes
 
 
@@ -35,9 +35,9 @@ def test_nearest_vectors_match_numpy(spark):
     q[3] = 0.0  # a zero query vector has no defined cosine
     qn = [v / np.linalg.norm(v) if np.linalg.norm(v) else v for v in q]
     cn = [v / np.linalg.norm(v) for v in c]
-    queries = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(qn)], "id int, vector array<double>")
-    catalogue = spark.createDataFrame([(100 + i, [float(x) for x in v]) for i, v in enumerate(cn)], "id int, vector array<double>")
-    got = {r["id"]: (r["match_id"], r["cosine"]) for r in nearest_vectors(queries, catalogue).collect()}
+    queries = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(qn)], "id int, value array<double>")
+    catalogue = spark.createDataFrame([(100 + i, [float(x) for x in v]) for i, v in enumerate(cn)], "id int, value array<double>")
+    got = {r["id"]: (r["match_id"], r["likeness"]) for r in most_alike(queries, catalogue, block_rows=7).collect()}
     sims = np.array(qn) @ np.array(cn).T
     for i in range(len(qn)):
         j = int(np.argmax(np.round(sims[i], 9)))
@@ -45,6 +45,17 @@ def test_nearest_vectors_match_numpy(spark):
         assert abs(got[i][1] - sims[i, j]) < 1e-9
 
 
+def test_most_alike_sets_match_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    sets = [sorted({int(x) for x in rng.integers(0, 30, size=rng.integers(1, 12))}) for _ in range(60)]
+    frame = lambda rows: spark.createDataFrame(rows, "id int, value array<long>")
+    queries, catalogue = list(enumerate(sets[:35])), [(100 + i, s) for i, s in enumerate(sets[35:])]
+    got = {r["id"]: (r["match_id"], r["likeness"]) for r in most_alike(frame([*queries, (99, None)]), frame(catalogue), jaccards, 9).collect()}
+    alike = lambda a, b: len(set(a) & set(b)) / len(set(a) | set(b))
+    assert got == {i: min(((c, alike(s, t)) for c, t in catalogue), key=lambda x: (-x[1], x[0])) for i, s in queries}
+    assert most_alike(frame(queries), frame([]), jaccards).isEmpty()
+
+
 def test_hashed_vectors_are_unit_or_null(spark):
     names = spark.createDataFrame([(1, "State University"), (2, ""), (3, None), (4, "Tech Inst.")], "id int, name string")
     got = {r["id"]: r["vector"] for r in hashed_ngram_vectors(names, dim=32).collect()}
