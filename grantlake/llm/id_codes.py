@@ -176,6 +176,9 @@ class Encoder(dict):
         vocabulary = self.library.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for t, i in vocabulary.items() if t.startswith("Ġ")]] = True  # how the vocabulary writes a space
+        self.breaks = np.zeros(len(self.opens), bool)
+        self.breaks[vocabulary["Ċ"]] = True  # and a line break
+        self.single_break = re.compile(r"\n(?=\S)(?<=\S\n)").sub
         self.forget()
 
     def forget(self) -> None:
@@ -185,29 +188,35 @@ class Encoder(dict):
         self.ids, self.first = array("I", [END_ID]), array("q", [0, 1])
 
     def cut(self, text: str) -> list[str]:
-        """The parts of ``text``: a word stands for itself with a space in front, anything else has a zero
-        character in front, and an empty part is the document's end."""
+        """The parts of ``text``: a word stands for itself with a space in front, or opens with the line break
+        before it; anything else has a zero character in front, and an empty part is the document's end."""
         if any(s in text for s in self.special):  # the library cuts at these first, so the whole text is one part
             return [f"\0{text}", ""]
         if self.wide_space(text) is None and "\0" not in text:
-            return f"\0{text} ".split(" ") if text else [""]
+            return f"\0{self.single_break(' \n', text)} ".split(" ") if text else [""]
         return [*(p[1:] if p[0] == " " and p[1:2].strip().strip("\0") else f"\0{p}" for p in self.parts(text)), ""]
 
-    def _learn(self, parts: list[str]) -> None:
-        """Encode new parts, words many to a call."""
-        words = [p for p in parts if p[0] != "\0"]
-        texts = [" " + " ".join(words[i : i + JOINED]) for i in range(0, len(words), JOINED)]
+    def _learn_words(self, words: list[str], before: str, opens: np.ndarray) -> None:
+        """Encode words with ``before`` in front; only their first ids are among ``opens``."""
+        if not words:
+            return
+        texts = [before + before.join(words[i : i + JOINED]) for i in range(0, len(words), JOINED)]
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable([e.ids for e in found]), np.uint32)
-        starts = np.flatnonzero(self.opens[ids])
+        starts = np.flatnonzero(opens[ids])
         number, end = len(self.first) - 1, len(self.ids)
         self.update(zip(words, range(number, number + len(starts)), strict=True))
         self.ids.frombytes(ids.tobytes())
-        self.first.frombytes((end + np.append(starts, len(ids))[1:]).astype(np.int64).tobytes() if words else b"")
+        self.first.frombytes((end + np.append(starts, len(ids))[1:]).astype(np.int64).tobytes())
+
+    def _learn(self, parts: list[str]) -> None:
+        """Encode new parts, words many to a call."""
+        self._learn_words([p for p in parts if p[0] not in "\0\n"], " ", self.opens)
+        self._learn_words([p for p in parts if p[0] == "\n" and p.count("\n") == 1], "", self.breaks)
         for part in parts:
-            if part[0] == "\0":
+            if part not in self:
                 self[part] = len(self.first) - 1
-                self.ids.extend(self.library.encode(part[1:], add_special_tokens=False).ids)
+                self.ids.extend(self.library.encode(part.removeprefix("\0"), add_special_tokens=False).ids)
                 self.first.append(len(self.ids))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
