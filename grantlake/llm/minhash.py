@@ -7,13 +7,16 @@ number (optimal densification), so that signatures of similar sets agree bin
 by bin. Runs of bins form bands, and documents that agree in a band share a
 bucket.
 
-A bucket does not emit its pairs. Its members are compared with one centre
-(a star), on their full shingle sets. Two documents above the threshold share
-several buckets, and in most of them one is the centre or resembles it. Only
-in a family of documents that are all close to the threshold can a link
-escape that way; there, a second band parts the buckets, and each part gets a
-centre of its own. The number of comparisons stays in proportion to the
-members, however large a bucket is.
+A bucket does not emit its pairs. Its members are first compared with one
+centre (a star), on their full shingle sets, which joins most families in a
+number of comparisons in proportion to the members.
+
+Links that no centre sees are found among the members of buckets that still
+hold several components. Each set is ordered from rare to common shingles; two
+sets above the threshold must then share a shingle near the start of both, at
+places that leave room for the overlap they need. All pairs that meet this
+condition and are not in one component yet are compared, so that no link
+between members of a bucket is lost, however crowded it is.
 
 Documents with equal shingle sets are one node throughout, so exact copies
 never meet in a bucket.
@@ -36,10 +39,10 @@ from grantlake.sources.tables import read_table
 BINS = 256
 #: Largest share of the pairs exactly at the threshold that may share no bucket.
 MISSED = 1e-5
-#: Second bands by which a bucket is parted.
-SECOND_BANDS = 8
-#: A pair above this share of the threshold is close.
-NEAR = 0.75
+#: Rounds of stars over shared rare shingles before all remaining pairs are compared.
+STARS = 2
+#: Shingles are counted by this many leading bits of their hash.
+COUNT_BITS = 20
 
 
 def band_rows(similarity: float, bins: int = BINS, missed: float = MISSED) -> int:
@@ -126,9 +129,8 @@ def _sets(width: int):
     return run
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (centre, node) whose full sets are alike, or nearly so, with ``linked`` for the first."""
-    percent = round(similarity * 100)
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (centre, node) whose full sets are at least ``percent`` alike."""
     own = sets.select("node", F.col("shingles").alias("a"))
     other = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("b"))
     both = F.size(F.array_intersect("a", "b")).cast("long")
@@ -137,11 +139,87 @@ def _compared(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         pairs.join(own, "node")
         .join(other, "centre")
         .select("centre", "node", both.alias("both"), size.alias("size"))
-        .where(F.col("both") >= (F.col("size") - F.col("both")) * NEAR * similarity)
-        .select("centre", "node", (F.col("both") * 100 >= (F.col("size") - F.col("both")) * percent).alias("linked"))
+        .where(F.col("both") * 100 >= (F.col("size") - F.col("both")) * percent)
+        .select("centre", "node")
     )
 
 
+def _starts(counts: np.ndarray, percent: int):
+    """The rarest shingles of each set, as many as a set of any size that is ``percent`` alike must meet."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shingles")
+            ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            flat = lists.flatten().to_numpy().view(np.uint64)
+            found = [np.zeros(0, np.uint64)]
+            for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+                own = flat[a:b]
+                order = np.lexsort((own, counts[own >> np.uint64(64 - COUNT_BITS)]))
+                found.append(own[order[: (b - a) * (100 - percent) // 100 + 1]])
+            taken = np.array([len(f) for f in found[1:]], np.int64)
+            row = np.repeat(np.arange(len(taken)), taken)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(taken) - taken, taken)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate(found).view(np.int64)),
+                    batch.column("node").take(pa.array(row)),
+                    pa.array(np.diff(ends).astype(np.int64)[row]),
+                    pa.array(at.astype(np.int64)),
+                ],
+                ["shingle", "node", "size", "at"],
+            )
+
+    return run
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Rows (shingle, node, size, at) for the start of each set, in one order from rare to common for all sets."""
+    slot = F.shiftrightunsigned("shingle", 64 - COUNT_BITS).alias("slot")
+    found = sets.select(F.explode("shingles").alias("shingle")).groupBy(slot).count().toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[found.column("slot").to_numpy()] = found.column("count").to_numpy()
+    return sets.mapInArrow(_starts(counts, percent), "shingle long, node long, size long, at long")
+
+
+def _with_labels(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def _missed_links(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Labels after all links between members of one bucket, of which ``links`` are known."""
+    labels = _labels(links)
+    now = _with_labels(members.select("node", "bucket"), labels)
+    mixed = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    still = now.join(mixed, "bucket", "left_semi").select("node").distinct()
+    starts = _rare_shingles(sets.join(still, "node", "left_semi").checkpoint(), percent)
+    # Of two sets, the smaller one has the shared shingle early enough for a partner of its own size.
+    early = F.expr(f"(size - at) * {100 + percent} >= {2 * percent} * size")
+
+    def open_groups(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max(early).alias("early"))
+        return rows.join(groups.where("low <> high and early"), "shingle", "left_semi")
+
+    starts = open_groups(_with_labels(starts, labels)).drop("label").checkpoint()
+    fits = F.expr(f"a.label <> b.label and least(a.size - a.at, b.size - b.at) * {100 + percent} >= {percent} * (a.size + b.size)")
+    pair = (F.least("a.node", "b.node").alias("centre"), F.greatest("a.node", "b.node").alias("node"))
+    for turn in range(STARS + 1):
+        rows = open_groups(_with_labels(starts, labels)).checkpoint()
+        first = rows.where(early)
+        if turn < STARS:
+            order = F.xxhash64("node", F.lit(turn))
+            first = first.groupBy("shingle").agg(F.min_by(F.struct("node", "label", "size", "at"), order).alias("c")).select("shingle", "c.*")
+            once = F.lit(True)
+        else:
+            once = F.expr("a.size < b.size or a.size = b.size and a.node < b.node")
+        met = first.alias("a").join(rows.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & fits & once)
+        more = _linked(met.select(*pair).distinct(), sets, percent).checkpoint()
+        if not more.isEmpty():
+            links = links.union(more)
+            labels = _labels(links)
+    return labels
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """Component of every document under links of at least ``similarity``.
 
@@ -156,7 +234,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     spark = docs.sparkSession
     shared_dir(spark)
     docs = only(docs, "doc_id", "text")
-    bands = BINS // band_rows(similarity)
+    percent = round(similarity * 100)
     sketched = docs.mapInArrow(
         _sketch(width, similarity), "doc_id long, n_shingles long, set_id binary, buckets array<long>"
     ).checkpoint()
@@ -172,29 +250,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
         .mapInArrow(_sets(width), "node long, shingles array<long>")
         .checkpoint()
     )
-    compared = _compared(stars, sets, similarity).checkpoint()
-    links = compared.where("linked").select("centre", "node")
-    labels = _labels(links)
-    # Documents that nearly equal a centre meet it, or its like, in most of their buckets, so that a link between two
-    # of them can escape. A second band parts their buckets, and each part gets a centre.
-    close = compared.where("not linked").select(F.explode(F.array("centre", "node")).alias("node")).distinct()
-    now = members.where("n > 2").join(close, "node", "left_semi").join(labels, "node", "left")
-    now = now.select("node", "bucket", F.coalesce("label", "node").alias("label"))
-    now = now.join(nodes.select(F.col("doc_id").alias("node"), "buckets"), "node")
-    at = F.array_position("buckets", F.col("bucket")).cast("int") - 1
-    second = F.array(*[F.get("buckets", (at + k) % bands) for k in range(1, SECOND_BANDS + 1)])
-    parts = now.select("node", "label", "bucket", F.explode(second).alias("second"))
-    parts = parts.select("node", "label", F.xxhash64("bucket", "second").alias("part"))
-    centres = parts.groupBy("part").agg(F.min_by(F.struct("node", "label"), F.xxhash64("part", "node")).alias("c"))
-    pairs = (
-        parts.join(centres, "part")
-        .where("label <> c.label")
-        .select(F.least("node", "c.node").alias("centre"), F.greatest("node", "c.node").alias("node"))
-        .distinct()
-    )
-    more = _compared(pairs, sets, similarity).where("linked").select("centre", "node").checkpoint()
-    if not more.isEmpty():
-        labels = _labels(links.union(more))
+    links = _linked(stars, sets, percent).checkpoint()
+    labels = _missed_links(members, sets, links, percent)
     labelled = classes.join(labels, "node", "left").select("set_id", F.coalesce("label", "node").alias("component_id"))
     return (
         sketched.select("doc_id", "n_shingles", "set_id")

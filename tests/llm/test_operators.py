@@ -74,6 +74,18 @@ def test_crowded_buckets_lose_no_link(spark):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == groups(rows, 5, 80)
 
 
+def test_copies_behind_other_centres_are_linked(spark):
+    # Many texts quote 11 of 19 parts of a passage, and two later ones are near copies of it; made up for this test.
+    draw = np.random.default_rng(2)
+    passage = [f"common{i}" for i in range(950)]
+    quoted = [sorted(draw.permutation(19)[:11]) for _ in range(400)]
+    rows = {i: " ".join(w for k in parts for w in passage[50 * k : 50 * k + 50]) for i, parts in enumerate(quoted)}
+    rows[1000] = " ".join([*passage, "first"])
+    rows[1001] = " ".join([*passage, "second"])
+    got = rows_by_id(minhash.near_duplicates(spark.createDataFrame(list(rows.items()), "doc_id long, text string")))
+    assert got[1001]["component_id"] == 1000
+
+
 def test_line_counts_equal_plain_python(spark, folder, texts):
     for i, r in rows_by_id(line_rules.document_line_quality(spark, folder)).items():
         words = re.findall(WORD, texts[i])
