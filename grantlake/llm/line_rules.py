@@ -1,8 +1,11 @@
 """Line-first cleaning of documents, in built-in column functions only.
 
-Every line is judged by itself: running text has letters, few symbols, no
-separator bars of a menu, no shouted capitals and none of the usual
-boilerplate phrases. Lines that fail are removed, and a document that loses
+Running text has letters, few symbols, sentence marks that are neither
+missing from a long line nor doubled again and again, no separators of a menu,
+no shouted capitals and none of the usual boilerplate phrases. Menus with one
+entry a line show as runs of short lines without a closing mark; a single such
+line can be a heading, and longer ones can be wrapped text, so both stay.
+Lines that fail are removed, and a document that loses
 too much of its text this way is rejected as a whole. Beside that verdict
 stand plain counts, two of which reject a document outright: too few words,
 or too many words inside passages that the document repeats.
@@ -17,6 +20,17 @@ from grantlake.sources.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
+#: Marks that part the entries of a menu; some also stand in prose, which ends in a closing mark.
+SEPARATORS = " [·•∙›»→/] "
+OPEN_END = r"[\p{L}\p{N}]\s*$"
+#: A menu entry on a line of its own: up to four words without a closing mark.
+ENTRY = r"^\s*(\S{1,20}\s+){0,3}\S{0,19}[\p{L}\p{N}]\s*$"
+#: Three doubled marks in a row, as in advertisements.
+DOUBLED_MARKS = r"([!?]{2,}[^!?]+){2}[!?]{2}"
+#: Sentence marks, and letters of scripts that are written without them (Thai, Lao, Khmer).
+SENTENCE = r"[.,;:!?…。，、！？،؟।\u0E00-\u0EFF\u1780-\u17FF]"
+#: A line of this many characters holds a sentence mark.
+LONG_LINE = 200
 #: Phrases of page furniture; a line that holds one is not running text.
 BOILERPLATE = (
     "all rights reserved|terms of use|privacy policy|cookie policy|accept cookies|use cookies|sign up|log in|"
@@ -71,9 +85,27 @@ def is_running_text(line: Column) -> Column:
     left = lambda pattern: F.char_length(F.regexp_replace(line, pattern, ""))
     few_symbols = (size - left(SYMBOLS)) * 20 <= size
     no_menu = (size - F.char_length(F.replace(line, F.lit(" | "), F.lit("")))) < 9
+    no_trail = ((size - left(SEPARATORS)) < 9) | ~line.rlike(OPEN_END)
+    marked = ((size < LONG_LINE) | line.rlike(SENTENCE)) & ~line.rlike(DOUBLED_MARKS)
     not_shouted = (F.lower(line) == line) | (F.upper(line) != line) | (size < 20)
     has_letters = left(r"\p{L}+") * 2 <= size
-    return few_symbols & no_menu & not_shouted & has_letters & ~F.lower(line).rlike(BOILERPLATE) | (F.trim(line) == "")
+    return few_symbols & no_menu & no_trail & marked & not_shouted & has_letters & ~F.lower(line).rlike(BOILERPLATE) | (F.trim(line) == "")
+
+
+def running_lines(text: Column) -> Column:
+    """The lines that pass every rule and are not in a run of three or more menu entries; blank lines do not end a run."""
+
+    def keep(parts: Column) -> Column:
+        def outside(entry: Column) -> Column:
+            at = lambda i: F.coalesce(F.get(entry, i), F.lit(False))
+            in_run = lambda i: at(i) & (at(i - 1) & (at(i - 2) | at(i + 1)) | at(i + 1) & at(i + 2))
+            return F.filter(parts, lambda part, i: ~in_run(i))
+
+        return bound(F.transform(parts, lambda part: part.rlike(ENTRY)), outside)
+
+    # Each part is a line with the blank lines after it.
+    parts = F.split(text, r"\n(?=[^\n]*[^\x20\x09-\x0D])")
+    return F.filter(F.split(F.array_join(bound(parts, keep), "\n"), "\n"), is_running_text)
 
 
 def judge_lines(docs: DataFrame) -> DataFrame:
@@ -89,7 +121,7 @@ def judge_lines(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.split(text, "\n")
     with_word = F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    clean = F.array_join(F.filter(lines, is_running_text), "\n")
+    clean = F.array_join(running_lines(text), "\n")
     letters = lambda words: F.aggregate(words, F.lit(0).cast("long"), lambda a, w: a + F.char_length(w))
     measured = bound(
         words_of(text),

@@ -110,6 +110,16 @@ def test_line_rules_keep_prose_and_drop_junk(spark):
     assert "Sport" not in got[2]["clean_text"] and prose in got[2]["clean_text"]
 
 
+def test_menus_and_doubled_marks_are_removed(spark):
+    prose = "The committee met on Tuesday to discuss the annual budget.\nIt agreed, after some debate, on a modest increase for\nlibraries and schools."
+    # Page furniture made up for this test.
+    junk = ["Home\n\nAbout us\nContact", "Home · News · Sport · Weather", "Buy!! this!! now!!", "cheap flights hotel " * 12]
+    rows = [(i, f"Budget talks\n\n{prose}\n{x}") for i, x in enumerate(junk)] + [(9, "\n".join(f"Topic {i}" for i in range(30)))]
+    got = rows_by_id(line_rules.judge_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {got[i]["clean_text"] for i in range(len(junk))} == {f"Budget talks\n\n{prose}"}
+    assert not got[9]["kept"]
+
+
 def test_languages_of_unseen_texts(spark, data_root):
     found = language.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
     truth = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
