@@ -22,13 +22,14 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 #: Marks that part the entries of a menu; some also stand in prose, which ends in a closing mark.
 SEPARATORS = " [·•∙›»→/] "
-OPEN_END = r"[\p{L}\p{N}]\s*$"
+OPEN_END = r"[\p{L}\p{M}\p{N}]\s*$"
 #: A menu entry on a line of its own: up to four words without a closing mark.
-ENTRY = r"^\s*(\S{1,20}\s+){0,3}\S{0,19}[\p{L}\p{N}]\s*$"
+ENTRY = r"^\s*(\S{1,20}\s+){0,3}\S{0,19}[\p{L}\p{M}\p{N}]\s*$"
 #: Three doubled marks in a row, as in advertisements.
 DOUBLED_MARKS = r"([!?]{2,}[^!?]+){2}[!?]{2}"
-#: Sentence marks, and letters of scripts that are written without them (Thai, Lao, Khmer).
-SENTENCE = r"[.,;:!?…。，、！？،؟।\u0E00-\u0EFF\u1780-\u17FF]"
+#: Sentence marks (after those of Latin and Chinese: Arabic and Urdu, Devanagari, Burmese, Ethiopic, Armenian, Tibetan),
+#: and letters of scripts that are written without them (Thai, Lao, Khmer).
+SENTENCE = r"[.,;:!?…。，、！？；：،؛؟۔।॥၊။፡-፧։՝༎།\u0E00-\u0EFF\u1780-\u17FF]"
 #: A line of this many characters holds a sentence mark.
 LONG_LINE = 200
 #: Phrases of page furniture; a line that holds one is not running text.
@@ -88,7 +89,7 @@ def is_running_text(line: Column) -> Column:
     no_trail = ((size - left(SEPARATORS)) < 9) | ~line.rlike(OPEN_END)
     marked = ((size < LONG_LINE) | line.rlike(SENTENCE)) & ~line.rlike(DOUBLED_MARKS)
     not_shouted = (F.lower(line) == line) | (F.upper(line) != line) | (size < 20)
-    has_letters = left(r"\p{L}+") * 2 <= size
+    has_letters = left(r"[\p{L}\p{M}]+") * 2 <= size  # vowel signs are marks
     return few_symbols & no_menu & no_trail & marked & not_shouted & has_letters & ~F.lower(line).rlike(BOILERPLATE) | (F.trim(line) == "")
 
 

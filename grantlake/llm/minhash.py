@@ -25,6 +25,7 @@ never meet in a bucket.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,12 @@ BINS = 256
 MISSED = 1e-5
 #: Rounds of stars over shared rare shingles before all remaining pairs are compared.
 STARS = 2
+#: Bits of a set's parity map.
+PARITY_BITS = 512
+#: Slots, in bits, of the map that tells whose sets are needed.
+ID_BITS = 24
+#: Bucket members that one task handles.
+MEMBERS = 50_000
 #: Shingles are counted by this many leading bits of their hash.
 COUNT_BITS = 20
 
@@ -90,6 +97,17 @@ def signatures(sets: list[np.ndarray], bins: int = BINS) -> np.ndarray:
     return out
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, which slots of a small table hold an odd number of its hashes, as 64-bit numbers.
+
+    Two sets differ in at least as many hashes as their maps differ in bits.
+    """
+    odd = np.zeros((len(sets), PARITY_BITS), np.uint8)
+    for i, found in enumerate(sets):
+        odd[i] = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd, axis=1).view(np.int64)
+
+
 def _sketch(width: int, similarity: float):
     rows = band_rows(similarity)
     bands = BINS // rows
@@ -111,37 +129,85 @@ def _sketch(width: int, similarity: float):
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(np.cumsum(counts, dtype=np.int32), pa.array(keys.ravel())),
+                    pa.FixedSizeListArray.from_arrays(pa.array(parities(sets).ravel()), PARITY_BITS // 64).cast(pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_id", "buckets"],
+                ["doc_id", "n_shingles", "set_id", "buckets", "parity"],
             )
 
     return run
 
 
-def _sets(width: int):
+def _id_slots(ids: pa.Array) -> np.ndarray:
+    return (mix(ids.fill_null(0).to_numpy().astype(np.int64).view(np.uint64)) >> np.uint64(64 - ID_BITS)).astype(np.int64)
+
+
+def _used_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(_id_slots(batch.column(0)) + 1)], ["slot"])
+
+
+def _id_map(ids: DataFrame) -> np.ndarray:
+    """A table of fixed size, true for the slots of ``ids``."""
+    used = ids.mapInArrow(_used_slots, "slot long").groupBy(F.bitmap_bucket_number("slot").alias("part"))
+    found = np.zeros((1 << ID_BITS) // 8, np.uint8)
+    for part, bits in used.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot"))).collect():
+        found[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return found
+
+
+def _sets(width: int, wanted: np.ndarray):
+    """The full sets of the documents whose ids the map ``wanted`` holds, and of a few that share their slots."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in steps(batches):
-            sets = list(shingle_sets(step.column("text"), width))
-            ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-            flat = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([step.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(flat))], ["node", "shingles"])
+        for batch in batches:
+            slot = _id_slots(batch.column("doc_id"))
+            batch = batch.filter(pa.array((wanted[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)))
+            for step in steps(iter([batch])):
+                sets = list(shingle_sets(step.column("text"), width))
+                ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+                flat = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([step.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(flat))], ["node", "shingles"])
 
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (centre, node) whose full sets are at least ``percent`` alike."""
-    own = sets.select("node", F.col("shingles").alias("a"))
-    other = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("b"))
-    both = F.size(F.array_intersect("a", "b")).cast("long")
-    size = F.size("a").cast("long") + F.size("b")
-    return (
-        pairs.join(own, "node")
-        .join(other, "centre")
-        .select("centre", "node", both.alias("both"), size.alias("size"))
-        .where(F.col("both") * 100 >= (F.col("size") - F.col("both")) * percent)
-        .select("centre", "node")
-    )
+class Nodes(NamedTuple):
+    """Distinct shingle sets, and how to compare them."""
+
+    #: ``node`` and ``shingles``
+    sets: DataFrame
+    #: ``node``, ``n_shingles`` and ``parity``
+    marks: DataFrame
+    percent: int
+    #: Tasks for tables of nodes and pairs, which are much smaller than the texts.
+    tasks: int
+
+    def possible(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` (centre, node) without those whose sizes or parity maps rule out that they are alike."""
+        side = lambda name, n, parity: self.marks.select(F.col("node").alias(name), F.col("n_shingles").alias(n), F.col("parity").alias(parity))
+        bits = " + ".join(f"bit_count(p[{i}] ^ q[{i}])" for i in range(PARITY_BITS // 64))
+        differ = F.greatest(F.expr(bits), F.abs(F.col("n") - F.col("m")))
+        size = F.col("n") + F.col("m")
+        both = pairs.join(side("node", "n", "p"), "node").coalesce(self.tasks).join(side("centre", "m", "q"), "centre").coalesce(self.tasks)
+        return both.where((size - differ) * 100 >= (size + differ) * self.percent).select("centre", "node")
+
+    def linked(self, pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` (centre, node) whose full sets are alike."""
+        own = self.sets.select("node", F.col("shingles").alias("a"))
+        other = self.sets.select(F.col("node").alias("centre"), F.col("shingles").alias("b"))
+        both = F.size(F.array_intersect("a", "b")).cast("long")
+        size = F.size("a").cast("long") + F.size("b")
+        return (
+            self.possible(pairs)
+            .join(own, "node")
+            .coalesce(self.tasks)
+            .join(other, "centre")
+            .coalesce(self.tasks)
+            .select("centre", "node", both.alias("both"), size.alias("size"))
+            .where(F.col("both") * 100 >= (F.col("size") - F.col("both")) * self.percent)
+            .select("centre", "node")
+            .checkpoint()
+        )
 
 
 def _starts(counts: np.ndarray, percent: int):
@@ -186,25 +252,26 @@ def _with_labels(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
-def _missed_links(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+def _missed_links(members: DataFrame, nodes: Nodes, links: DataFrame) -> DataFrame:
     """Labels after all links between members of one bucket, of which ``links`` are known."""
+    percent, few = nodes.percent, lambda df: df.coalesce(nodes.tasks)
     labels = _labels(links)
-    now = _with_labels(members.select("node", "bucket"), labels)
-    mixed = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    still = now.join(mixed, "bucket", "left_semi").select("node").distinct()
-    starts = _rare_shingles(sets.join(still, "node", "left_semi").checkpoint(), percent)
+    now = few(_with_labels(members.select("node", "bucket"), labels))
+    mixed = few(now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high"))
+    still = few(now.join(mixed, "bucket", "left_semi")).select("node").distinct()
+    starts = _rare_shingles(few(nodes.sets.join(still, "node", "left_semi")).checkpoint(), percent)
     # Of two sets, the smaller one has the shared shingle early enough for a partner of its own size.
     early = F.expr(f"(size - at) * {100 + percent} >= {2 * percent} * size")
 
     def open_groups(rows: DataFrame) -> DataFrame:
         groups = rows.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max(early).alias("early"))
-        return rows.join(groups.where("low <> high and early"), "shingle", "left_semi")
+        return few(rows.join(few(groups.where("low <> high and early")), "shingle", "left_semi")).checkpoint()
 
-    starts = open_groups(_with_labels(starts, labels)).drop("label").checkpoint()
+    starts = open_groups(few(_with_labels(starts, labels))).drop("label")
     fits = F.expr(f"a.label <> b.label and least(a.size - a.at, b.size - b.at) * {100 + percent} >= {percent} * (a.size + b.size)")
     pair = (F.least("a.node", "b.node").alias("centre"), F.greatest("a.node", "b.node").alias("node"))
+    rows = open_groups(few(_with_labels(starts, labels)))
     for turn in range(STARS + 1):
-        rows = open_groups(_with_labels(starts, labels)).checkpoint()
         first = rows.where(early)
         if turn < STARS:
             order = F.xxhash64("node", F.lit(turn))
@@ -213,10 +280,11 @@ def _missed_links(members: DataFrame, sets: DataFrame, links: DataFrame, percent
         else:
             once = F.expr("a.size < b.size or a.size = b.size and a.node < b.node")
         met = first.alias("a").join(rows.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & fits & once)
-        more = _linked(met.select(*pair).distinct(), sets, percent).checkpoint()
+        more = nodes.linked(few(few(met.select(*pair)).distinct()))
         if not more.isEmpty():
             links = links.union(more)
             labels = _labels(links)
+            rows = open_groups(few(_with_labels(starts, labels)))
     return labels
 
 
@@ -236,7 +304,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     docs = only(docs, "doc_id", "text")
     percent = round(similarity * 100)
     sketched = docs.mapInArrow(
-        _sketch(width, similarity), "doc_id long, n_shingles long, set_id binary, buckets array<long>"
+        _sketch(width, similarity), "doc_id long, n_shingles long, set_id binary, buckets array<long>, parity array<long>"
     ).checkpoint()
     # Equal sets become one node, named by its smallest document.
     classes = sketched.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"))
@@ -244,14 +312,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     members = nodes.select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1")
     members = members.join(shared, "bucket").checkpoint()
-    stars = members.where("node <> centre").select("centre", "node").distinct()
-    sets = (
-        docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .mapInArrow(_sets(width), "node long, shingles array<long>")
-        .checkpoint()
-    )
-    links = _linked(stars, sets, percent).checkpoint()
-    labels = _missed_links(members, sets, links, percent)
+    tasks = members.count() // MEMBERS + 1
+    stars = members.where("node <> centre").select("centre", "node").coalesce(tasks).distinct().coalesce(tasks)
+    wanted = _id_map(members.select("node").coalesce(tasks))
+    sets = docs.mapInArrow(_sets(width, wanted), "node long, shingles array<long>").checkpoint()
+    marks = nodes.select(F.col("doc_id").alias("node"), "n_shingles", "parity")
+    found = Nodes(sets, marks, percent, tasks)
+    labels = _missed_links(members, found, found.linked(stars))
     labelled = classes.join(labels, "node", "left").select("set_id", F.coalesce("label", "node").alias("component_id"))
     return (
         sketched.select("doc_id", "n_shingles", "set_id")

@@ -105,20 +105,37 @@ class Lattice(dict):
         return number
 
     def search(self, segment: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations with their scores, best first, by backward A* search."""
-        heuristic = self.forward(segment)[0]
+        """The ``n`` best segmentations with their scores, best first, by backward A* search.
+
+        An entry of the queue stands for the best segmentation that ends in its
+        parts, whose score is known. So no more entries are kept than
+        segmentations are wanted, and each holds only its last part and a link
+        to the entry it comes from.
+        """
+        heuristic, second, back = self.forward(segment)
         found: list[tuple[float, tuple[int, ...]]] = []
-        queue: list[tuple[float, int, float, tuple[int, ...]]] = [(-heuristic[-1], len(segment), 0.0, ())]
+        queue: list[tuple[float, int, float, tuple | None]] = [(heuristic[-1], len(segment), 0.0, None)]
         while queue and len(found) < n:
-            _, end, done, ids = heapq.heappop(queue)
+            best, end, done, parts = queue.pop(0)
+            wanted = n - len(found) - 1
+            # Where no other way to the start can enter the queue, only the best is followed.
+            while end and len(queue) == wanted and (not queue or done + second[end] <= queue[-1][0]):
+                weight, ids = self.edge(segment[back[end] : end])
+                end, done, parts = back[end], done + weight, (ids, parts)
             if not end:
-                found.append((done, ids))
+                ids = []
+                while parts:
+                    ids.extend(parts[0])
+                    parts = parts[1]
+                found.append((done, tuple(ids)))
                 continue
             for start in range(max(0, end - self.pieces.longest), end):
                 edge = self.edge(segment[start:end])
                 if edge:
                     score = done + edge[0]
-                    heapq.heappush(queue, (-(score + heuristic[start]), start, score, edge[1] + ids))
+                    queue.append((score + heuristic[start], start, score, (edge[1], parts)))
+            queue.sort(key=lambda entry: -entry[0])
+            del queue[wanted + 1 :]
         return found
 
     def encode(self, texts: list[str], n: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[dict]]]:

@@ -14,7 +14,8 @@ network improves. What the words say is taken from the other half of the
 training texts, so that no text vouches for its own words.
 
 The model is fitted on at most ``SAMPLE`` texts of each label, picked by a
-hash of their id and at most ``LONGEST`` characters long. Whole texts are
+hash of their id. Of a text above ``LONGEST`` characters it reads ``PIECES``
+pieces at even distances, which have that length together. Whole texts are
 scored, whatever their length.
 """
 
@@ -26,7 +27,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.llm.batches import LETTERS, Words, hash_words, held_out, mix, only, steps, utf8_bytes
@@ -34,6 +35,7 @@ from grantlake.sources.tables import read_table
 
 SAMPLE = 1500
 LONGEST = 20_000
+PIECES = 10
 WINDOW = 32
 STRIDE = 16
 HIDDEN = 8
@@ -214,8 +216,14 @@ def evidence_from(seen: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return (odds[1] - odds[0]).astype(np.float32)
 
 
-def train(texts: list[str], toxic: np.ndarray, prior: float, rounds: int = 12, seed: int = 0) -> Model:
-    """A model from labelled texts; ``prior`` is the share of toxic ones where it will be used."""
+def train(texts: list[str], toxic: np.ndarray, prior: float, rounds: int = 12, seed: int = 0) -> Model | None:
+    """A model from labelled texts; ``prior`` is the share of toxic ones where it will be used.
+
+    None if the texts with words don't have both labels.
+    """
+    worded = np.array([len(read_words(pa.array([text])).order) > 0 for text in texts], bool)
+    if len(np.unique(toxic[worded])) < 2:
+        return None
     half = np.zeros(len(texts), np.int64)
     for label in (0, 1):  # each half has its share of either label
         half[toxic == label] = np.arange(np.sum(toxic == label)) % 2
@@ -275,14 +283,22 @@ def text_features(top: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
     return np.stack([np.clip(top, -8, 8), np.log(n_windows), np.ones(len(top))], axis=1)
 
 
+def in_pieces(text: Column) -> Column:
+    """``text``, or its pieces if it is longer than ``LONGEST``."""
+    size, piece = F.char_length(text), LONGEST // PIECES
+    start = lambda i: (F.lit(1) + i * (size - piece) / (PIECES - 1)).cast("int")
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: F.substr(text, start(i), F.lit(piece)))
+    return F.when(size <= LONGEST, text).otherwise(F.array_join(pieces, " "))
+
+
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model | None:
-    """A model from ``labelled`` (``doc_id``, ``text``, ``toxic``); None if only one label occurs."""
+    """A model from ``labelled`` (``doc_id``, ``text``, ``toxic``); None if texts with words have only one label."""
     rows = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
     counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return None
     place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / F.lit(2.0**63)
-    rows = rows.where(F.char_length("text") <= LONGEST).select("doc_id", "text", "toxic")
+    rows = rows.select("doc_id", in_pieces(F.col("text")).alias("text"), "toxic")
     picked = [
         rows.where((F.col("toxic") == label) & (place < 1.2 * sample / n)).orderBy(F.xxhash64("doc_id")).limit(sample)
         for label, n in sorted(counts.items())
