@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from grantlake.sources.storage import shared_dir
 
+#: Edges that one task handles.
+EDGES = 200_000
+
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
     """Label both sides of ``edges`` (columns ``left``, ``right``, no nulls)
@@ -32,21 +35,22 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     shared_dir(edges.sparkSession)
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
     e = e.checkpoint(eager=True)
+    # A small graph takes few tasks, however many partitions the session shuffles into.
+    tasks = e.count() // EDGES + 1
+    e = e.coalesce(tasks)
     labels = e.select(F.col("l").alias("node"), F.col("l").alias("label")).distinct()
     seen = None
     while True:
-        right_labels = (
-            e.join(labels, e["l"] == labels["node"]).groupBy("r").agg(F.min("label").alias("label"))
-        )
-        new = (
-            e.join(right_labels, "r").groupBy(F.col("l").alias("node")).agg(F.min("label").alias("label"))
-        )
+        met = e.join(labels, e["l"] == labels["node"]).coalesce(tasks)
+        right_labels = met.groupBy("r").agg(F.min("label").alias("label")).coalesce(tasks)
+        met = e.join(right_labels, "r").coalesce(tasks)
+        new = met.groupBy(F.col("l").alias("node")).agg(F.min("label").alias("label")).coalesce(tasks)
         # Pointer jumping: a label's own label is in the same component and no larger.
         hop = new.alias("a").join(new.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
             F.col("a.node").alias("node"),
             F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
         )
-        labels = hop.checkpoint(eager=True)
+        labels = hop.coalesce(tasks).checkpoint(eager=True)
         # Labels only fall, so the rounds end; equal hash sums mean that none fell.
         mark = F.xxhash64("node", "label")
         state = labels.agg(F.bit_xor(mark), F.sum(F.pmod(mark, F.lit(1 << 31)))).first()
