@@ -50,6 +50,8 @@ ID_BITS = 24
 MEMBERS = 50_000
 #: Shingles are counted by this many leading bits of their hash.
 COUNT_BITS = 20
+#: Whether a shingle is in several sets is kept by this many.
+SHARED_BITS = 26
 
 
 def band_rows(similarity: float, bins: int = BINS, missed: float = MISSED) -> int:
@@ -146,22 +148,26 @@ def _used_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(_id_slots(batch.column(0)) + 1)], ["slot"])
 
 
-def _id_map(ids: DataFrame) -> np.ndarray:
-    """A table of fixed size, true for the slots of ``ids``."""
-    used = ids.mapInArrow(_used_slots, "slot long").groupBy(F.bitmap_bucket_number("slot").alias("part"))
-    found = np.zeros((1 << ID_BITS) // 8, np.uint8)
-    for part, bits in used.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot"))).collect():
+def _map_of(slots: DataFrame, size: int) -> np.ndarray:
+    """A map of ``2**size`` bits, in which those of ``slots`` (column ``slot``, from 1) are set."""
+    found = np.zeros((1 << size) // 8, np.uint8)
+    parts = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")))
+    for part, bits in parts.collect():
         found[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
     return found
 
 
+def _is_set(found: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (found[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def _sets(width: int, wanted: np.ndarray):
     """The full sets of the documents whose ids the map ``wanted`` holds, and of a few that share their slots."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slot = _id_slots(batch.column("doc_id"))
-            batch = batch.filter(pa.array((wanted[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)))
+            batch = batch.filter(pa.array(_is_set(wanted, slot)))
             for step in steps(iter([batch])):
                 sets = list(shingle_sets(step.column("text"), width))
                 ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
@@ -210,22 +216,28 @@ class Nodes(NamedTuple):
         )
 
 
-def _starts(counts: np.ndarray, percent: int):
-    """The rarest shingles of each set, as many as a set of any size that is ``percent`` alike must meet."""
+def _starts(shared: np.ndarray, counts: np.ndarray, percent: int):
+    """The rarest shingles of each set, as many as a set of any size that is ``percent`` alike must meet.
+
+    Those that no other set has come first; they can't meet any and are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("shingles")
             ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
             flat = lists.flatten().to_numpy().view(np.uint64)
-            found = [np.zeros(0, np.uint64)]
+            found, first = [np.zeros(0, np.uint64)], []
             for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
                 own = flat[a:b]
-                order = np.lexsort((own, counts[own >> np.uint64(64 - COUNT_BITS)]))
-                found.append(own[order[: (b - a) * (100 - percent) // 100 + 1]])
+                met = _is_set(shared, (own >> np.uint64(64 - SHARED_BITS)).astype(np.int64))
+                order = np.lexsort((own, counts[own >> np.uint64(64 - COUNT_BITS)], met))
+                alone = len(own) - int(np.count_nonzero(met))
+                found.append(own[order[alone : (b - a) * (100 - percent) // 100 + 1]])
+                first.append(alone)
             taken = np.array([len(f) for f in found[1:]], np.int64)
             row = np.repeat(np.arange(len(taken)), taken)
-            at = np.arange(len(row)) - np.repeat(np.cumsum(taken) - taken, taken)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(taken) - taken - np.array(first, np.int64), taken)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate(found).view(np.int64)),
@@ -241,11 +253,14 @@ def _starts(counts: np.ndarray, percent: int):
 
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """Rows (shingle, node, size, at) for the start of each set, in one order from rare to common for all sets."""
-    slot = F.shiftrightunsigned("shingle", 64 - COUNT_BITS).alias("slot")
-    found = sets.select(F.explode("shingles").alias("shingle")).groupBy(slot).count().toArrow()
+    slot = lambda bits: F.shiftrightunsigned("shingle", 64 - bits)
+    shingles = sets.select(F.explode("shingles").alias("shingle"))
+    repeated = shingles.groupBy((slot(SHARED_BITS) + 1).alias("slot")).count().where("count > 1")
+    shared = _map_of(repeated, SHARED_BITS)
+    found = shingles.groupBy(slot(COUNT_BITS).alias("slot")).count().toArrow()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
     counts[found.column("slot").to_numpy()] = found.column("count").to_numpy()
-    return sets.mapInArrow(_starts(counts, percent), "shingle long, node long, size long, at long")
+    return sets.mapInArrow(_starts(shared, counts, percent), "shingle long, node long, size long, at long")
 
 
 def _with_labels(nodes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -267,7 +282,6 @@ def _missed_links(members: DataFrame, nodes: Nodes, links: DataFrame) -> DataFra
         groups = rows.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max(early).alias("early"))
         return few(rows.join(few(groups.where("low <> high and early")), "shingle", "left_semi")).checkpoint()
 
-    starts = open_groups(few(_with_labels(starts, labels))).drop("label")
     fits = F.expr(f"a.label <> b.label and least(a.size - a.at, b.size - b.at) * {100 + percent} >= {percent} * (a.size + b.size)")
     pair = (F.least("a.node", "b.node").alias("centre"), F.greatest("a.node", "b.node").alias("node"))
     rows = open_groups(few(_with_labels(starts, labels)))
@@ -277,14 +291,16 @@ def _missed_links(members: DataFrame, nodes: Nodes, links: DataFrame) -> DataFra
             order = F.xxhash64("node", F.lit(turn))
             first = first.groupBy("shingle").agg(F.min_by(F.struct("node", "label", "size", "at"), order).alias("c")).select("shingle", "c.*")
             once = F.lit(True)
-        else:
+        else:  # what the links found so far have closed is not paired
+            rows = open_groups(rows)
+            first = rows.where(early)
             once = F.expr("a.size < b.size or a.size = b.size and a.node < b.node")
         met = first.alias("a").join(rows.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & fits & once)
         more = nodes.linked(few(few(met.select(*pair)).distinct()))
         if not more.isEmpty():
             links = links.union(more)
             labels = _labels(links)
-            rows = open_groups(few(_with_labels(starts, labels)))
+            rows = few(_with_labels(rows.drop("label"), labels)).checkpoint()
     return labels
 
 
@@ -314,7 +330,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     members = members.join(shared, "bucket").checkpoint()
     tasks = members.count() // MEMBERS + 1
     stars = members.where("node <> centre").select("centre", "node").coalesce(tasks).distinct().coalesce(tasks)
-    wanted = _id_map(members.select("node").coalesce(tasks))
+    wanted = _map_of(members.select("node").coalesce(tasks).mapInArrow(_used_slots, "slot long"), ID_BITS)
     sets = docs.mapInArrow(_sets(width, wanted), "node long, shingles array<long>").checkpoint()
     marks = nodes.select(F.col("doc_id").alias("node"), "n_shingles", "parity")
     found = Nodes(sets, marks, percent, tasks)
