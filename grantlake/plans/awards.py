@@ -158,7 +158,7 @@ def award_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_rows(docs: DataFrame) -> DataFrame:
     """Every landed row whose xml parses with an Award element and whose
     AwardID occurs in two or more such rows, with that count."""
-    parsed = award_columns(parse_documents(spread_members(docs).withColumn("Year", F.lit(None).cast("int"))))
+    parsed = award_columns(parse_documents(spread_members(docs).withColumn("Year", F.lit(None).cast("int")), fields=[]), [])
     ok = parsed.where(F.col("status") == "ok").select("member_path", "archive", "landed_at", "AwardID")
     counted = ok.withColumn("copies", F.count("*").over(Window.partitionBy("AwardID")))
     return counted.where(F.col("copies") >= 2)

@@ -29,14 +29,20 @@ from pyspark.sql import functions as F
 from grantlake.functions.columns import is_blank, strip, to_money
 from grantlake.operators.aggregate import group_mode
 from grantlake.plans.awards import title_flags, with_investigators
-from grantlake.plans.institutions import fill_from_group, check_zips, correct_city_state, institution_key
+from grantlake.plans.institutions import KEY_FIELDS, fill_from_group, check_zips, correct_city_state, institution_key
 from grantlake.plans.programmes import ICORPS_FLAGS, SMALLBIZ_FLAGS, SHEETS, merge_flags
 from grantlake.sources.landing import read_awards
+from grantlake.sources.storage import shared_dir
 from grantlake.sources.tables import read_table
 
 # Cleaned address columns filled by the two imputation passes.
 IMPUTED = ["Institution_City_C", "Institution_State_C", "Institution_Zip_C"]
 
+# Award fields that the chain reads.
+ENRICH_FIELDS = [
+    *KEY_FIELDS, "AwardTitle", "AwardAmount", "Institution_City", "Institution_State", "Institution_Zip", "Investigators",
+]
+
 TITLE_FLAGS = [f"title_{f}" for f in SMALLBIZ_FLAGS]
 
 ENRICHED_COLUMNS = [
@@ -118,11 +124,17 @@ def institution_profiles(enriched_awards: DataFrame, tiers: DataFrame) -> DataFr
     )
 
 
+def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The awards' few fields that the chain reads, kept because it reads them twice: for its rows and for the fill values."""
+    shared_dir(spark)
+    return read_awards(spark, data_dir, ENRICH_FIELDS).checkpoint()
+
+
 def institution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funding, usual name and place, ZIP quality, small-business awards and
     research tier of each institution, after the whole cleaning chain."""
     enriched = enrich_awards_only(
-        read_awards(spark, data_dir),
+        _parsed(spark, data_dir),
         read_table(spark, data_dir, "postal_codes"),
         read_table(spark, data_dir, "corrections"),
         {name: read_table(spark, data_dir, name) for name in SHEETS},
@@ -134,7 +146,7 @@ def enrich_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current awards with institution keys, ZIP check, corrections,
     imputed addresses, programme flags and their investigators."""
     return enrich(
-        read_awards(spark, data_dir),
+        _parsed(spark, data_dir),
         read_table(spark, data_dir, "postal_codes"),
         read_table(spark, data_dir, "corrections"),
         {name: read_table(spark, data_dir, name) for name in SHEETS},

@@ -26,7 +26,7 @@ from grantlake.functions.columns import (
 from grantlake.operators.graph import bipartite_components
 from grantlake.operators.lookup import is_member, one_per_key
 from grantlake.sources.landing import read_awards
-from grantlake.sources.storage import job_dir
+from grantlake.sources.storage import job_dir, shared_dir
 from grantlake.sources.tables import read_table
 
 
@@ -122,7 +122,7 @@ def research_tier_attach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def institution_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (UEI, name, tier) of tiered institutions, sorted by name."""
-    awards = read_awards(spark, data_dir).select(
+    awards = read_awards(spark, data_dir, KEY_FIELDS).select(
         strip("Institution_OrgUEINum").alias("Institution_OrgUEINum"),
         strip("Institution_Name").alias("Institution_Name"),
     ).distinct()
@@ -225,7 +225,9 @@ def impute_addresses(awards: DataFrame) -> DataFrame:
 
 def address_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Institution city, state and ZIP with gaps filled from the same UEI, then name."""
-    return impute_addresses(read_awards(spark, data_dir, KEY_FIELDS + [f for f, _ in ADDRESS_FIELDS]))
+    shared_dir(spark)
+    # Kept, as the awards and their fill values are read from it.
+    return impute_addresses(read_awards(spark, data_dir, KEY_FIELDS + [f for f, _ in ADDRESS_FIELDS]).checkpoint())
 
 
 # Address fields of an award: its institution's and the place of performance's.
@@ -305,7 +307,7 @@ def correct_city_state(awards: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def city_state_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected institution city and state per award."""
-    out = correct_city_state(read_awards(spark, data_dir), read_table(spark, data_dir, "corrections"))
+    out = correct_city_state(read_awards(spark, data_dir, ["Institution_Name", "Institution_City", "Institution_State"]), read_table(spark, data_dir, "corrections"))
     return out.select("AwardID", "Institution_City_C", "Institution_State_C")
 
 
@@ -318,13 +320,13 @@ def check_zips(awards: DataFrame, postal_codes: DataFrame) -> DataFrame:
 
 def zip_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Institution ZIPs normalised two ways and checked against the postal list."""
-    out = check_zips(read_awards(spark, data_dir), read_table(spark, data_dir, "postal_codes"))
+    out = check_zips(read_awards(spark, data_dir, ["Institution_Zip"]), read_table(spark, data_dir, "postal_codes"))
     return out.select("AwardID", "Institution_Zip", "zip5", "zip_padded", "valid")
 
 
 def valid_zip_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many awards, and what share, have a valid institution ZIP."""
-    out = check_zips(read_awards(spark, data_dir), read_table(spark, data_dir, "postal_codes"))
+    out = check_zips(read_awards(spark, data_dir, ["Institution_Zip"]), read_table(spark, data_dir, "postal_codes"))
     return out.agg(F.count("*").alias("awards"), F.count_if("valid").alias("valid_count")).select(
         "awards", "valid_count", F.try_divide(F.col("valid_count").cast("double"), F.col("awards")).alias("valid_share")
     )
@@ -345,14 +347,14 @@ def assign_hubs(awards: DataFrame, roster: DataFrame) -> DataFrame:
 
 def hub_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional hub of each award's institution."""
-    out = assign_hubs(read_awards(spark, data_dir), read_table(spark, data_dir, "hub_roster"))
+    out = assign_hubs(read_awards(spark, data_dir, ["Institution_Name"]), read_table(spark, data_dir, "hub_roster"))
     return out.select("AwardID", "Institution_Name", "hub")
 
 
 def catalogue_zip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue entries sharing each institution key's five-digit ZIP and state."""
     keys = (
-        read_awards(spark, data_dir)
+        read_awards(spark, data_dir, [*KEY_FIELDS, "Institution_Zip", "Institution_State"])
         .select(
             institution_key().alias("institution_key"),
             pad5(zip_prefix("Institution_Zip")).alias("zip5"),
@@ -401,4 +403,4 @@ def entity_clusters(awards: DataFrame) -> DataFrame:
 
 def institution_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Institution entities: UEIs and names linked through awards, transitively."""
-    return entity_clusters(read_awards(spark, data_dir))
+    return entity_clusters(read_awards(spark, data_dir, KEY_FIELDS))

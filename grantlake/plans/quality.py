@@ -1,4 +1,4 @@
-"""Data-quality reports: null profiles, candidate keys, row-count checks,
+"""Data-quality reports: null profiles, candidate keys,
 duplicate listings and the XML structure census.
 
 Wide profiles are one aggregation over the table (one expression per
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grantlake.plans.awards import SLOT_FIELDS, investigator_slot
-from grantlake.plans.ingest import AWARD_TABLE_COLUMNS, investigator_table
-from grantlake.sources.landing import award_documents, keep_first, landed_members, read_awards, spread_members
+from grantlake.plans.ingest import AWARD_TABLE_COLUMNS
+from grantlake.sources.landing import keep_first, read_awards, spread_members
 from grantlake.sources.tables import API_FIELDS, SCHEMAS, read_table
 
 # DuckDB statement of the candidate-key report over the award feed: per
@@ -55,12 +55,12 @@ def profile_nulls(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, null count and completeness of each award table column."""
-    return profile_nulls(read_awards(spark, data_dir), AWARD_TABLE_COLUMNS)
+    return profile_nulls(read_awards(spark, data_dir, AWARD_TABLE_COLUMNS), AWARD_TABLE_COLUMNS)
 
 
 def null_cells_by_year(spark: SparkSession, data_dir: str, min_year: int = 2000) -> DataFrame:
     """Missing cells of the three investigator slots per award year."""
-    awards = read_awards(spark, data_dir).where(F.col("Year") >= F.lit(min_year))
+    awards = read_awards(spark, data_dir, ["Investigators"]).where(F.col("Year") >= F.lit(min_year))
     cells = [investigator_slot(n, f) for n in range(1, 4) for f, _ in SLOT_FIELDS]
     nulls = sum((c.isNull().cast("int") for c in cells[1:]), cells[0].isNull().cast("int"))
     return (
@@ -91,41 +91,6 @@ def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidate_key_report(read_table(spark, data_dir, "api_awards"))
 
 
-def row_counts(docs: DataFrame) -> DataFrame:
-    """Expected against actual rows for the ingest's three invariants."""
-    members = landed_members(docs)
-    documents = award_documents(docs)
-    expected_members = docs.select("member_path").distinct().agg(F.count("*").alias("v"))
-    actual_members = members.where(F.col("Year").isNotNull()).agg(F.count("*").alias("v"))
-    n_inv = F.size("Investigators")
-    docs_agg = documents.agg(
-        F.sum(n_inv).cast("bigint").alias("inv_elements"),
-        (F.count("*") + F.sum(F.greatest(n_inv - 1, F.lit(0)))).cast("bigint").alias("join_expected"),
-    )
-    inv_rows = investigator_table(documents).agg(F.count("*").alias("v"))
-    join_rows = documents.select(F.explode_outer("Investigators")).agg(F.count("*").alias("v"))
-    rows = (
-        expected_members.select(F.lit("members").alias("check"), F.col("v").alias("expected"))
-        .join(actual_members.select(F.lit("members").alias("check"), F.col("v").alias("actual")), "check")
-        .unionByName(
-            docs_agg.select(F.lit("investigators").alias("check"), F.col("inv_elements").alias("expected")).join(
-                inv_rows.select(F.lit("investigators").alias("check"), F.col("v").alias("actual")), "check"
-            )
-        )
-        .unionByName(
-            docs_agg.select(F.lit("award_join").alias("check"), F.col("join_expected").alias("expected")).join(
-                join_rows.select(F.lit("award_join").alias("check"), F.col("v").alias("actual")), "check"
-            )
-        )
-    )
-    return rows.withColumn("ok", F.col("expected") == F.col("actual"))
-
-
-def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks that the ingest keeps every landed document and investigator."""
-    return row_counts(read_table(spark, data_dir, "award_docs"))
-
-
 def shares_any_value(df: DataFrame) -> DataFrame:
     """Distinct rows of ``df`` that share, in at least one column, a value
     (null included) with another distinct row.

@@ -96,12 +96,14 @@ def latest_feed_rows(api: DataFrame) -> DataFrame:
     )
 
 
-def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _sources(spark: SparkSession, data_dir: str, compared=()) -> tuple[DataFrame, DataFrame]:
+    """Current feed records and archive awards, these with the archive columns of ``compared`` only."""
     api = latest_feed_rows(read_table(spark, data_dir, "api_awards"))
-    xml = read_awards(spark, data_dir).withColumn(
-        "Lead_EmailAddress", F.get(F.col("Investigators"), 0).getField("EmailAddress")
-    )
-    return api, xml
+    fields = [column for _, _, column in compared]
+    if "Lead_EmailAddress" not in fields:
+        return api, read_awards(spark, data_dir, fields)
+    xml = read_awards(spark, data_dir, [*fields, "Investigators"])
+    return api, xml.withColumn("Lead_EmailAddress", F.get(F.col("Investigators"), 0).getField("EmailAddress"))
 
 
 def missing_from_archive(api: DataFrame, xml: DataFrame) -> DataFrame:
@@ -139,34 +141,31 @@ def field_differences(api: DataFrame, xml: DataFrame) -> DataFrame:
 
 def api_xml_field_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every differing field of awards present in both sources, with both values."""
-    api, xml = _sources(spark, data_dir)
+    api, xml = _sources(spark, data_dir, DIFF_FIELDS)
     return field_differences(api, xml)
 
 
 def diff_summary(api: DataFrame, xml: DataFrame) -> DataFrame:
-    """'new' feed records, matched awards differing at all, and per field."""
-    new = missing_from_archive(api, xml).agg(F.count("*").alias("records")).select(
-        F.lit("new").alias("kind"), F.lit(None).cast("string").alias("field"), "records"
-    )
-    matched = _matched(api, xml, DIFF_FIELDS)
-    flags = matched.select(
-        *[(~F.col(f"api_{n}").eqNullSafe(F.col(f"xml_{n}"))).alias(n) for n, _, _ in DIFF_FIELDS]
-    )
-    any_diff = F.lit(False)
-    for n, _, _ in DIFF_FIELDS:
-        any_diff = any_diff | F.col(n)
-    one = flags.agg(F.count_if(any_diff).alias("_any"), *[F.count_if(n).alias(n) for n, _, _ in DIFF_FIELDS])
-    rows = F.array(
-        F.struct(F.lit(None).cast("string").alias("field"), F.col("_any").alias("records")),
-        *[F.struct(F.lit(n).alias("field"), F.col(n).alias("records")) for n, _, _ in DIFF_FIELDS],
+    """'new' feed records, matched awards differing at all, and per field, from one join of both sides."""
+    a = api.select(F.col("id").alias("AwardID"), *[F.col(a).alias(f"api_{n}") for n, a, _ in DIFF_FIELDS])
+    x = xml.select("AwardID", F.lit(True).alias("found"), *[F.col(x).alias(f"xml_{n}") for n, _, x in DIFF_FIELDS])
+    differs = [(~F.col(f"api_{n}").eqNullSafe(F.col(f"xml_{n}"))).alias(n) for n, _, _ in DIFF_FIELDS]
+    flags = a.join(x, "AwardID", "left").select("found", *differs)
+    names = [n for n, _, _ in DIFF_FIELDS]
+    count = lambda where: F.count_if(F.coalesce(where, F.lit(False)))
+    one = flags.agg(
+        count(F.col("found").isNull()).alias("_new"),
+        count(F.col("found") & F.greatest(*names)).alias("_any"),
+        *[count(F.col("found") & F.col(n)).alias(n) for n in names],
     )
-    differing = one.select(F.lit("differing").alias("kind"), F.inline(rows))
-    return new.unionByName(differing)
+    none = F.lit(None).cast("string")
+    rows = [("new", none, "_new"), ("differing", none, "_any"), *[("differing", F.lit(n), n) for n in names]]
+    return one.select(F.inline(F.array(*[F.struct(F.lit(k).alias("kind"), f.alias("field"), F.col(c).alias("records")) for k, f, c in rows])))
 
 
 def api_xml_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many feed records are new and how many differ, in total and per field."""
-    api, xml = _sources(spark, data_dir)
+    api, xml = _sources(spark, data_dir, DIFF_FIELDS)
     return diff_summary(api, xml)
 
 
@@ -203,7 +202,7 @@ def reconcile(api: DataFrame, xml: DataFrame) -> DataFrame:
 
 def reconcile_api_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """New feed records, field differences and completeness against the archive awards."""
-    api, xml = _sources(spark, data_dir)
+    api, xml = _sources(spark, data_dir, [*DIFF_FIELDS, *NULL_FIELDS])
     return reconcile(api, xml)
 
 
@@ -249,7 +248,7 @@ def null_comparison(api: DataFrame, xml: DataFrame, min_year: int = 1980) -> Dat
 
 def api_xml_null_comparison(spark: SparkSession, data_dir: str, min_year: int = 1980) -> DataFrame:
     """Null counts of each shared field in the feed and in the archives."""
-    api, xml = _sources(spark, data_dir)
+    api, xml = _sources(spark, data_dir, NULL_FIELDS)
     return null_comparison(api, xml, min_year)
 
 
@@ -275,7 +274,7 @@ def nulls_by_year(api: DataFrame, xml: DataFrame) -> DataFrame:
 
 def api_xml_nulls_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per year and field on each side, over awards in both sources."""
-    api, xml = _sources(spark, data_dir)
+    api, xml = _sources(spark, data_dir, NULL_FIELDS)
     return nulls_by_year(api, xml)
 
 
@@ -290,7 +289,7 @@ def completeness_by_year(api: DataFrame, xml: DataFrame) -> DataFrame:
 
 def api_xml_completeness_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years where the archives are more complete than the feed, with null totals."""
-    api, xml = _sources(spark, data_dir)
+    api, xml = _sources(spark, data_dir, NULL_FIELDS)
     return completeness_by_year(api, xml)
 
 

@@ -83,7 +83,7 @@ def regional_report(
 ) -> DataFrame:
     """Awards in listed cities or at listed schools, one row per investigator slot."""
     return region_report(
-        read_awards(spark, data_dir),
+        read_awards(spark, data_dir, ["Institution_Name", "Institution_City", "AwardEffectiveDate", "Investigators"]),
         DEFAULT_CITIES if cities is None else cities,
         DEFAULT_SCHOOLS if schools is None else schools,
     )
@@ -105,4 +105,4 @@ def amount_quantiles(awards: DataFrame) -> DataFrame:
 
 def approx_award_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 90th percentile of award amounts per directorate."""
-    return amount_quantiles(read_awards(spark, data_dir))
+    return amount_quantiles(read_awards(spark, data_dir, ["Directorate_Abbreviation", "AwardAmount"]))

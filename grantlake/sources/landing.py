@@ -48,15 +48,14 @@ def spread_members(docs: DataFrame) -> DataFrame:
 
 
 def landed_members(docs: DataFrame, fields=None) -> DataFrame:
-    """One row per ``member_path``: the latest landing, parsed.
+    """One row per ``member_path`` landed in an integer-year archive: the latest such landing, parsed.
 
-    Columns: ``member_path``, ``archive``, ``landed_at``, ``Year`` (archive
-    year or null), ``status`` (``ok``, ``no_award``, ``malformed``), the award
+    Columns: ``member_path``, ``archive``, ``landed_at``, ``Year``, ``status`` (``ok``, ``no_award``, ``malformed``), the award
     fields, ``Investigators`` and ``ProgramElements``. Fields are null unless
     ``status`` is ``ok``. Exact repeats and identical re-landings collapse.
     ``fields`` limits the parsed award columns (AwardID always).
     """
-    members = spread_members(docs).withColumn("Year", archive_year("archive"))
+    members = spread_members(docs.where(archive_year("archive").isNotNull())).withColumn("Year", archive_year("archive"))
     flat = award_columns(parse_documents(members, fields=fields), fields)
     return keep_first(
         flat,
@@ -82,13 +81,14 @@ def landed_documents(docs: DataFrame, fields=None) -> DataFrame:
     return flat.where((F.col("status") == "ok") & F.col("Year").isNotNull()).withColumnRenamed("member_path", "source_path")
 
 
+def latest_awards(documents: DataFrame) -> DataFrame:
+    """One row per exact AwardID text of ``landed_documents``: greatest archive year, then latest landing."""
+    return keep_first(documents, ["AwardID"], [F.col("Year").desc(), F.col("landed_at").desc(), F.col("source_path").desc()])
+
+
 def current_awards(docs: DataFrame, fields=None) -> DataFrame:
     """One row per exact AwardID text: greatest archive year, then latest landing."""
-    return keep_first(
-        landed_documents(docs, fields),
-        ["AwardID"],
-        [F.col("Year").desc(), F.col("landed_at").desc(), F.col("source_path").desc()],
-    )
+    return latest_awards(landed_documents(docs, fields))
 
 
 def read_awards(spark: SparkSession, data_dir: str, fields=None) -> DataFrame:

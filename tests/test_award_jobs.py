@@ -79,14 +79,12 @@ def test_quarantine_and_audit(spark, folder):
 
 
 def test_row_count_check(spark, folder):
-    from grantlake.plans import quality
-
-    got = {r["check"]: r for r in rows(quality.row_count_check(spark, folder))}
-    ms = brute.members(folder)
-    assert got["members"]["expected"] == len(ms)
-    # Members of archives whose name is no year are skipped by the ingest on purpose.
-    assert got["members"]["actual"] == sum(m["Year"] is not None for m in ms.values())
-    assert got["investigators"]["ok"] and got["award_join"]["ok"]
+    got = {r["check"]: r for r in rows(ingest.row_count_check(spark, folder))}
+    documents = brute.documents(folder)
+    assert got["members"]["expected"] == len(brute.members(folder))
+    assert got["investigators"]["expected"] == sum(len(d["investigators"]) for d in documents)
+    assert got["award_join"]["expected"] == sum(max(1, len(d["investigators"])) for d in documents)
+    assert all(r["ok"] and r["expected"] == r["actual"] for r in got.values())
 
 
 def test_title_flags(spark, folder):

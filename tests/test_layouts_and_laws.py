@@ -77,6 +77,23 @@ def test_ingest_rerun_leaves_one_copy(spark, data_root):
     assert n["awards"] == len(brute.documents(folder))
 
 
+def test_one_year_is_replaced_alone(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/odd/award_docs.parquet")
+    out = tempfile.mkdtemp(prefix="run-")
+    paths = ingest.run_ingest(spark, docs, out)
+    tables = lambda: {k: sorted(map(repr, spark.read.parquet(v).collect())) for k, v in paths.items()}
+    before = tables()
+    year = spark.read.parquet(paths["awards"]).groupBy("Year").count().orderBy("count").tail(1)[0]["Year"]
+    # The other years' documents are gone from the landing zone and must not be missed.
+    ingest.run_ingest(spark, docs.where(docs.archive.startswith(str(year))), out, years=[year])
+    assert tables() == before
+    some = docs.where(docs.archive.startswith(str(year))).orderBy("member_path").limit(9)
+    ingest.run_ingest(spark, some, out, years=[year])
+    after = {k: spark.read.parquet(v) for k, v in paths.items()}
+    assert after["awards"].where(f"Year = {year}").count() + after["quarantine"].where(f"year = {year}").count() == some.select("member_path").distinct().count()
+    assert after["awards"].where(f"Year <> {year}").count() == sum(f"Year={year}" not in r for r in before["awards"])
+
+
 def test_approximations_within_bounds(spark, data_root):
     folder = f"{data_root}/sf0.01"
     per_year = defaultdict(set)

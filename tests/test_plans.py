@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from grantlake.plans import awards, enrich, institutions, people, programmes, reconcile, reports
+from grantlake.plans import awards, enrich, ingest, institutions, people, programmes, quality, reconcile, reports
 
 JOBS = [
     institutions.institution_summary, institutions.top_institutions_by_year, institutions.address_imputation,
@@ -30,3 +30,20 @@ def test_no_single_partition_and_no_python(spark, data_root, job):
     text = plan_text(job(spark, f"{data_root}/sf0.001"))
     assert "SinglePartition" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "MapInPandas" not in text
+
+
+# Reports that compare, list or store whole awards read abstracts; these must not.
+WITHOUT_ABSTRACTS = [
+    institutions.institution_dimension, institutions.city_state_corrections, institutions.zip_validity,
+    institutions.valid_zip_share, institutions.hub_assignment, institutions.catalogue_zip_check,
+    institutions.institution_summary, institutions.address_imputation, enrich.enrich_awards, enrich.institution_profile,
+    reports.regional_report, reports.approx_award_amount_quantiles, quality.null_cells_by_year,
+    reconcile.api_awards_missing_from_xml, reconcile.api_xml_field_differences, reconcile.api_xml_diff_summary,
+    reconcile.yearly_awards_api_vs_xml, awards.duplicate_award_rows, awards.awards_with_investigators,
+    ingest.ingest_investigators, ingest.ingest_audit, ingest.parse_error_quarantine,
+]
+
+
+@pytest.mark.parametrize("job", WITHOUT_ABSTRACTS, ids=[j.__name__ for j in WITHOUT_ABSTRACTS])
+def test_abstracts_are_parsed_only_where_needed(spark, data_root, job):
+    assert "AbstractNarration" not in job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().analyzed().toString()

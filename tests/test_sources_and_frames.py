@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from grantlake.operators import frames
-from grantlake.sources import archives, files
+from grantlake.sources import archives, award_store, files
+from grantlake.sources.landing import current_awards, landed_documents
+from grantlake.sources.tables import read_table
 
 
 def _write_archives(folder: str) -> tuple[str, list[dict]]:
@@ -104,3 +106,37 @@ def test_landed_archives_unpack_or_say_why(spark, data_root):
     rows = archives.archive_expansion(spark, folder).collect()
     assert {(r["path"], r["member"]): r["xml"] for r in rows if r["error"] is None} == want
     assert sorted(r["path"] for r in rows if r["error"] is not None) == sorted(broken) != []
+
+
+def test_store_gives_the_same_awards_without_parsing_or_shuffle(spark, data_root, tmp_path):
+    docs = read_table(spark, f"{data_root}/odd", "award_docs")
+    award_store.open_store(spark, "stored_test", str(tmp_path / "store"))
+    early = docs.where("substring(archive, 1, 4) < '2012'")
+    for landing in (early, docs, docs):  # the last one holds nothing new
+        award_store.load_landings(landing, "stored_test")
+    got = award_store.stored_awards(spark, "stored_test")
+    want = current_awards(docs, award_store.STORED_FIELDS)
+    assert got.columns == want.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert spark.table("stored_test").count() == landed_documents(docs, []).select("source_path", "archive", "landed_at").distinct().count()
+    report = got.select("AwardID", "AwardAmount", "Institution_Name")
+    report.collect()
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "from_xml" not in plan and "AbstractNarration" not in plan
+    spark.sql("DROP TABLE stored_test")
+
+
+def test_archives_keep_members_in_other_encodings(spark):
+    buffer = io.BytesIO()
+    texts = {"1.xml": "<a>plain</a>", "2.xml": "<a>caf\u00e9</a>", "3.xml": '<?xml version="1.0" encoding="cp1252"?><a>\u20ac</a>'}
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for (name, text), encoding in zip(texts.items(), ("utf-8", "latin-1", "cp1252"), strict=True):
+            archive.writestr(name, text.encode(encoding))
+    content = buffer.getvalue()
+    cut = bytearray(content)
+    cut[content.index(b"plain")] ^= 1  # made up: a member whose checksum fails
+    rows = [("in/2001.v01.zip", None, content), ("in/2002.v01.zip", None, bytes(cut))]
+    found = archives.unpack_archives(spark.createDataFrame(rows, "path string, landed_at timestamp, content binary")).collect()
+    assert {r["member"]: r["xml"] for r in found if r["year"] == 2001} == texts
+    (damaged,) = [r for r in found if r["year"] == 2002]
+    assert damaged["member"] is None and "1.xml" in damaged["error"]
