@@ -190,39 +190,85 @@ def encode_with(names: DataFrame, load_model: Callable[[], object], dim: int) ->
     return names.select("id", encode(F.col("name")).alias("vector"))
 
 
-def cosines(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
-    """Cosine of every vector of ``a`` with every one of ``b``, all of length one."""
-    return np.round(np.vstack(a) @ np.vstack(b).T, 9)
+def nearest_vectors(queries: list[np.ndarray], entries: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For every query the place and the cosine of its nearest entry (the first of equals); all vectors have length one."""
+    found = np.round(np.vstack(queries) @ np.vstack(entries).T, 9)
+    top = found.argmax(axis=1)
+    return top, found[np.arange(len(top)), top]
 
 
-def jaccards(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
-    """Jaccard similarity of every set of ``a`` with every one of ``b`` (arrays of distinct numbers)."""
-    sizes = np.array([len(x) for x in (*a, *b)])
-    values, column = np.unique(np.concatenate([*a, *b]), return_inverse=True)
-    held = np.zeros((len(sizes), len(values)), np.float32)
-    held[np.repeat(np.arange(len(sizes)), sizes), column] = 1
-    both = (held[: len(a)] @ held[len(a) :].T).astype(np.float64)
-    return both / np.maximum(sizes[: len(a), None] + sizes[None, len(a) :] - both, 1)
+class SetIndex:
+    """Finds the most similar of many sets (arrays of distinct numbers) without comparing them all.
+
+    A list of the sets that hold it stands behind every member. A query visits
+    the lists of its rarest members first. Sets that it has not met by then
+    lack these members, which bounds their Jaccard similarity; once the best
+    one met is above the bound, the long lists of common members are left out.
+    """
+
+    def __init__(self, entries: list[np.ndarray]):
+        self.size = np.array([len(e) for e in entries])
+        self.first = np.cumsum([0, *self.size])
+        self.values, self.member = np.unique(np.concatenate([np.zeros(0, np.int64), *entries]), return_inverse=True)
+        owner = np.repeat(np.arange(len(entries)), self.size)
+        self.holders = owner[np.argsort(self.member, kind="stable")]
+        self.lists = np.cumsum([0, *np.bincount(self.member, minlength=len(self.values))])
+        self.compared = 0
+
+    def nearest(self, query: np.ndarray) -> tuple[int, float]:
+        """Place and similarity of the set most like ``query`` (the first of equals)."""
+        at = np.searchsorted(self.values, query)
+        known = at[(at < len(self.values)) & (self.values[np.minimum(at, len(self.values) - 1)] == query)] if len(self.values) else at[:0]
+        known = known[np.argsort(self.lists[known + 1] - self.lists[known], kind="stable")]
+        own = np.zeros(len(self.values), bool)
+        own[known] = True
+        met = np.zeros(len(self.size), bool)
+        best, place, done, step = 0.0, 0, 0, 2
+        while done < len(known) and best <= (len(known) - done) / max(1, len(query)):
+            lists = [self.holders[self.lists[m] : self.lists[m + 1]] for m in known[done : done + step]]
+            done, step = done + step, 2 * step
+            new = np.unique(np.concatenate(lists))
+            new = new[~met[new]]
+            if not len(new):
+                continue
+            met[new] = True
+            self.compared += len(new)
+            size = self.size[new]
+            start = np.cumsum(size) - size
+            flat = np.arange(size.sum()) + np.repeat(self.first[new] - start, size)
+            both = np.add.reduceat(own[self.member[flat]].astype(np.int64), start)
+            likeness = both / (len(query) + size - both)
+            top = int(likeness.argmax())
+            if likeness[top] > best or likeness[top] == best and new[top] < place:
+                best, place = float(likeness[top]), int(new[top])
+        return place, best
+
+
+def nearest_sets(queries: list[np.ndarray], entries: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For every query the place and the Jaccard similarity of the entry most like it (the first of equals)."""
+    index = SetIndex(entries)
+    found = [index.nearest(q) for q in queries]
+    return np.array([place for place, _ in found]), np.array([likeness for _, likeness in found])
 
 
 def most_alike(
     queries: DataFrame,
     catalogue: DataFrame,
-    compare: Callable[[list[np.ndarray], list[np.ndarray]], np.ndarray] = cosines,
+    nearest: Callable[[list[np.ndarray], list[np.ndarray]], tuple[np.ndarray, np.ndarray]] = nearest_vectors,
     block_rows: int = BLOCK_ROWS,
+    entry_rows: int | None = None,
 ) -> DataFrame:
     """For each query ``(id, value)`` the catalogue entry ``(id, value)`` most
     like it: ``id``, ``match_id`` and ``likeness`` (ties to the smallest id).
 
-    Both sides are cut into blocks of about ``block_rows`` rows, and a task
-    scores one block against another with one matrix, of which only the best
-    entry per query leaves the task. Every query with a value gets an entry,
+    Both sides are cut into blocks of about ``block_rows`` rows (the catalogue
+    into those of ``entry_rows`` where an index is worth it), and a task
+    searches one block for the entries ``nearest`` to another, of which only
+    the best per query leaves the task. Every query with a value gets an entry,
     however unlike, unless the catalogue has none.
     """
-    def blocks(df: DataFrame) -> int:
-        return max(1, -(-df.count() // block_rows))
-
-    n_queries, n_entries = blocks(queries), blocks(catalogue)
+    n_queries = max(1, -(-queries.count() // block_rows))
+    n_entries = max(1, -(-catalogue.count() // (entry_rows or block_rows)))
     own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = queries.select("id", "value", own(n_queries).alias("row"), every(n_entries).alias("column"))
@@ -232,9 +278,8 @@ def most_alike(
         q, c = q[q["value"].notna()], c[c["value"].notna()].sort_values("id")
         if q.empty or c.empty:
             return pd.DataFrame({"id": [], "match_id": [], "likeness": []})
-        found = compare(list(q["value"]), list(c["value"]))
-        top = found.argmax(axis=1)
-        return pd.DataFrame({"id": q["id"].to_numpy(), "match_id": c["id"].to_numpy()[top], "likeness": found[np.arange(len(top)), top]})
+        top, likeness = nearest(list(q["value"]), list(c["value"]))
+        return pd.DataFrame({"id": q["id"].to_numpy(), "match_id": c["id"].to_numpy()[top], "likeness": likeness})
 
     schema = f"id {dict(queries.dtypes)['id']}, match_id {dict(catalogue.dtypes)['id']}, likeness double"
     tops = left.groupBy("row", "column").cogroup(right.groupBy("row", "column")).applyInPandas(best, schema)

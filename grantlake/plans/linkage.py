@@ -2,7 +2,7 @@
 
 Institutions are the keys of the funding summary (trimmed UEI or raw name)
 with their usual name. The catalogue is a lookup, so each institution is
-compared with all of it, block by block, and takes the most similar entry: by
+searched in all of it, block by block, and takes the most similar entry: by
 shared 3-grams, or by the cosine of name vectors. Patent assignees grow like
 the institutions do, so they meet in a similarity join instead.
 """
@@ -19,10 +19,10 @@ from grantlake.operators.similarity import (
     edit_score,
     encode_with,
     hashed_ngram_vectors,
-    jaccards,
     match_key,
     most_alike,
     name_sets,
+    nearest_sets,
     similar_names,
 )
 from grantlake.plans.institutions import summarize_institutions
@@ -31,7 +31,11 @@ from grantlake.sources.storage import shared_dir
 from grantlake.sources.tables import read_table
 
 EMBEDDING_MATCH = 0.99
-ASSIGNEE_SIMILARITY = 0.7
+# Assignee names are linked by edit score; pairs that share fewer 3-grams than this aren't scored.
+ASSIGNEE_SIMILARITY = 0.6
+ASSIGNEE_SCORE = 85.0
+# Catalogue names in a block, which an index searches.
+INDEXED_ROWS = 10_000
 
 
 # Award fields the institution names are built from.
@@ -70,7 +74,7 @@ def fuzzy_crosswalk(institutions: DataFrame, scorecard: DataFrame, tiers: DataFr
     1); ``score`` (0 to 100) is the edit-distance ratio of the two names. Every
     institution with a name gets an entry, so a caller picks the limit.
     """
-    best = most_alike(name_sets(institutions), name_sets(catalogue_names(scorecard)), jaccards)
+    best = most_alike(name_sets(institutions), name_sets(catalogue_names(scorecard)), nearest_sets, entry_rows=INDEXED_ROWS)
     out = (
         institutions.join(best, "id", "left")
         .join(scorecard, F.col("match_id") == scorecard["UNITID"], "left")
@@ -140,19 +144,22 @@ def name_embeddings(
     return found.select("id.kind", "id.name", "vector")
 
 
-def assignee_matches(patents: DataFrame, institutions: DataFrame, similarity: float = ASSIGNEE_SIMILARITY) -> DataFrame:
+def assignee_matches(
+    patents: DataFrame, institutions: DataFrame, similarity: float = ASSIGNEE_SIMILARITY, score: float = ASSIGNEE_SCORE
+) -> DataFrame:
     """Patents per funded institution, by the names of their assignees.
 
-    Each assignee name links to its best institution among those whose 3-gram
-    sets are at least ``similarity`` alike. Both sides grow, so only pairs that
-    can reach it are compared. Returns ``institution_key``,
+    Each assignee name links to the institution with the best edit-distance
+    score of at least ``score`` (0 to 100), so that a wrong letter in a short
+    name loses no link. Both sides grow, so only pairs whose 3-gram sets are at
+    least ``similarity`` alike are scored. Returns ``institution_key``,
     ``Institution_Name``, ``patents`` (distinct ids), ``assignee_names`` and
     ``lowest_score``, the edit-distance score of the least certain link.
     """
     # Spellings that fold to one name are compared once.
     named = patents.select("patent_id", "ee_name", match_key(F.col("ee_name")).alias("lid"))
     assignees = named.select(F.col("lid").alias("id"), F.col("lid").alias("name")).where("id is not null").distinct()
-    best = best_match(similar_names(assignees, institutions, similarity))
+    best = best_match(similar_names(assignees, institutions, similarity).where(F.col("score") >= score))
     per = named.join(best, "lid").groupBy(F.col("rid").alias("id")).agg(
         F.count_distinct("patent_id").alias("patents"), F.count_distinct("ee_name").alias("assignee_names"), F.min("score").alias("lowest_score")
     )
@@ -161,7 +168,9 @@ def assignee_matches(patents: DataFrame, institutions: DataFrame, similarity: fl
     )
 
 
-def patent_assignee_institution_match(spark: SparkSession, data_dir: str, similarity: float = ASSIGNEE_SIMILARITY) -> DataFrame:
+def patent_assignee_institution_match(
+    spark: SparkSession, data_dir: str, similarity: float = ASSIGNEE_SIMILARITY, score: float = ASSIGNEE_SCORE
+) -> DataFrame:
     """Patents per funded institution, linking assignee names by fuzzy similarity."""
     names = institution_names(read_awards(spark, data_dir, NAME_FIELDS))
-    return assignee_matches(read_table(spark, data_dir, "patent_assignees"), names, similarity)
+    return assignee_matches(read_table(spark, data_dir, "patent_assignees"), names, similarity, score)

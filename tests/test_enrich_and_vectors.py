@@ -2,10 +2,11 @@
 vector search finds the same nearest entries as a full numpy scan."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import brute
-from grantlake.operators.similarity import hashed_ngram_vectors, jaccards, most_alike
+from grantlake.operators.similarity import SetIndex, hashed_ngram_vectors, most_alike, nearest_sets
 from grantlake.plans import enrich, programmes
 
 
@@ -50,10 +51,10 @@ def test_most_alike_sets_match_all_pairs(spark):
     sets = [sorted({int(x) for x in rng.integers(0, 30, size=rng.integers(1, 12))}) for _ in range(60)]
     frame = lambda rows: spark.createDataFrame(rows, "id int, value array<long>")
     queries, catalogue = list(enumerate(sets[:35])), [(100 + i, s) for i, s in enumerate(sets[35:])]
-    got = {r["id"]: (r["match_id"], r["likeness"]) for r in most_alike(frame([*queries, (99, None)]), frame(catalogue), jaccards, 9).collect()}
+    got = {r["id"]: (r["match_id"], r["likeness"]) for r in most_alike(frame([*queries, (99, None)]), frame(catalogue), nearest_sets, 9).collect()}
     alike = lambda a, b: len(set(a) & set(b)) / len(set(a) | set(b))
     assert got == {i: min(((c, alike(s, t)) for c, t in catalogue), key=lambda x: (-x[1], x[0])) for i, s in queries}
-    assert most_alike(frame(queries), frame([]), jaccards).isEmpty()
+    assert most_alike(frame(queries), frame([]), nearest_sets).isEmpty()
 
 
 def test_hashed_vectors_are_unit_or_null(spark):
@@ -79,3 +80,16 @@ def test_institution_profile_agrees_with_summary(spark, data_root):
         s = summ[k]
         assert (p["Sum"], p["Count"], p["name"], p["Research"]) == (s["Sum"], s["Count"], s["Institution_Name_C"], tiers[k])
         assert 0 <= p["small_business_awards"] <= p["awards"]
+
+
+def test_set_index_finds_the_best_without_comparing_all():
+    draw = np.random.default_rng(8)
+    # A few members are in most sets, as common words are in most names.
+    member = lambda: int(min(draw.integers(0, 30), draw.integers(0, 30))) if draw.random() < 0.5 else int(draw.integers(30, 3000))
+    entries = [np.array(sorted({member() for _ in range(20)})) for _ in range(800)]
+    queries = [np.array(sorted({*draw.choice(e, 14).tolist(), member(), 5000})) for e in entries[::8]] + [np.array([6000]), entries[7]]
+    index = SetIndex(entries)
+    for q in queries:
+        alike = [len(np.intersect1d(q, e)) / len(np.union1d(q, e)) for e in entries]
+        assert index.nearest(q) == (int(np.argmax(alike)), pytest.approx(max(alike)))
+    assert index.compared < 0.3 * len(entries) * len(queries)

@@ -69,3 +69,9 @@ def test_patents_per_institution(spark):
     patents = spark.createDataFrame(rows, "patent_id string, ee_name string")
     got = {tuple(r) for r in linkage.assignee_matches(patents, institutions).collect()}
     assert got == {("U1", "University of Korvan", 2, 3, 100.0), ("U2", "Belmar Institute of Technology", 1, 1, 100.0)}
+
+
+def test_a_wrong_letter_in_a_short_name_keeps_the_link(spark):
+    institutions = spark.createDataFrame([("U1", "Jongar College"), ("U2", "Jonvel Cottage")], "id string, name string")
+    patents = spark.createDataFrame([("p1", "JONGAR COLLAGE"), ("p2", "JONGARD MOTORS")], "patent_id string, ee_name string")
+    assert [r["institution_key"] for r in linkage.assignee_matches(patents, institutions).collect()] == ["U1"]
