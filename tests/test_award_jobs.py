@@ -294,3 +294,27 @@ def test_merge_coded_flags(spark, folder):
     for aid, r in got.items():
         for f in programmes.ICORPS_FLAGS + programmes.SMALLBIZ_FLAGS:
             assert r[f] == best.get(aid, {}).get(f, 0), (aid, f)
+
+
+def test_awards_in_a_city(spark, folder):
+    city = Counter(a["Institution_City"].lower() for a in brute.current(folder) if a["Institution_City"]).most_common(1)[0][0]
+    want = {a["AwardID"] for a in brute.current(folder) if (a["Institution_City"] or "").lower() == city}
+    got = rows(awards.awards_in_city(spark, folder, city.upper()))
+    assert {r["AwardID"] for r in got} == want and len(got) == len(want)
+
+
+@pytest.mark.parametrize("term", ["I-Corps", "sttr"])
+def test_awards_of_a_programme(spark, folder, term):
+    texts = lambda a: [a["AwardTitle"], *a["element_texts"]]
+    want = {a["AwardID"] for a in brute.current(folder) if any(term.lower() in (t or "").lower() for t in texts(a))}
+    got = rows(awards.programme_subset(spark, folder, term))
+    assert {r["AwardID"] for r in got} == want and len(got) == len(want)
+
+
+def test_share_of_valid_zips(spark, folder):
+    codes = {r["ZipCode"].zfill(5) for r in brute.table(folder, "postal_codes")}
+    zips = [a["Institution_Zip"] for a in brute.current(folder)]
+    valid = sum(z is not None and z.strip()[:5].zfill(5) in codes for z in zips)
+    (got,) = rows(institutions.valid_zip_share(spark, folder))
+    assert (got["awards"], got["valid_count"]) == (len(zips), valid)
+    assert got["valid_share"] == pytest.approx(valid / len(zips))
