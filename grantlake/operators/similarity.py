@@ -190,11 +190,60 @@ def encode_with(names: DataFrame, load_model: Callable[[], object], dim: int) ->
     return names.select("id", encode(F.col("name")).alias("vector"))
 
 
+class VectorIndex:
+    """Finds the nearest of many vectors (of length one, or zero) without comparing them all.
+
+    The vectors stand in lists around the centres of their clusters, each with
+    the smallest and the largest angle to its centre. By the triangle
+    inequality, a query's angle to the centre bounds its cosine with every
+    member, so a list is searched only for the queries that it can still serve.
+    """
+
+    def __init__(self, entries: np.ndarray, rounds: int = 3):
+        self.entries = entries
+        self.centres = entries[np.linspace(0, len(entries) - 1, int(np.ceil(np.sqrt(len(entries))))).astype(int)]
+        for _ in range(rounds):
+            sums = np.zeros_like(self.centres)
+            np.add.at(sums, (entries @ self.centres.T).argmax(axis=1), entries)
+            norms = np.linalg.norm(sums, axis=1, keepdims=True)
+            self.centres = np.where(norms > 0, sums / np.where(norms > 0, norms, 1), self.centres)
+        near = entries @ self.centres.T
+        owner = near.argmax(axis=1)
+        self.lists = [np.flatnonzero(owner == i) for i in range(len(self.centres))]
+        angles = np.arccos(np.clip(near, -1, 1))
+        self.inner = np.array([angles[held, i].min(initial=np.pi) for i, held in enumerate(self.lists)])
+        self.outer = np.array([angles[held, i].max(initial=0) for i, held in enumerate(self.lists)])
+        self.searched = self.skipped = 0
+
+    def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every query the place and the cosine of its nearest entry (the first of equals)."""
+        angles = np.arccos(np.clip(queries @ self.centres.T, -1, 1))
+        # Cosines are compared after rounding, which the bounds allow for.
+        bounds = np.cos(np.clip(np.maximum(angles - self.outer, self.inner - angles), 0, np.pi)) + 1e-7
+        best, place = np.full(len(queries), -np.inf), np.full(len(queries), len(self.entries))
+        own = angles.argmin(axis=1)
+
+        def search(held: np.ndarray, asking: np.ndarray) -> None:
+            found = np.round(queries[asking] @ self.entries[held].T, 9)
+            top = found.argmax(axis=1)
+            likeness, at = found[np.arange(len(top)), top], held[top]
+            better = (likeness > best[asking]) | (likeness == best[asking]) & (at < place[asking])
+            best[asking[better]], place[asking[better]] = likeness[better], at[better]
+
+        # The list around the closest centre comes first, so that a good entry rules out most others.
+        for first in (True, False):
+            for i, held in enumerate(self.lists):
+                asking = np.flatnonzero(own == i if first else (own != i) & (bounds[:, i] >= best))
+                if len(held) and len(asking):
+                    search(held, asking)
+                    self.searched += len(asking)
+        self.skipped = len(queries) * len(self.lists) - self.searched
+        return place, best
+
+
 def nearest_vectors(queries: list[np.ndarray], entries: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """For every query the place and the cosine of its nearest entry (the first of equals); all vectors have length one."""
-    found = np.round(np.vstack(queries) @ np.vstack(entries).T, 9)
-    top = found.argmax(axis=1)
-    return top, found[np.arange(len(top)), top]
+    return VectorIndex(np.vstack(entries)).nearest(np.vstack(queries))
 
 
 class SetIndex:

@@ -111,7 +111,7 @@ def embedding_crosswalk(
     """Each institution's nearest catalogue name by cosine similarity; Match
     is 1 at ``EMBEDDING_MATCH`` or more, else null."""
     values = lambda names: vectors(names, load_model, dim).withColumnRenamed("vector", "value")
-    nearest = most_alike(values(institutions), values(catalogue_names(scorecard)))
+    nearest = most_alike(values(institutions), values(catalogue_names(scorecard)), entry_rows=INDEXED_ROWS)
     out = institutions.join(nearest, "id", "left").join(scorecard, F.col("match_id") == scorecard["UNITID"], "left")
     return out.select(
         F.col("id").alias("institution_key"),

@@ -11,7 +11,7 @@ import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,20 +70,35 @@ def null_cells_by_year(spark: SparkSession, data_dir: str, min_year: int = 2000)
     )
 
 
+def _digest(*values: Column) -> list[Column]:
+    """Two 64-bit hashes of the values, null unlike any value; only equal values share both."""
+    known = [v.isNull() for v in values]
+    return [F.xxhash64(F.lit(seed), *known, *values) for seed in (0, 1)]
+
+
+def hashed_cells(df: DataFrame, *carried: Column) -> DataFrame:
+    """One narrow row per cell of ``df``: the place of its ``column``, the
+    value's hashes ``v0`` and ``v1``, and the ``carried`` columns. Values are
+    compared by these 128 bits, so that long texts never leave their task."""
+    cells = []
+    for place, name in enumerate(df.columns):
+        first, second = _digest(df[name])
+        cells.append(F.struct(F.lit(place).alias("column"), first.alias("v0"), second.alias("v1")))
+    return df.select(*carried, F.inline(F.array(*cells)))
+
+
 def candidate_key_report(df: DataFrame) -> DataFrame:
-    """Per column: distinct values (null counted as one), rows, is_key."""
-    cols = df.columns
-    aggs = [F.count("*").alias("_rows")]
-    for c in cols:
-        aggs.append(
-            (F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).alias(c)
-        )
-    one = df.agg(*aggs)
-    long = one.unpivot(["_rows"], cols, "column", "distinct")
-    return long.select(
-        "column", F.col("distinct").cast("bigint").alias("distinct"), F.col("_rows").alias("rows"),
-        (F.col("distinct") == F.col("_rows")).alias("is_key"),
-    )
+    """Per column: distinct values (null counted as one), rows, is_key.
+
+    Each task sends one small row per distinct value of a column, whatever
+    the value's length. A table without rows has zero distinct values, and
+    every column is a key of it.
+    """
+    values = hashed_cells(df).distinct().groupBy("column").agg(F.count("*").alias("distinct"))
+    names = F.posexplode(F.array(*[F.lit(c) for c in df.columns])).alias("place", "name")
+    per = df.agg(F.count("*").alias("rows")).select("rows", names)
+    found = per.join(values, F.col("place") == F.col("column"), "left").withColumn("distinct", F.coalesce("distinct", F.lit(0)))
+    return found.select(F.col("name").alias("column"), "distinct", "rows", (F.col("distinct") == F.col("rows")).alias("is_key"))
 
 
 def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,21 +110,17 @@ def shares_any_value(df: DataFrame) -> DataFrame:
     """Distinct rows of ``df`` that share, in at least one column, a value
     (null included) with another distinct row.
 
-    Per column, the values held by two or more distinct rows are found with
-    a grouped count (map-side combined, so a value held by most rows costs
-    one partial row per task) and flagged back with a null-safe join whose
-    strategy adaptive execution picks from the value set's run-time size.
+    One aggregation over the cells of all columns finds the values that a
+    single distinct row holds; a row whose every cell is such a value shares
+    nothing and is left out. A value that most rows hold costs one partial
+    row per task, and no join runs on values.
     """
-    rows = df.distinct()
-    out = rows.withColumn("_shared", F.lit(False))
-    for i, c in enumerate(df.columns):
-        dup = rows.groupBy(c).agg(F.count("*").alias("_n")).where(F.col("_n") >= 2).select(
-            F.col(c).alias(f"_v{i}"), F.lit(True).alias(f"_d{i}")
-        )
-        out = out.join(dup, out[c].eqNullSafe(dup[f"_v{i}"]), "left")
-        out = out.withColumn("_shared", F.col("_shared") | F.coalesce(F.col(f"_d{i}"), F.lit(False)))
-        out = out.drop(f"_v{i}", f"_d{i}")
-    return out.where("_shared").drop("_shared")
+    own = [h.alias(name) for h, name in zip(_digest(*[df[c] for c in df.columns]), ("_r0", "_r1"))]
+    ends = [f(r).alias(f"{r}_{end}") for r in ("_r0", "_r1") for f, end in ((F.min, "low"), (F.max, "high"))]
+    held_once = hashed_cells(df, *own).groupBy("column", "v0", "v1").agg(*ends).where("_r0_low = _r0_high and _r1_low = _r1_high")
+    apart = held_once.groupBy(F.col("_r0_low").alias("_r0"), F.col("_r1_low").alias("_r1")).agg(F.count("*").alias("_alone"))
+    apart = apart.where(F.col("_alone") == F.lit(len(df.columns)))
+    return df.distinct().select("*", *own).join(apart, ["_r0", "_r1"], "left_anti").select(*df.columns)
 
 
 def any_column_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

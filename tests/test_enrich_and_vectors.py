@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from grantlake.operators.similarity import SetIndex, hashed_ngram_vectors, most_alike, nearest_sets
+from grantlake.operators.similarity import SetIndex, VectorIndex, hashed_ngram_vectors, most_alike, nearest_sets
 from grantlake.plans import enrich, programmes
 
 
@@ -93,3 +93,20 @@ def test_set_index_finds_the_best_without_comparing_all():
         alike = [len(np.intersect1d(q, e)) / len(np.union1d(q, e)) for e in entries]
         assert index.nearest(q) == (int(np.argmax(alike)), pytest.approx(max(alike)))
     assert index.compared < 0.3 * len(entries) * len(queries)
+
+
+def test_vector_index_skips_lists_and_equals_a_full_scan():
+    draw = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    clusters = unit(draw.normal(size=(30, 16)))
+    around = lambda n: unit(clusters[draw.integers(0, 30, n)] + 0.1 * draw.normal(size=(n, 16)))
+    entries = around(900)
+    entries[40], entries[500], entries[700] = 0.0, entries[10], entries[10]
+    queries = np.vstack([around(200), unit(draw.normal(size=(20, 16))), np.zeros((1, 16)), entries[[700, 40]], -entries[:3]])
+    index = VectorIndex(entries)
+    place, cosine = index.nearest(queries)
+    found = np.round(queries @ entries.T, 9)
+    assert (place == found.argmax(axis=1)).all() and np.allclose(cosine, found.max(axis=1))
+    assert index.searched + index.skipped == len(queries) * len(index.lists)
+    assert index.skipped > 0.7 * len(queries) * len(index.lists)
+    assert [a.tolist() for a in VectorIndex(entries[:1]).nearest(entries[:1])] == [[0], [1.0]]
