@@ -140,3 +140,29 @@ def test_archives_keep_members_in_other_encodings(spark):
     assert {r["member"]: r["xml"] for r in found if r["year"] == 2001} == texts
     (damaged,) = [r for r in found if r["year"] == 2002]
     assert damaged["member"] is None and "1.xml" in damaged["error"]
+
+
+def test_many_tasks_share_one_archive(spark, tmp_path):
+    texts = {f"{i:03}.xml": f"<a>{i}</a>" + "x" * 10_000 for i in range(120)}
+    for name in ("2001.zip", "2002.zip", "1999.zip", "notes.zip"):
+        with zipfile.ZipFile(tmp_path / name, "w") as archive:
+            archive.writestr("folder/", "")
+            archive.writestr("read.me", "other")
+            for member, text in texts.items():
+                archive.writestr(member, text)
+    # Made up for the test: members in two ranges fail their checksums, and a file is cut off.
+    damaged = bytearray((tmp_path / "2002.zip").read_bytes())
+    for text in (b"<a>7</a>", b"<a>99</a>"):
+        damaged[damaged.index(text)] ^= 1
+    (tmp_path / "2002.zip").write_bytes(damaged)
+    (tmp_path / "2003.zip").write_bytes(damaged[:5000])
+    with zipfile.ZipFile(tmp_path / "2004.zip", "w"):
+        pass
+    members = archives.expand_archives(spark, str(tmp_path), min_year=1999, range_bytes=200_000)
+    found = members.withColumn("task", F.spark_partition_id()).collect()
+    sound = [r for r in found if r["archive"] == "2001.zip"]
+    assert {r["member_path"]: r["xml"] for r in sound} == texts and len(sound) == len(texts)
+    assert len({r["task"] for r in sound}) >= 6
+    errors = [(r["archive"], r["member_path"], r["xml"]) for r in found if r["archive"] != "2001.zip"]
+    assert sorted(errors) == [("2002.zip", None, None), ("2003.zip", None, None)]
+    assert archives.expand_archives(spark, str(tmp_path), min_year=2030).isEmpty()
