@@ -7,17 +7,17 @@ In order, over the current awards (one row per award id):
 2. ZIP normalised to five characters and checked against the postal list;
 3. city and state corrected from the hand-made correction sheet, else
    lower-cased;
-4. missing city, state and ZIP filled in two passes: the most frequent
-   value among awards of the same UEI, then of the same institution name;
+4. gaps in the nine address fields of the institution and the place of
+   performance filled in two passes: the most frequent value among awards of
+   the same UEI, then of the same institution name;
 5. hand-coded I-Corps and small-business flags, and the flags read from
    the title (prefixed ``title_`` so the two sets never clash);
 6. the award's investigators, one row per award and investigator, an award
    without investigators kept once.
 
-Every lookup is reduced to one row per key and broadcast behind a size
-check; the two imputation passes are grouped aggregations combined
-map-side, so the institution holding a tenth of all awards costs one
-partial row per task. The investigator join is an outer explode of the
+Every lookup is reduced to one row per key, and adaptive execution picks its
+join. The two imputation passes are grouped aggregations combined map-side,
+and the awards of heavy institutions are spread over tasks to be filled. The investigator join is an outer explode of the
 award's own array and needs no shuffle.
 """
 
@@ -29,18 +29,19 @@ from pyspark.sql import functions as F
 from grantlake.functions.columns import is_blank, strip, to_money
 from grantlake.operators.aggregate import group_mode
 from grantlake.plans.awards import title_flags, with_investigators
-from grantlake.plans.institutions import KEY_FIELDS, fill_from_group, check_zips, correct_city_state, institution_key
+from grantlake.plans.institutions import ALL_ADDRESS_FIELDS, KEY_FIELDS, check_zips, correct_city_state, fill_addresses, institution_key
 from grantlake.plans.programmes import ICORPS_FLAGS, SMALLBIZ_FLAGS, SHEETS, merge_flags
 from grantlake.sources.landing import read_awards
 from grantlake.sources.storage import shared_dir
 from grantlake.sources.tables import read_table
 
-# Cleaned address columns filled by the two imputation passes.
-IMPUTED = ["Institution_City_C", "Institution_State_C", "Institution_Zip_C"]
+# Address columns filled by the two imputation passes; the institution's city, state and ZIP are cleaned before.
+IMPUTED = [f"{f}_C" for f in ALL_ADDRESS_FIELDS]
+CLEANED = ["Institution_City", "Institution_State", "Institution_Zip"]
 
 # Award fields that the chain reads.
 ENRICH_FIELDS = [
-    *KEY_FIELDS, "AwardTitle", "AwardAmount", "Institution_City", "Institution_State", "Institution_Zip", "Investigators",
+    *KEY_FIELDS, "AwardTitle", "AwardAmount", *ALL_ADDRESS_FIELDS, "Investigators",
 ]
 
 TITLE_FLAGS = [f"title_{f}" for f in SMALLBIZ_FLAGS]
@@ -58,8 +59,8 @@ def enrich_awards_only(
     corrections: DataFrame,
     sheets: dict[str, DataFrame],
 ) -> DataFrame:
-    """Steps 1 to 5 of the chain: one enriched row per award, with the
-    award's ``Investigators`` array still nested."""
+    """Steps 1 to 5 of the chain over stored ``awards``: one enriched row per
+    award, with the award's ``Investigators`` array still nested."""
     keyed = awards.withColumn("Institution_OrgUEINum_C", institution_key()).where(
         F.col("Institution_OrgUEINum_C").isNotNull()
     )
@@ -69,11 +70,8 @@ def enrich_awards_only(
     ).withColumn("Amount", to_money("AwardAmount"))
     zipped = check_zips(keyed, postal_codes).withColumnRenamed("valid", "valid_zip")
     corrected = correct_city_state(zipped, corrections).withColumn("Institution_Zip_C", F.col("zip5"))
-    corrected = corrected.withColumn(
-        "_uei", F.when(~is_blank("Institution_OrgUEINum"), strip("Institution_OrgUEINum"))
-    )
-    filled = fill_from_group(corrected, "_uei", IMPUTED)
-    filled = fill_from_group(filled, "Institution_Name", IMPUTED).drop("_uei")
+    corrected = corrected.withColumns({f"{f}_C": F.col(f) for f in ALL_ADDRESS_FIELDS if f not in CLEANED})
+    filled = fill_addresses(corrected, awards, IMPUTED)
     flagged = merge_flags(filled, sheets)
     return flagged.select("*", *title_flags(F.col("AwardTitle"), prefix="title_"))
 

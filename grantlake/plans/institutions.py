@@ -3,8 +3,8 @@
 The institution key is the trimmed UEI, or the raw institution name when
 the UEI is null or blank. One institution holds about a tenth of all
 awards, so every per-institution result is a grouped aggregation (combined
-map-side before the shuffle) and every join back to award rows uses a
-per-key table that is broadcast only behind a row-count check.
+map-side before the shuffle), and joins of such results back to award rows
+spread the rows of heavy institutions over many tasks.
 """
 
 from __future__ import annotations
@@ -177,16 +177,29 @@ ADDRESS_FIELDS = [
 ]
 
 
-def fill_from_group(df: DataFrame, group: str, fields: list[str]) -> DataFrame:
+def heavy_groups(rows: DataFrame, group: str) -> DataFrame:
+    """Groups that hold over a quarter of an even task's share of ``rows``,
+    with the number of ``_slices``, each an eighth of a share, to cut them into.
+
+    However many rows there are, at most four groups per shuffle partition can
+    be so large. ``rows`` is read twice and should be a stored table.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = rows.count() / tasks
+    sizes = rows.where(F.col(group).isNotNull()).groupBy(group).agg(F.count("*").alias("_n"))
+    return sizes.where(F.col("_n") > F.lit(share / 4)).select(group, F.ceil(F.col("_n") * 8 / F.lit(share or 1.0)).cast("int").alias("_slices"))
+
+
+def fill_from_group(df: DataFrame, group: str, fields: list[str], heavy: DataFrame, key: str = "AwardID") -> DataFrame:
     """Fill nulls of the string ``fields`` with the most frequent non-null
     value of the same field among rows of the same ``group`` (ties to the
     smallest value; null groups fill nothing).
 
     All fields are unpivoted and counted in one aggregation per (group,
     field, value), combined map-side, then reduced to the best value per
-    group; the per-group table grows with the data, so its join back is
-    left to adaptive execution (broadcast when small at run time, skew
-    splitting for a group holding a large share of the rows).
+    group. The rows of the groups that ``heavy_groups`` found, and those
+    without a group, are spread over slices by the hash of their ``key`` for
+    the join with these values, so that no task gets a whole heavy group.
     """
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
     long = (
@@ -203,24 +216,37 @@ def fill_from_group(df: DataFrame, group: str, fields: list[str]) -> DataFrame:
             for f in fields
         ]
     )
-    out = df.join(best, group, "left")
+    # The table of heavy groups has a proven bound: a few per shuffle partition.
+    slices = F.coalesce("_slices", F.lit(1))
+    best = best.join(F.broadcast(heavy), group, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.pmod(F.xxhash64(key), F.when(F.col(group).isNull(), F.lit(8 * tasks)).otherwise(slices)).cast("int")
+    rows = df.join(F.broadcast(heavy), group, "left").withColumn("_slice", place).drop("_slices")
+    out = rows.join(best.drop("_slices"), [group, "_slice"], "left").drop("_slice")
     for f in fields:
         out = out.withColumn(f, F.coalesce(F.col(f), F.col(f"_mode_{f}"))).drop(f"_mode_{f}")
     return out
 
 
+def fill_addresses(df: DataFrame, awards: DataFrame, fields: list[str]) -> DataFrame:
+    """``df`` with its ``fields`` filled in two passes: among awards of the
+    same trimmed, non-blank UEI, then of the same institution name.
+
+    ``{field}_uei`` keeps each value as the first pass left it. ``df`` has a row
+    per award of the stored table ``awards``, in which the heavy institutions
+    are looked up.
+    """
+    uei = F.when(~is_blank("Institution_OrgUEINum"), strip("Institution_OrgUEINum"))
+    keyed = awards.select("Institution_Name", uei.alias("_uei"))
+    first = fill_from_group(df.withColumn("_uei", uei), "_uei", fields, heavy_groups(keyed, "_uei")).drop("_uei")
+    first = first.withColumns({f"{f}_uei": F.col(f) for f in fields})
+    return fill_from_group(first, "Institution_Name", fields, heavy_groups(keyed, "Institution_Name"))
+
+
 def impute_addresses(awards: DataFrame) -> DataFrame:
-    """Two passes: by trimmed non-blank UEI, then by institution name."""
-    fields = [f for f, _ in ADDRESS_FIELDS]
-    base = awards.select(
-        "AwardID",
-        "Institution_Name",
-        F.when(~is_blank("Institution_OrgUEINum"), strip("Institution_OrgUEINum")).alias("_uei"),
-        *fields,
-    )
-    by_uei = fill_from_group(base, "_uei", fields)
-    by_name = fill_from_group(by_uei, "Institution_Name", fields)
-    return by_name.select("AwardID", *[F.col(f).alias(c) for f, c in ADDRESS_FIELDS])
+    """City, state and ZIP of each of the stored ``awards``, gaps filled in two passes."""
+    filled = fill_addresses(awards, awards, [f for f, _ in ADDRESS_FIELDS])
+    return filled.select("AwardID", *[F.col(f).alias(c) for f, c in ADDRESS_FIELDS])
 
 
 def address_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,15 +265,11 @@ ALL_ADDRESS_FIELDS = [
 
 
 def complete_addresses(awards: DataFrame) -> DataFrame:
-    """``AwardID`` and, for each of ``ALL_ADDRESS_FIELDS``, the raw value, the
+    """``AwardID`` of the stored ``awards`` and, for each of ``ALL_ADDRESS_FIELDS``, the raw value, the
     completed one (``_C``) and the step that filled it (``_by``: ``uei``,
     ``name``, or null if nothing did)."""
-    uei = F.when(~is_blank("Institution_OrgUEINum"), strip("Institution_OrgUEINum"))
-    raw = [F.col(f).alias(f"{f}_raw") for f in ALL_ADDRESS_FIELDS]
-    base = awards.select("AwardID", "Institution_Name", uei.alias("_uei"), *ALL_ADDRESS_FIELDS, *raw)
-    first = fill_from_group(base, "_uei", ALL_ADDRESS_FIELDS)
-    first = first.withColumns({f"{f}_uei": F.col(f) for f in ALL_ADDRESS_FIELDS})
-    both = fill_from_group(first, "Institution_Name", ALL_ADDRESS_FIELDS)
+    raw = awards.withColumns({f"{f}_raw": F.col(f) for f in ALL_ADDRESS_FIELDS})
+    both = fill_addresses(raw, awards, ALL_ADDRESS_FIELDS)
     columns = []
     for f in ALL_ADDRESS_FIELDS:
         step = F.when(F.col(f"{f}_raw").isNotNull() | F.col(f).isNull(), None).when(F.col(f"{f}_uei").isNotNull(), "uei").otherwise("name")
@@ -275,7 +297,7 @@ def address_gaps(completed: DataFrame) -> DataFrame:
 def address_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every award with its completed address fields, and count the gaps that each step closed."""
     folder = job_dir(spark, "addresses")
-    complete_addresses(read_awards(spark, data_dir, KEY_FIELDS + ALL_ADDRESS_FIELDS)).write.parquet(folder)
+    complete_addresses(read_awards(spark, data_dir, KEY_FIELDS + ALL_ADDRESS_FIELDS).checkpoint()).write.parquet(folder)
     return address_gaps(spark.read.parquet(folder))
 
 

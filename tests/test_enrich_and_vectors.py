@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import brute
 from grantlake.operators.similarity import SetIndex, VectorIndex, hashed_ngram_vectors, most_alike, nearest_sets
-from grantlake.plans import enrich, programmes
+from grantlake.plans import enrich, institutions, programmes
 
 
 def test_enriched_rows_and_values(spark, data_root):
@@ -69,8 +69,6 @@ def test_hashed_vectors_are_unit_or_null(spark):
 
 
 def test_institution_profile_agrees_with_summary(spark, data_root):
-    from grantlake.plans import institutions
-
     folder = f"{data_root}/odd"
     prof = {r["institution_key"]: r for r in enrich.institution_profile(spark, folder).collect()}
     summ = {r["Institution_OrgUEINum_C"]: r for r in institutions.institution_summary(spark, folder).collect()}
@@ -110,3 +108,24 @@ def test_vector_index_skips_lists_and_equals_a_full_scan():
     assert index.searched + index.skipped == len(queries) * len(index.lists)
     assert index.skipped > 0.7 * len(queries) * len(index.lists)
     assert [a.tolist() for a in VectorIndex(entries[:1]).nearest(entries[:1])] == [[0], [1.0]]
+
+
+def test_a_heavy_institution_is_filled_by_many_tasks(spark):
+    # A tenth of the awards is of one institution, and another tenth of none.
+    rows = [(f"{i}", None if i % 10 == 1 else "hot" if i % 10 == 0 else f"u{i % 5003}", None if i % 3 else f"city {i % 10}") for i in range(40_000)]
+    awards = spark.createDataFrame(rows, "AwardID string, uei string, city string").repartition(8, "AwardID")
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")}
+    try:
+        # Small tables would be broadcast and small partitions merged, which large ones aren't.
+        for k, v in zip(kept, ("false", "-1", "40")):
+            spark.conf.set(k, v)
+        heavy = institutions.heavy_groups(awards, "uei")
+        assert [r["uei"] for r in heavy.collect()] == ["hot"]
+        filled = institutions.fill_from_group(awards, "uei", ["city"], heavy).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert len(filled) == len(rows) and all(r["city"] == "city 0" for r in filled if r["uei"] == "hot")
+    assert {r["AwardID"]: r["city"] for r in filled if r["uei"] is None} == {i: c for i, u, c in rows if u is None}
+    sizes = np.bincount([r["task"] for r in filled], minlength=40)
+    assert sizes.max() < 2 * np.median(sizes)
