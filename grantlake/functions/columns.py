@@ -120,10 +120,11 @@ def clean_flag(c: ColumnOrName) -> Column:
     )
 
 
-def parse_date(c: ColumnOrName) -> Column:
-    """US ``MM/dd/yyyy`` date text (single-digit month and day accepted);
-    unparsable text gives null."""
-    return F.try_to_date(_col(c), "M/d/yyyy")
+def parse_date(c: ColumnOrName, iso: bool = False) -> Column:
+    """US ``MM/dd/yyyy`` date text (single-digit month and day accepted), and
+    with ``iso`` also ``yyyy-MM-dd``; unparsable text gives null."""
+    us = F.try_to_date(_col(c), "M/d/yyyy")
+    return F.coalesce(us, F.try_to_date(_col(c), "yyyy-MM-dd")) if iso else us
 
 
 def years_between(end: ColumnOrName, start: ColumnOrName) -> Column:

@@ -34,14 +34,3 @@ def value_counts(df: DataFrame, col: Column | str, name: str, count_name: str =
         .agg(F.count("*").alias(count_name))
         .orderBy(F.col(count_name).desc(), F.col(name).asc_nulls_first())
     )
-
-
-def null_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row: the null count of each of ``cols`` and ``_rows``, in a single
-    aggregation over the table."""
-    return df.agg(F.count("*").alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-
-
-def melt_counts(one_row: DataFrame, cols: list[str], name: str, value: str) -> DataFrame:
-    """Turn a one-row frame of per-column counts into one row per column."""
-    return one_row.unpivot(["_rows"], cols, name, value)

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.functions.columns import blank_to_null
+
 
 def project(
     df: DataFrame,
@@ -35,17 +37,22 @@ def shared_columns(a: DataFrame, b: DataFrame) -> list[str]:
     return [c for c in a.columns if c in other]
 
 
-def infer_numeric(df: DataFrame, to: str = "double") -> DataFrame:
-    """Cast a string column to ``to`` only when every non-null value parses;
-    decided with one aggregation over the table."""
+def infer_numeric(df: DataFrame) -> DataFrame:
+    """Text columns that hold nothing but numbers become ``double``, decided with one aggregation over the table.
+
+    A number is an optional minus sign and digits, optionally with a point and
+    more digits, at most 15 in all, so that it survives exactly; white space
+    around it is ignored. One value with a needless leading zero, such as a ZIP
+    code, keeps its column text, and so does a column without any value. Blanks
+    of a numeric column become null.
+    """
     strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     if not strings:
         return df
-    parses = df.agg(
-        *[F.bool_and(F.col(c).isNull() | F.col(c).try_cast(to).isNotNull()).alias(c) for c in strings]
-    ).first()
-    numeric = {c for c in strings if parses[c] is not False}
-    return df.select(*[F.col(c).try_cast(to).alias(c) if c in numeric else F.col(c) for c in df.columns])
+    number = r"^(?=(?:[^0-9]*[0-9]){1,15}[^0-9]*$)-?(0|[1-9][0-9]*)([.][0-9]+)?$"
+    # Blank and null values don't count; bool_and over none is null.
+    numeric = df.agg(*[F.bool_and(blank_to_null(c).rlike(number)).alias(c) for c in strings]).first()
+    return df.select(*[blank_to_null(c).try_cast("double").alias(c) if c in strings and numeric[c] else F.col(c) for c in df.columns])
 
 
 def fill_constant(df: DataFrame, values: dict[str, object]) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantlake.functions.columns import MONEY, blank_to_null, strip, to_money
+from grantlake.functions.columns import MONEY, blank_to_null, parse_date, strip, to_money
 from grantlake.plans.institutions import KEY_FIELDS, institution_key
 from grantlake.sources.landing import read_awards
 from grantlake.sources.storage import shared_dir
@@ -148,3 +148,35 @@ def follow_on(awards: DataFrame, spans: tuple[int, ...] = FOLLOW_ON_SPANS) -> Da
 def icorps_follow_on(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many investigators who start in I-Corps later win small-business awards."""
     return follow_on(read_awards(spark, data_dir, ["AwardTitle", "Investigators"]))
+
+
+def monthly_funding(awards: DataFrame) -> DataFrame:
+    """The active portfolio per directorate and month.
+
+    An award runs from its effective to its expiration date, both included;
+    one without two valid dates in order is left out. Returns ``directorate``
+    (null if blank), ``month`` (its first day), the awards ``active`` in it,
+    ``starting`` and ``ending``, and ``spending``: each amount spread evenly over
+    the award's days. Awards without a numeric amount count, but spend nothing.
+    """
+    runs = awards.select(
+        blank_to_null("Directorate_Abbreviation").alias("directorate"),
+        parse_date("AwardEffectiveDate", iso=True).alias("start"),
+        parse_date("AwardExpirationDate", iso=True).alias("end"),
+        to_money("AwardAmount").cast("double").alias("amount"),
+    ).where("start <= end")
+    month = F.explode(F.sequence(F.trunc("start", "month"), F.trunc("end", "month"), F.expr("interval 1 month")))
+    spans = runs.withColumn("month", month)
+    days = F.datediff(F.least("end", F.last_day("month")), F.greatest("start", "month")) + 1
+    return spans.groupBy("directorate", "month").agg(
+        F.count("*").alias("active"),
+        F.count_if(F.trunc("start", "month") == F.col("month")).alias("starting"),
+        F.count_if(F.trunc("end", "month") == F.col("month")).alias("ending"),
+        F.coalesce(F.sum(F.col("amount") * days / (F.datediff("end", "start") + 1)), F.lit(0.0)).alias("spending"),
+    )
+
+
+def active_funding_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Awards running in each month and the money they spend in it, per directorate."""
+    fields = ["AwardEffectiveDate", "AwardExpirationDate", "AwardAmount", "Directorate_Abbreviation"]
+    return monthly_funding(read_awards(spark, data_dir, fields))

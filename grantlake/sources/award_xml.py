@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grantlake.functions.columns import archive_year
 
 # Award table columns and the element path each is read from, below <Award>.
 # A segment written Name[i] is the i-th (0-based) element of that name;
@@ -252,12 +251,3 @@ def award_columns(parsed: DataFrame, fields=None, keep: tuple[str, ...] = ()) ->
     if fields is not None and "Obligations" in fields:
         cols.append(award.getField("FUND_OBLG").alias("Obligations"))
     return parsed.select(*cols)
-
-
-def with_archive_year(members: DataFrame, min_year: int | None = None) -> DataFrame:
-    """Keep members of archives whose stem is an integer year (above
-    ``min_year`` when given) and add that ``Year``."""
-    out = members.withColumn("Year", archive_year("archive")).where(F.col("Year").isNotNull())
-    if min_year is not None:
-        out = out.where(F.col("Year") > F.lit(min_year))
-    return out
