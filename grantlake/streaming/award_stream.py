@@ -33,7 +33,7 @@ from grantlake.plans.institutions import institution_key
 from grantlake.sources.award_xml import award_columns, parse_documents
 from grantlake.sources.landing import keep_first
 from grantlake.sources.storage import job_dir
-from grantlake.sources.tables import SCHEMAS
+from grantlake.sources.tables import SCHEMAS, read_table, table_path
 
 STREAM_COLUMNS = [
     "member_path", "archive", "landed_at", "Year", "status", "AwardID", "AwardTitle", "AwardAmount",
@@ -56,6 +56,18 @@ def member_stream(
     return reader.parquet(folder)
 
 
+def table_source(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The folder and file-name pattern that stream the landed ``award_docs``
+    table. The table is one file or a folder of files with any names, and a
+    stream accepts only folders."""
+    table = table_path(data_dir, "award_docs")
+    name = os.path.basename(table)
+    files = read_table(spark, data_dir, "award_docs").inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}") and not files[0].endswith(f"/{name}/{name}"):
+        return data_dir, name
+    return table, "*"
+
+
 def parsed_members(members: DataFrame) -> DataFrame:
     """Each landed member parsed, with its archive year and status."""
     fields = STREAM_COLUMNS[5:]
@@ -118,7 +130,8 @@ def award_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed award documents into a fresh landing log and
     return the resulting award table."""
     out = job_dir(spark, "award-stream")
-    run_award_stream(spark, data_dir, out, pattern="award_docs.parquet")
+    folder, pattern = table_source(spark, data_dir)
+    run_award_stream(spark, folder, out, pattern)
     return stream_award_table(spark, out)
 
 

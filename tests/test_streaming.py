@@ -1,12 +1,15 @@
 """Streaming ingest and running totals end equal to the batch jobs, also
 when the stream is fed in several runs and restarted."""
 
+import datetime
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from grantlake.plans import ingest, institutions
+from grantlake.sources.tables import SCHEMAS
 from grantlake.streaming import award_stream
 
 
@@ -47,6 +50,30 @@ def test_stream_totals_do_not_depend_on_order(spark, data_root):
     assert_equal_to_summary(spark, out, folder)
 
 
+def land_members(spark, folder, layout):
+    """Write three members as the landed table in one of its layouts: a single file, or a folder of files."""
+    award = (
+        "<rootTag><Award><AwardID>{0}</AwardID><AwardAmount>{1}</AwardAmount>"
+        "<Institution><Name>Made-up College</Name></Institution></Award></rootTag>"
+    )
+    day = datetime.datetime(2020, 1, 1)
+    # Invented members: two awards, and one that is cut off.
+    rows = [("2019/1.xml", award.format(1, 10), day), ("2019/2.xml", award.format(2, 5), day), ("2019/3.xml", "<root", day)]
+    table = f"{folder}/award_docs.parquet"
+    docs = spark.createDataFrame([(p, "2019.zip", x, t) for p, x, t in rows], SCHEMAS["award_docs"])
+    if layout == "folder":
+        docs.repartition(3, "member_path").write.parquet(table)
+    else:
+        docs.toPandas().to_parquet(table, coerce_timestamps="us")
+
+
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_stream_ingest_reads_each_table_layout(spark, tmp_path, layout):
+    land_members(spark, tmp_path, layout)
+    got = award_stream.award_stream_ingest(spark, str(tmp_path)).select("source_path", "Year", "AwardID", "AwardAmount")
+    assert sorted(map(tuple, got.collect())) == [("2019/1.xml", 2019, "1", "10"), ("2019/2.xml", 2019, "2", "5")]
+
+
 def assert_equal_to_summary(spark, out, folder):
     got = {r["institution_key"]: (r["Sum"], r["Count"]) for r in award_stream.institution_totals(spark, out).collect()}
     want = {
