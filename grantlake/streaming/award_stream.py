@@ -135,6 +135,7 @@ def award_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_award_table(spark, out)
 
 
+DOCUMENT_COLUMNS = ["Year", "landed", "member_path", "key", "cents", "has_amount"]
 AWARD_STATE_SCHEMA = "year int, landed long, path string, institution string, cents long, has_amount int"
 DELTA_SCHEMA = "institution_key string, cents long, amounts int, awards int"
 
@@ -145,10 +146,11 @@ def _award_deltas(award: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     before = state.get if state.exists else None
     best = before
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            key = None if pd.isna(row.key) else row.key
-            cents = None if pd.isna(row.cents) else int(row.cents)
-            found = (int(row.Year), int(row.landed), row.member_path, key, cents, int(row.has_amount))
+        # Most awards bring one row; itertuples would cost more than all other work on it.
+        for year, landed, path, key, cents, has_amount in zip(*(pdf[c] for c in DOCUMENT_COLUMNS)):
+            key = None if pd.isna(key) else key
+            cents = None if pd.isna(cents) else int(cents)
+            found = (int(year), int(landed), path, key, cents, int(has_amount))
             if best is None or found[:3] > tuple(best[:3]):
                 best = found
     if best == before:
@@ -192,7 +194,7 @@ def run_institution_totals(
 
 def institution_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Running totals per institution key from the emitted deltas."""
-    deltas = spark.read.parquet(os.path.join(out_dir, "deltas"))
+    deltas = spark.read.schema(f"{DELTA_SCHEMA}, batch long").parquet(os.path.join(out_dir, "deltas"))
     per = deltas.groupBy("institution_key").agg(
         F.sum("cents").alias("cents"), F.sum("amounts").alias("n"), F.sum("awards").alias("awards")
     )
@@ -206,5 +208,6 @@ def institution_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_institution_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed award documents into running institution totals."""
     out = job_dir(spark, "institution-totals")
-    run_institution_totals(spark, data_dir, out, pattern="award_docs.parquet")
+    folder, pattern = table_source(spark, data_dir)
+    run_institution_totals(spark, folder, out, pattern)
     return institution_totals(spark, out)

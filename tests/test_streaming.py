@@ -4,6 +4,7 @@ when the stream is fed in several runs and restarted."""
 import datetime
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,18 @@ def test_stream_ingest_reads_each_table_layout(spark, tmp_path, layout):
     assert sorted(map(tuple, got.collect())) == [("2019/1.xml", 2019, "1", "10"), ("2019/2.xml", 2019, "2", "5")]
 
 
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_stream_totals_read_each_table_layout(spark, tmp_path, layout):
+    land_members(spark, tmp_path, layout)
+    got = award_stream.stream_institution_totals(spark, str(tmp_path))
+    assert [tuple(r) for r in got.collect()] == [("Made-up College", Decimal("15.00"), 2)]
+
+
+def test_stream_totals_of_an_empty_table_are_empty(spark, tmp_path):
+    spark.createDataFrame([], SCHEMAS["award_docs"]).write.parquet(f"{tmp_path}/award_docs.parquet")
+    assert award_stream.stream_institution_totals(spark, str(tmp_path)).count() == 0
+
+
 def assert_equal_to_summary(spark, out, folder):
     got = {r["institution_key"]: (r["Sum"], r["Count"]) for r in award_stream.institution_totals(spark, out).collect()}
     want = {
